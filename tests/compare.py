@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["shop_customers", "product_categories", "shop_transactions", "order_feed", "raw_events",
@@ -25,12 +26,14 @@ def sql_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
