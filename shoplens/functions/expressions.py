@@ -90,10 +90,13 @@ def gender_norm(gender: str | Column) -> Column:
 
 
 def score_label(score: str | Column) -> Column:
-    """positive above 0.2, negative below -0.2 (strict), else neutral."""
+    """positive above 0.2, negative below -0.2 (strict), else neutral.
+    Pass an exact (decimal) mean so that a mean of exactly 0.2 is neutral."""
     s = col(score)
-    return (F.when(s > POSITIVE_ABOVE, F.lit("positive"))
-            .when(s < NEGATIVE_BELOW, F.lit("negative"))
+    above = F.lit(POSITIVE_ABOVE).cast("decimal(4,2)")
+    below = F.lit(NEGATIVE_BELOW).cast("decimal(4,2)")
+    return (F.when(s > above, F.lit("positive"))
+            .when(s < below, F.lit("negative"))
             .otherwise(F.lit("neutral")))
 
 
@@ -107,7 +110,8 @@ def pct_change(cur: Column, prev: Column) -> Column:
 
 def share_pct(part: Column, total: Column, digits: int = 1) -> Column:
     """part / total * 100 rounded half-even, 0 when total is 0."""
-    return F.when(total > 0, F.bround(part.cast("double") * 100.0 / total, digits)).otherwise(F.lit(0.0))
+    exact = F.try_divide(part.cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)"))
+    return F.when(total > 0, F.bround(exact, digits).cast("double")).otherwise(F.lit(0.0))
 
 
 def positions(order_cols: list[Column], partition_cols: list[str] | None = None) -> Column:
