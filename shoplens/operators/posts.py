@@ -273,7 +273,7 @@ def window_keyword_stats(occ: DataFrame, window_col: str) -> DataFrame:
 
 
 def spike_rule(pairs: DataFrame, threshold: float = 0.30, min_after: int = 5,
-               min_before: int = 3) -> DataFrame:
+               min_before: int = 3, keep: list[str] | None = None) -> DataFrame:
     """Keep keywords whose negative share rose by at least ``threshold``.
 
     ``pairs`` holds per keyword the columns count_b, neg_b, sum_b (previous
@@ -289,7 +289,7 @@ def spike_rule(pairs: DataFrame, threshold: float = 0.30, min_after: int = 5,
     pct_b = exact_mean_of(F.col("neg_b").cast("decimal(20,0)") * F.lit(100), F.col("count_b"))
     score_delta = exact_mean_of(F.col("sum_a"), F.col("count_a")) - exact_mean_of(F.col("sum_b"), F.col("count_b"))
     return kept.select(
-        "keyword", F.lit("negative").alias("spike_type"),
+        *(keep or []), "keyword", F.lit("negative").alias("spike_type"),
         F.bround(pct_b, 1).cast("double").alias("neg_ratio_before"),
         F.bround(pct_a, 1).cast("double").alias("neg_ratio_after"),
         F.bround(pct_a - pct_b, 1).cast("double").alias("delta_pct"),
