@@ -41,21 +41,23 @@ WIDE = 1.0e308
 
 class OrdinalCodes(_Stage):
     """Numeric value -> rank among the fitted sorted values (``{col}_ord``);
-    values not seen in training give NULL."""
+    NULL and values not seen in training take the fitted fill rank."""
 
     values = Param(Params._dummy(), "values", "sorted fitted values", typeConverter=TypeConverters.toListFloat)
+    fill = Param(Params._dummy(), "fill", "rank for missing or unseen values", typeConverter=TypeConverters.toFloat)
 
     @classmethod
-    def fitted(cls, col: str, values: list[float]) -> "OrdinalCodes":
+    def fitted(cls, col: str, values: list[float], fill: float) -> "OrdinalCodes":
         s = cls()
-        s._set_all(inputCols=[col], values=values)
+        s._set_all(inputCols=[col], values=values, fill=fill)
         return s
 
     def _transform(self, df: DataFrame) -> DataFrame:
         c = self.cols()[0]
         vals = self.getOrDefault(self.values)
         m = F.create_map(*[x for i, v in enumerate(vals) for x in (F.lit(float(v)), F.lit(float(i)))])
-        return df.withColumn(f"{c}_ord", m[F.col(c).cast("double")])
+        code = F.coalesce(m[F.col(c).cast("double")], F.lit(self.getOrDefault(self.fill)))
+        return df.withColumn(f"{c}_ord", code)
 
 
 def churn_rows(tx: DataFrame, customers: DataFrame, cutoff: dt.date, days: int = 90) -> DataFrame:
@@ -94,7 +96,10 @@ def fit_churn_model(train: DataFrame, c_reg: float = 1.0, max_iter: int = 1000)
                                   [stats[c][1] or 0.0 for c in num])
     ratings = sorted(r[0] for r in train.select("customer_rating").filter(F.col("customer_rating").isNotNull())
                      .distinct().collect())  # one row per distinct rating
-    ordinal = OrdinalCodes.fitted("customer_rating", ratings)
+    # missing ratings take the rank of the median rating
+    median_rating = fit_medians(imputed, ["customer_rating"]).get("customer_rating")
+    fill = float(min(range(len(ratings)), key=lambda i: abs(ratings[i] - median_rating))) if ratings else 0.0
+    ordinal = OrdinalCodes.fitted("customer_rating", ratings, fill)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
                 for c in NOMINAL]
     # the indexers' "unknown" slot is the last one, so dropLast removes it:
