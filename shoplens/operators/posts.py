@@ -41,6 +41,26 @@ def latest_posts(posts: DataFrame, columns: list[str], where: Column | None = No
     return rows.groupBy(*POST_KEY).agg(newest).select(*POST_KEY, "_p.*").select(*columns)
 
 
+def latest_matching(posts: DataFrame, columns: list[str], where: Column, match: Column) -> DataFrame:
+    """Latest deliveries of the posts in ``where`` whose latest delivery
+    satisfies ``match``, with ``columns``.
+
+    Narrow first, widen last: the de-duplication shuffles only the key, the
+    delivery time and one flag per row; the wide columns (text, names,
+    keyword arrays) are read back only for rows that already satisfy
+    ``match``, joined to the matching keys on (key, latest delivery time).
+    ``where`` may only use key columns.
+    """
+    scoped = posts.filter(where)
+    narrow = (scoped.groupBy(*POST_KEY)
+              .agg(F.max("processed_at").alias("_latest"), F.max_by(match, F.col("processed_at")).alias("_ok"))
+              .filter(F.col("_ok")).select(*POST_KEY, "_latest"))
+    wide = scoped.filter(match).select(*dict.fromkeys([*POST_KEY, "processed_at", *columns]))
+    joined = wide.join(narrow, [*POST_KEY], "inner").filter(F.col("processed_at") == F.col("_latest"))
+    # identical copies of a delivery share the key and the delivery time
+    return joined.dropDuplicates(POST_KEY).select(*columns)
+
+
 def since(as_of: dt.datetime, days: int) -> Column:
     return F.col("created_at") >= ts_lit(as_of - dt.timedelta(days=days))
 
@@ -114,8 +134,8 @@ def keyword_posts(posts: DataFrame, keyword: str, as_of: dt.datetime, days: int,
     ``keyword`` exactly."""
     check_days(days)
     cols = list(dict.fromkeys([*columns, "keywords"]))
-    p = latest_posts(posts, cols, since(as_of, days))
-    return p.filter(F.array_contains("keywords", keyword))
+    return latest_matching(posts, cols, since(as_of, days), F.coalesce(F.array_contains("keywords", keyword),
+                                                                       F.lit(False)))
 
 
 def keyword_detail_summary(posts: DataFrame, keyword: str, as_of: dt.datetime, days: int = 14) -> DataFrame:
@@ -256,11 +276,12 @@ def feed(posts: DataFrame, now: dt.datetime, limit: int = 20, sentiment: str | N
     label filter) and one keyword."""
     if not 1 <= limit <= 50:
         raise ValueError("limit must lie in 1..50")
-    p = today_posts(posts, now, FEED_COLUMNS)
+    match = F.lit(True)
     if sentiment in LABELS:
-        p = p.filter(F.col("sentiment") == sentiment)
+        match = match & F.coalesce(F.col("sentiment") == sentiment, F.lit(False))
     if keyword is not None:
-        p = p.filter(F.array_contains("keywords", keyword))
+        match = match & F.coalesce(F.array_contains("keywords", keyword), F.lit(False))
+    p = latest_matching(posts, FEED_COLUMNS, F.col("created_at") >= ts_lit(today_start(now)), match)
     return top_n(p, [F.col("created_at").desc(), F.col("tweet_id").desc()], limit).orderBy("position")
 
 

@@ -135,12 +135,14 @@ def posts_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean post set written by day, failing posts quarantined with their
     reasons; returns the clean posts as written."""
     posts = _wh(spark, tables_dir).posts
-    clean, quarantine = quality.post_quality_gate(posts)
+    tagged = quality.tag_posts(posts)
     out = fresh_dir(spark, "posts-quality-gate")
-    (clean.withColumn("day", day_of("created_at")).write.mode("overwrite").partitionBy("day")
-     .parquet(f"{out}/clean"))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean").select(*posts.columns)
+    # one pass: clean and quarantined posts land in sibling partitions
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+    (tagged.withColumn("status", status).withColumn("day", day_of("created_at"))
+     .write.mode("overwrite").partitionBy("status", "day").parquet(out))
+    written = spark.read.parquet(out)
+    return written.filter(F.col("status") == "clean").select(*posts.columns)
 
 
 # ---------------------------------------------------------------- SQL twins

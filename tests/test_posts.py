@@ -75,3 +75,17 @@ def test_parameter_bounds(spark, mid_dir):
         ops.sentiment_overview(posts, plans.AS_OF, days=31)
     with pytest.raises(ValueError):
         ops.keyword_spikes(posts, plans.AS_OF, window_minutes=5)
+
+
+def test_keyword_match_uses_latest_delivery_only(spark):
+    t = dt.datetime(2024, 12, 30, 10, tzinfo=UTC)
+    later = t + dt.timedelta(hours=2)
+    rows = [("1", t, t, ["kw"], "negative", -0.5),        # first delivery mentions kw ...
+            ("1", t, later, ["other"], "neutral", 0.0),   # ... the latest does not
+            ("2", t, t, ["other"], "neutral", 0.0),
+            ("2", t, later, ["kw"], "negative", -0.7),
+            ("2", t, later, ["kw"], "negative", -0.7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = ops.keyword_posts(df, "kw", dt.datetime(2025, 1, 1, tzinfo=UTC), 14,
+                            ["tweet_id", "sentiment_score"]).collect()
+    assert [(r.tweet_id, r.sentiment_score) for r in got] == [("2", -0.7)]
