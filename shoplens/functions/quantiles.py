@@ -30,8 +30,9 @@ def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(pairs.alias("_r")).select("_r.*").filter(F.col("value").isNotNull())
 
 
-def ranked_histogram(long: DataFrame) -> DataFrame:
-    """Distinct values per column with their global rank interval."""
+def ranked_histogram(long: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct values per column with their global rank interval,
+    per-column value counts)."""
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = hist.repartitionByRange("column_name", "value").withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(
@@ -40,36 +41,33 @@ def ranked_histogram(long: DataFrame) -> DataFrame:
     totals = ranged.groupBy("column_name", "_pid").agg(F.sum("cnt").alias("_part"))
     prior = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part").over(prior), F.lit(0)))
+    counts = totals.groupBy("column_name").agg(F.sum("_part").alias("n"))
     # offsets hold one row per (column, partition): bounded by the partition count
     joined = ranged.join(F.broadcast(offsets.select("column_name", "_pid", "_offset")), ["column_name", "_pid"])
     upto = F.col("_offset") + F.col("_local")
-    return joined.select("column_name", "value", "cnt", (upto - F.col("cnt")).alias("before"), upto.alias("upto"))
+    ranks = joined.select("column_name", "value", (upto - F.col("cnt")).alias("before"), upto.alias("upto"))
+    return ranks, counts
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
     """(column_name, probability, value, n) with linearly interpolated exact
     quantiles of the non-NULL values of each column."""
-    long = unpivot_values(df, columns)
-    hist = ranked_histogram(long)
-    counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    hist, counts = ranked_histogram(unpivot_values(df, columns))
     targets = counts.select("column_name", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("probability"))
     pos = F.col("probability") * (F.col("n") - 1)
-    targets = targets.select("column_name", "n", "probability", F.floor(pos).cast("long").alias("lo"),
-                             F.ceil(pos).cast("long").alias("hi"), (pos - F.floor(pos)).alias("frac"))
-
-    def at(rank_col: str, name: str) -> DataFrame:
-        t = F.broadcast(targets.select(F.col("column_name").alias("t_col"), F.col("probability").alias("t_p"),
-                                       F.col(rank_col).alias("t_rank")))
-        cond = ((F.col("column_name") == F.col("t_col")) & (F.col("before") <= F.col("t_rank"))
-                & (F.col("t_rank") < F.col("upto")))
-        return hist.join(t, cond).select(F.col("t_col").alias("column_name"), F.col("t_p").alias("probability"),
-                                         F.col("value").alias(name))
-
-    lo = at("lo", "v_lo")
-    hi = at("hi", "v_hi")
-    out = targets.join(lo, ["column_name", "probability"]).join(hi, ["column_name", "probability"])
+    targets = targets.select(F.col("column_name").alias("t_col"), "n", F.col("probability").alias("t_p"),
+                             F.floor(pos).cast("long").alias("lo"), F.ceil(pos).cast("long").alias("hi"),
+                             (pos - F.floor(pos)).alias("frac"))
+    # the two neighbouring order statistics of every target in one pass;
+    # targets are columns x probabilities, a proven small table
+    t = F.broadcast(targets)
+    hits_lo = (F.col("before") <= F.col("lo")) & (F.col("lo") < F.col("upto"))
+    hits_hi = (F.col("before") <= F.col("hi")) & (F.col("hi") < F.col("upto"))
+    matched = hist.join(t, (F.col("column_name") == F.col("t_col")) & (hits_lo | hits_hi))
+    out = matched.groupBy("t_col", "t_p", "n", "frac").agg(
+        F.max(F.when(hits_lo, F.col("value"))).alias("v_lo"), F.max(F.when(hits_hi, F.col("value"))).alias("v_hi"))
     value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    return out.select("column_name", "probability", value.alias("value"), "n")
+    return out.select(F.col("t_col").alias("column_name"), F.col("t_p").alias("probability"), value.alias("value"), "n")
 
 
 def quantile_columns(df: DataFrame, columns: list[str], probs: list[float], prefix: str = "q") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import day_of
 from ..functions.quantiles import quantile_columns
+from ..session import cut_lineage
 
 
 def _mode(c: str) -> Column:
@@ -236,14 +237,9 @@ def segmentation_matrix(tx: DataFrame, customers: DataFrame) -> tuple[DataFrame,
     feats = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_NUMERIC],
                          *SEGMENT_CATEGORICAL)
     enc = encode_alphabetical(feats, SEGMENT_CATEGORICAL).select("customer_id", *SEGMENT_FEATURES)
-    enc = enc.checkpoint() if _can_checkpoint(enc) else enc
+    enc = cut_lineage(enc)
     imputed = impute(enc, fit_medians(enc, SEGMENT_NUMERIC))
     clipped = clip(imputed, fit_iqr_bounds(imputed, SEGMENT_CLIPPED))
     scaled = standardize(clipped, fit_population_scaling(clipped, SEGMENT_FEATURES))
     return clipped, scaled
 
-
-def _can_checkpoint(df: DataFrame) -> bool:
-    """Reliable checkpoints cut the lineage of multi-pass fitting; they need
-    the session's shared checkpoint folder."""
-    return bool(df.sparkSession.sparkContext.getCheckpointDir())

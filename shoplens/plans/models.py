@@ -85,6 +85,18 @@ def pca_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proj.transform(scaled).select("customer_id", *segments.PC_COLS)
 
 
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and silhouette of k-means for k = 2..10 on the first three
+    principal components, with the elbow and the best-silhouette k flagged
+    (the evidence behind the choice of three segments)."""
+    wh = _wh(spark, tables_dir)
+    shared_dir(spark, "checkpoints")
+    scaled = segments.segment_matrix(wh.transactions, wh.customers).scaled
+    proj = segments.projection(segments.fit_components(scaled), 3)
+    points = segments._checkpointed(proj.transform(scaled).select("customer_id", *segments.PC_COLS))
+    return segments.kmeans_sweep(points)
+
+
 def _segmentation(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict, DataFrame]:
     """The saved segmentation model (fitted and saved on first use), its
     metadata and the customers' raw feature rows it applies to."""

@@ -81,3 +81,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return shared_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint
+    folder and return the checkpointed frame (its plan starts at the saved
+    files, so recovery after a lost executor does not replay the lineage).
+
+    The frame is persisted while the checkpoint is written, otherwise Spark
+    computes it twice (once for the action, once for the checkpoint files).
+    Without a configured checkpoint folder the frame is returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
