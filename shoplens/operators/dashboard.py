@@ -32,6 +32,19 @@ TS = "transaction_date"
 AMOUNT = "total_amount"
 
 
+def purchases_between(tx: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Purchases with start 00:00 <= transaction_date < (end + 1 day) 00:00.
+
+    When the fact is stored partitioned by ``tx_month`` ('yyyy-MM'), the
+    matching month range is added as well: Spark does not derive partition
+    pruning from a predicate on the timestamp column itself.
+    """
+    rows = tx.filter(in_days(TS, start, end))
+    if "tx_month" in tx.columns:
+        rows = rows.filter(F.col("tx_month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+    return rows
+
+
 def date_range(tx: DataFrame) -> DataFrame:
     """First and last UTC purchase dates (one row)."""
     return tx.agg(day_of(F.min(TS)).alias("earliest_date"), day_of(F.max(TS)).alias("latest_date"))
@@ -60,7 +73,7 @@ def kpi_summary(tx: DataFrame, end: dt.date, start: dt.date | None = None) -> Da
     """Revenue, average order value, orders and active customers of the
     current period with their percent change against the previous period."""
     p = period_pair(end, start)
-    rows = tx.filter(in_days(TS, p["previous_start"], p["current_end"]))
+    rows = purchases_between(tx, p["previous_start"], p["current_end"])
     rows = rows.withColumn("_cur", in_days(TS, p["current_start"], p["current_end"]))
     # level 1: per customer and period (map-side combined, skew-safe)
     per_customer = rows.groupBy("customer_id", "_cur").agg(
@@ -111,7 +124,7 @@ def revenue_trend(tx: DataFrame, end: dt.date, days: int, granularity: str = "au
     if granularity == "auto":
         granularity = "day" if days <= 30 else "week"
     start = end - dt.timedelta(days=days - 1)
-    rows = tx.filter(in_days(TS, start, end))
+    rows = purchases_between(tx, start, end)
     bucket = day_of(TS) if granularity == "day" else monday_of(TS)
     return (rows.groupBy(bucket.alias("_b"))
             .agg(F.coalesce(F.sum(AMOUNT), F.lit(0).cast("decimal(22,2)")).alias("revenue"),
@@ -137,7 +150,7 @@ def revenue_by_preset(tx: DataFrame, end: dt.date) -> DataFrame:
     unpivoted into one row per preset."""
     presets = preset_ranges(end)
     earliest = min(s for s, _ in presets.values())
-    rows = tx.filter(in_days(TS, earliest, end))
+    rows = purchases_between(tx, earliest, end)
     aggs = []
     for name, (s, e) in presets.items():
         cond = in_days(TS, s, e)

@@ -66,7 +66,12 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
+            base = spark.sparkContext.getCheckpointDir() or base
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="shoplens-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base

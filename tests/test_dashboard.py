@@ -68,3 +68,19 @@ def test_kpi_zero_previous_period_gives_zero_change(spark):
     assert row["total_revenue_change"] == 0.0 and row["total_orders"] == 1
     assert row["previous_start"] == dt.date(2024, 2, 25) and row["previous_end"] == dt.date(2024, 2, 29)
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_month_partitions_are_pruned(spark, mid_dir, tmp_path):
+    from shoplens.operators import dashboard as ops
+    from shoplens.operators.warehouse import with_month
+    from shoplens.sources.tables import Warehouse
+
+    tx = Warehouse(spark, mid_dir).transactions
+    path = str(tmp_path / "fact")
+    with_month(tx, "transaction_date").write.partitionBy("tx_month").parquet(path)
+    stored = spark.read.parquet(path)
+    end = ops.latest_date(tx)
+    got = ops.revenue_trend(stored, end, 30, "day")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tx_month" in plan
+    assert sorted(got.collect()) == sorted(ops.revenue_trend(tx, end, 30, "day").collect())
