@@ -215,3 +215,15 @@ def run_spikes(posts: DataFrame, windows_table: str, spikes_table: str, checkpoi
     detector = SpikeDetector(windows_table, spikes_table, minutes, threshold)
     return run_upsert(hourly_keyword_windows(posts, minutes), windows_table, ["window_start", "keyword"],
                       checkpoint, trigger, after=detector)
+
+
+SPIKES_SCHEMA = ("window_start timestamp, keyword string, spike_type string, neg_ratio_before double, "
+                 "neg_ratio_after double, delta_pct double, count_after long, score_delta double, day date")
+
+
+def read_spikes(spark: SparkSession, path: str) -> DataFrame:
+    """The spike table; empty (with its schema) while no spike was found."""
+    found = _table_or_none(spark, path)
+    if found is None:
+        return spark.createDataFrame([], SPIKES_SCHEMA)
+    return found.select(*[c.split()[0] for c in SPIKES_SCHEMA.split(", ")])
