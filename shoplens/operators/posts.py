@@ -102,6 +102,12 @@ def sentiment_trend(posts: DataFrame, as_of: dt.datetime, days: int = 14) -> Dat
             .select("date", *LABELS).orderBy("date"))
 
 
+def with_any_keyword(posts: DataFrame, keywords: list[str]) -> DataFrame:
+    """Posts whose keywords share at least one element with ``keywords``."""
+    wanted = F.array(*[F.lit(k) for k in keywords]) if keywords else F.array().cast("array<string>")
+    return posts.filter(F.coalesce(F.arrays_overlap("keywords", wanted), F.lit(False)))
+
+
 def keyword_occurrences(p: DataFrame, keep_null: bool = False) -> DataFrame:
     """One row per keyword array element (repeats count)."""
     out = p.select("*", F.explode("keywords").alias("keyword"))

@@ -56,6 +56,14 @@ def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+def dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFrame:
+    """In-query de-duplication of a post stream: the first row seen for each
+    (tweet_id, created_at) within the watermark delay passes, later copies
+    are dropped (state is evicted once the watermark passes).  Unlike
+    :class:`PostIngest`, which rows of one micro-batch win is not defined."""
+    return stream.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(POST_KEY)
+
+
 class PostIngest:
     """foreachBatch handler that appends new, de-duplicated posts."""
 

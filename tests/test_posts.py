@@ -89,3 +89,11 @@ def test_keyword_match_uses_latest_delivery_only(spark):
     got = ops.keyword_posts(df, "kw", dt.datetime(2025, 1, 1, tzinfo=UTC), 14,
                             ["tweet_id", "sentiment_score"]).collect()
     assert [(r.tweet_id, r.sentiment_score) for r in got] == [("2", -0.7)]
+
+
+def test_any_keyword_filter(spark):
+    t = dt.datetime(2024, 12, 30, 10, tzinfo=UTC)
+    rows = [("1", t, t, ["a", "b"], "neutral", 0.0), ("2", t, t, ["c"], "neutral", 0.0),
+            ("3", t, t, None, "neutral", 0.0), ("4", t, t, [], "neutral", 0.0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert [r.tweet_id for r in ops.with_any_keyword(df, ["b", "z"]).collect()] == ["1"]

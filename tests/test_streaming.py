@@ -129,3 +129,13 @@ def test_feed_stream_inserts_each_natural_key_once(spark, folder):
     rows = ingest.read_fact_stream_table(spark, table).collect()
     assert sorted((r.customer_id, float(r.total_amount)) for r in rows) == [("c2", 5.0), ("c3", 7.0), ("c3", 7.0)]
     assert len({r.transaction_id for r in rows}) == 3 and min(r.transaction_id for r in rows) > 1
+
+
+def test_in_query_dedup_drops_repeats(spark, folder):
+    src = os.path.join(folder, "src")
+    write_batches(spark, src, batches()[:2])
+    q = (ingest.dedup_stream(sources.posts_from_files(spark, src, 1)).writeStream.format("memory")
+         .queryName("dedup_test").trigger(availableNow=True).start())
+    q.awaitTermination()
+    ids = sorted(r.tweet_id for r in spark.sql("SELECT tweet_id FROM dedup_test").collect())
+    assert ids == ["p1", "p2", "p3"]
