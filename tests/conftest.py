@@ -29,6 +29,8 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_dir():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def mid_dir(request):
+    """The mid-size tables and the small copy with NULLs, repeated rows and
+    repeated keys."""
+    return os.path.join(data_root(), request.param)
