@@ -110,7 +110,7 @@ class UpsertSink:
         days = [r["day"] for r in updates.select("day").distinct().collect()]  # touched days only
         if days:
             merged = updates
-            current = _table_or_none(spark, self.table)
+            current = _table_or_none(spark, self.table, updates.schema)
             if current is not None:
                 kept = current.filter(F.col("day").isin(days))
                 cond = reduce(lambda a, b: a & b, [kept[k].eqNullSafe(updates[k]) for k in self.keys])

@@ -29,9 +29,14 @@ from ..functions.expressions import day_of
 from ..operators import warehouse as wh_ops
 from ..sources.order_feed import parse_feed
 from ..sources.tables import SOCIAL_POSTS
+from pyspark.sql import types as T
 
 POST_KEY = ["tweet_id", "created_at"]
 POST_COLUMNS = [f.name for f in SOCIAL_POSTS.fields]
+POSTS_TABLE = T.StructType(SOCIAL_POSTS.fields + [T.StructField("batch_id", T.LongType()),
+                                                  T.StructField("day", T.DateType())])
+EVENT_TIME_LOG = T.StructType([T.StructField("max_created_at", T.TimestampType()),
+                               T.StructField("batch_id", T.LongType())])
 
 
 def _stage_and_replace(df: DataFrame, staging: str, target: str, partitions: list[str]) -> None:
@@ -45,17 +50,29 @@ def _stage_and_replace(df: DataFrame, staging: str, target: str, partitions: lis
 
 
 def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path`` (with a known schema when given, which spares
+    the footer reads of schema inference), or None before its first write."""
     try:
         reader = spark.read.option("basePath", path)
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(path)
+        if schema is not None and not _has_files(spark, path):
+            return None
         df.schema
         return df
     except Exception:
         return None
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (Hadoop file system of the session)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFrame:
     """In-query de-duplication of a post stream: the first row seen for each
     (tweet_id, created_at) within the watermark delay passes, later copies
@@ -74,7 +91,7 @@ class PostIngest:
 
     def watermark(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
         """Newest created_at of all earlier batches minus the delay."""
-        log = _table_or_none(spark, os.path.join(self.state, "max_event_time"))
+        log = _table_or_none(spark, os.path.join(self.state, "max_event_time"), EVENT_TIME_LOG)
         if log is None:
             return None
         row = log.filter(F.col("batch_id") < batch_id).agg(F.max("max_created_at")).first()
@@ -87,7 +104,7 @@ class PostIngest:
                  .select(*POST_KEY, "p.*").select(*POST_COLUMNS))
         wm = self.watermark(spark, batch_id)
         fresh = first if wm is None else first.filter(F.col("created_at") >= F.lit(wm))
-        stored = _table_or_none(spark, self.table)
+        stored = _table_or_none(spark, self.table, POSTS_TABLE)
         if stored is not None:
             known = stored.filter(F.col("batch_id") < batch_id)
             if wm is not None:
