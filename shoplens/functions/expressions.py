@@ -112,12 +112,3 @@ def share_pct(part: Column, total: Column, digits: int = 1) -> Column:
     """part / total * 100 rounded half-even, 0 when total is 0."""
     exact = F.try_divide(part.cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)"))
     return F.when(total > 0, F.bround(exact, digits).cast("double")).otherwise(F.lit(0.0))
-
-
-def positions(order_cols: list[Column], partition_cols: list[str] | None = None) -> Column:
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*order_cols)
-    if partition_cols:
-        w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
-    return F.row_number().over(w)

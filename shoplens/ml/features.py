@@ -170,21 +170,6 @@ SEGMENT_CLIPPED = ["total_spend", "total_quantity", "avg_session_duration", "avg
 MISSING_LABEL = "nan"
 
 
-def encode_alphabetical(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace each categorical column by ``{col}_enc``: the value's position
-    in the ascending list of the column's distinct values, NULL counted as
-    the text 'nan'.  The code table has one row per distinct value."""
-    from pyspark.sql import Window
-
-    out = df
-    for c in cols:
-        filled = F.coalesce(F.col(c), F.lit(MISSING_LABEL))
-        codes = (df.select(filled.alias("_v")).distinct()
-                 .withColumn(f"{c}_enc", (F.dense_rank().over(Window.orderBy("_v")) - 1).cast("double")))
-        out = out.withColumn("_v", filled).join(codes, "_v", "left").drop("_v")
-    return out
-
-
 def fit_medians(df: DataFrame, cols: list[str]) -> dict[str, float]:
     q = quantile_columns(df, cols, [0.5], prefix="m").collect()
     return {r["column_name"]: r["m50"] for r in q}
@@ -200,46 +185,3 @@ def fit_population_scaling(df: DataFrame, cols: list[str]) -> dict[str, tuple[fl
     """(mean, population std) per column."""
     row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
-
-
-def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
-    return df.select(*[F.coalesce(F.col(c), F.lit(v)).alias(c) if c in medians else F.col(c) for c in df.columns])
-
-
-def clip(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
-    """Winsorize columns to their (lower, upper) bounds."""
-    def bounded(c: str) -> Column:
-        lo, hi = bounds[c]
-        return F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)).alias(c)
-
-    return df.select(*[bounded(c) if c in bounds else F.col(c) for c in df.columns])
-
-
-def standardize(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """(x - mean) / population std; 0 for a constant column."""
-    def z(c: str) -> Column:
-        mean, std = stats[c]
-        if not std:
-            return F.lit(0.0).alias(c)
-        return ((F.col(c) - F.lit(mean)) / F.lit(std)).alias(c)
-
-    return df.select(*[z(c) if c in stats else F.col(c) for c in df.columns])
-
-
-def segmentation_matrix(tx: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clipped unscaled features, standardised features) per customer.
-
-    Favourites are encoded alphabetically, numeric NULLs become the column
-    median, five heavy-tailed columns are clipped at the 1.5-IQR fences and
-    every feature is standardised with the population deviation.
-    """
-    feats = derived_features(customer_behavior(tx, customers))
-    feats = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_NUMERIC],
-                         *SEGMENT_CATEGORICAL)
-    enc = encode_alphabetical(feats, SEGMENT_CATEGORICAL).select("customer_id", *SEGMENT_FEATURES)
-    enc = cut_lineage(enc)
-    imputed = impute(enc, fit_medians(enc, SEGMENT_NUMERIC))
-    clipped = clip(imputed, fit_iqr_bounds(imputed, SEGMENT_CLIPPED))
-    scaled = standardize(clipped, fit_population_scaling(clipped, SEGMENT_FEATURES))
-    return clipped, scaled
-

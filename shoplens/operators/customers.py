@@ -190,10 +190,10 @@ def churn_distribution(tx: DataFrame, cutoff: dt.date, days: int = 90) -> DataFr
 
 
 def _distinct_snapshots(rfm: DataFrame) -> DataFrame:
-    """Snapshots with identical copies collapsed.  Hash-partitioning on the
-    customer alone lets every later per-customer aggregate reuse this one
-    shuffle."""
-    return rfm.repartition("customer_id").dropDuplicates(["customer_id", "snapshot_date"])
+    """Snapshots with identical copies collapsed.  The de-duplication is an
+    aggregation with map-side combining, so even a snapshot stored a very
+    large number of times shrinks to one row per task before any shuffle."""
+    return rfm.dropDuplicates(["customer_id", "snapshot_date"])
 
 
 def weekly_risk_summary(rfm: DataFrame) -> DataFrame:

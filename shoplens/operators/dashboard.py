@@ -17,7 +17,6 @@ Design notes for large tables:
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -255,7 +254,3 @@ def top_age_band(by_age: DataFrame) -> DataFrame:
     """The age band with the largest revenue; earlier band on ties."""
     key = F.struct(F.col("total_revenue"), -age_band_rank("age_group"))
     return argmax_row(by_age, key, ["age_group", "total_revenue", "avg_revenue", "order_count"])
-
-
-def last_day_of_month(d: dt.date) -> dt.date:
-    return d.replace(day=calendar.monthrange(d.year, d.month)[1])
