@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import RISK_SEGMENTS, day_of, monday_of
+from ..functions.expressions import RISK_SEGMENTS, day_of, monday_of, share_pct
 from ..functions.numeric import exact_mean_half_up
 from ..functions.ranking import top_n
 
@@ -184,9 +184,9 @@ def churn_distribution(tx: DataFrame, cutoff: dt.date, days: int = 90) -> DataFr
                                         F.count(F.lit(1)).alias("_n"))
     labelled = per.select((F.datediff(F.lit(cutoff), F.col("_last")) > days).cast("int").alias("is_churn"), "_n")
     counts = labelled.groupBy("is_churn").agg(F.sum("_n").cast("long").alias("transactions"))
-    total = F.sum("transactions").over(Window.partitionBy())
+    total = F.sum("transactions").over(Window.partitionBy())  # over at most two rows
     return counts.select("is_churn", "transactions",
-                         F.bround(F.col("transactions") * 100.0 / total, 2).alias("pct")).orderBy("is_churn")
+                         share_pct(F.col("transactions"), total, 2).alias("pct")).orderBy("is_churn")
 
 
 def _distinct_snapshots(rfm: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.numeric import half_up_sql
+from ..functions.numeric import half_up_sql, round_even_sql
 from ..operators import customers as ops
 from ..operators.dashboard import latest_date
 from ..session import use_utc
@@ -164,7 +164,8 @@ FROM t, ref GROUP BY customer_id
 CHURN_DISTRIBUTION_SQL = f"""
 WITH l AS ({CHURN_LABEL_SQL}),
 j AS (SELECT l.is_churn FROM shop_transactions s JOIN l ON s.customer_id = l.customer_id)
-SELECT is_churn, COUNT(*) AS transactions, ROUND_EVEN(COUNT(*) * 100.0 / SUM(COUNT(*)) OVER (), 2) AS pct
+SELECT is_churn, COUNT(*) AS transactions,
+       {round_even_sql("COUNT(*) * 100", "SUM(COUNT(*)) OVER ()", 0, 2)} AS pct
 FROM j GROUP BY is_churn ORDER BY is_churn
 """
 
