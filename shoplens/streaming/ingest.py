@@ -1,7 +1,8 @@
 """Exactly-once ingest jobs built on ``foreachBatch``.
 
 Each micro-batch is processed with ordinary DataFrame operations and written
-into partitions tagged with its batch id.  A batch re-executed after a
+into partitions tagged with its batch id (reading only the partitions of
+earlier batches, replacing only its own).  A batch re-executed after a
 failure (Spark replays the same offsets under the same batch id) rewrites
 exactly its own partitions, and the source offsets live in the query's
 checkpoint, so stopping and restarting never loses or repeats a row.
@@ -49,6 +50,14 @@ def _stage_and_replace(df: DataFrame, staging: str, target: str, partitions: lis
      .partitionBy(*partitions).parquet(target))
 
 
+def _replace_partitions(df: DataFrame, target: str, partitions: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+    Used where the plan reads only other partitions of ``target`` (earlier
+    batch ids), so no partition is read and replaced by the same job."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(target))
+
+
 def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path`` (with a known schema when given, which spares
     the footer reads of schema inference), or None before its first write."""
@@ -111,8 +120,7 @@ class PostIngest:
                 known = known.filter(F.col("day") >= F.lit(wm.date()))
             fresh = fresh.join(known.select(*POST_KEY), POST_KEY, "left_anti")
         out = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("day", day_of("created_at"))
-        _stage_and_replace(out, os.path.join(self.state, "staging", f"batch={batch_id}"), self.table,
-                           ["batch_id", "day"])
+        _replace_partitions(out, self.table, ["batch_id", "day"])
         # the batch's newest event time (over all its rows, late ones included)
         newest = batch.agg(F.max("created_at").alias("max_created_at"))
         (newest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
@@ -155,8 +163,7 @@ class FeedIngest:
         add = wh_ops.new_ids(add, base, "transaction_id").withColumn("loaded_at", F.current_timestamp())
         out = wh_ops.with_month(add.select(*wh_ops.FACT_COLUMNS), "transaction_date", "tx_month")
         out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _stage_and_replace(out, os.path.join(self.state, "staging", f"batch={batch_id}"), self.table,
-                           ["tx_month", "batch_id"])
+        _replace_partitions(out, self.table, ["tx_month", "batch_id"])
 
 
 def ingest_feed(stream: DataFrame, table: str, checkpoint: str, existing_fact: DataFrame, id_base: int,
