@@ -121,3 +121,22 @@ def test_seed_is_idempotent(spark, small_dir):
             assert first[t] == second[t], t
     assert first["fact_transactions"] > wh.transactions.count()
     assert all(v > 0 for v in first.values())
+
+
+def test_csv_export_reads_with_fixed_schema_and_chosen_date_format(spark, tmp_path):
+    from shoplens.sources.order_feed import parse_feed, read_feed_csv
+    from shoplens.sources.tables import ORDER_FEED
+
+    # made-up export lines for the test: month-first dates, one malformed
+    rows = [("C1", "ORD-1", "12/31/2024", 30, "F", "X", "Books", 10.0, 1, 0.0, 10.0, "Card", "Mobile", 1.0, 2,
+             True, 3, 4),
+            ("C2", "ORD-2", "31/12/2024", 40, "m", "Y", "Toys", 5.0, 2, 0.0, 10.0, "Cash", "Web", 2.0, 3,
+             False, 2, 5)]
+    path = str(tmp_path / "feed_csv")
+    spark.createDataFrame(rows, ORDER_FEED).coalesce(1).write.option("header", True).csv(path)
+    raw = read_feed_csv(spark, path)
+    assert raw.schema == ORDER_FEED
+    valid, quarantine = parse_feed(raw, "MM/dd/yyyy")
+    assert [(r.customer_id, str(r.date)) for r in valid.collect()] == [("C1", "2024-12-31")]
+    assert [r.reason for r in quarantine.collect()] == ["unparseable date"]
+    assert "customer_id" in valid.columns and "Customer_ID" not in valid.columns
