@@ -136,3 +136,15 @@ def test_clv_predictions_and_batch_scoring(spark, small_dir):
     both = preds.merge(scored, on="customer_id", suffixes=("", "_batch"))
     assert len(both) == len(preds)
     assert (both["predicted_clv_90d"] == both["predicted_clv_90d_batch"]).all()
+
+
+def test_component_grid_covers_every_pair(spark, small_dir):
+    from shoplens.ml import segments
+    from shoplens.sources.tables import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    scaled = segments.segment_matrix(wh.transactions, wh.customers).scaled
+    comps = segments.fit_components(scaled)
+    grid = segments.component_grid(scaled, comps, [3, 5], [3, 4], starts=1).toPandas()
+    assert sorted(zip(grid["components"], grid["k"])) == [(3, 3), (3, 4), (5, 3), (5, 4)]
+    assert grid["silhouette"].between(-1, 1).all() and (grid["cost"] > 0).all()
