@@ -218,6 +218,17 @@ def daily_keyword_stats(posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("freq"), F.avg("sentiment_score").alias("avg_score"))
 
 
+def weekly_keyword_stats(posts: DataFrame) -> DataFrame:
+    """Per Monday week and keyword (NULL elements ignored): occurrences and
+    mean score, the weekly roll-up of the daily keyword view."""
+    from ..functions.expressions import monday_of
+
+    p = latest_posts(posts, ["created_at", "keywords", "sentiment_score"])
+    occ = keyword_occurrences(p)
+    return occ.groupBy(monday_of("created_at").alias("week"), "keyword").agg(
+        F.count(F.lit(1)).alias("freq"), F.avg("sentiment_score").alias("avg_score"))
+
+
 def today_start(now: dt.datetime) -> dt.datetime:
     return dt.datetime(now.year, now.month, now.day, tzinfo=dt.timezone.utc)
 

@@ -64,6 +64,11 @@ def daily_keyword_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_keyword_stats(_posts(spark, tables_dir))
 
 
+def keyword_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and mean score per Monday week and keyword."""
+    return ops.weekly_keyword_stats(_posts(spark, tables_dir))
+
+
 def today_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.today_overview(_posts(spark, tables_dir), NOW)
 
@@ -246,3 +251,10 @@ SELECT keyword, 'negative' AS spike_type, {round_even_sql("nb * 100", "cb", 0, 1
        {round_even_sql("ua * cb - ub * ca", "ca * cb", 8, 3)} AS score_delta
 FROM s WHERE ca >= 5 AND cb >= 3 AND (na * cb - nb * ca) * 10 >= 3 * ca * cb
 """
+
+KEYWORD_TREND_WEEKLY_SQL = f"""
+WITH {_dedup()},
+o AS (SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week, UNNEST(keywords) AS keyword, sentiment_score FROM p)
+SELECT week, keyword, COUNT(*) AS freq, AVG(sentiment_score) AS avg_score FROM o
+WHERE keyword IS NOT NULL GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     (plans.today_stats, plans.TODAY_STATS_SQL, False),
     (plans.posts_feed, plans.POSTS_FEED_SQL, True),
     (plans.keyword_spikes, plans.KEYWORD_SPIKES_SQL, False),
+    (plans.keyword_trend_weekly, plans.KEYWORD_TREND_WEEKLY_SQL, False),
 ]
 
 
