@@ -94,10 +94,13 @@ def kpi_summary(tx: DataFrame, end: dt.date, start: dt.date | None = None) -> Da
     n_c = F.col("n_c").cast("decimal(20,0)")
     n_p = F.col("n_p").cast("decimal(20,0)")
     aov_c = F.when(F.col("n_c") > 0, F.col("rev_c") / n_c)
-    # exact AOV change: (rc/nc - rp/np) / (rp/np) = (rc*np - rp*nc) / (rp*nc)
-    aov_change = F.when((F.col("n_p") == 0) | (F.col("rev_p") == 0) | (F.col("n_c") == 0), F.lit(0.0)).otherwise(
-        F.round(F.try_divide((F.col("rev_c") * n_p - F.col("rev_p") * n_c) * F.lit(100), F.col("rev_p") * n_c), 2)
-        .cast("double"))
+    # exact AOV change: (rc/nc - rp/np) / (rp/np) = (rc*np - rp*nc) / (rp*nc); with no current
+    # orders the current average counts as 0, i.e. a change of -100 %
+    aov_change = (
+        F.when((F.col("n_p") == 0) | (F.col("rev_p") == 0), F.lit(0.0))
+        .when(F.col("n_c") == 0, F.lit(-100.0))
+        .otherwise(F.round(F.try_divide((F.col("rev_c") * n_p - F.col("rev_p") * n_c) * F.lit(100),
+                                        F.col("rev_p") * n_c), 2).cast("double")))
     return totals.select(
         F.lit(p["current_start"]).alias("current_start"),
         F.lit(p["current_end"]).alias("current_end"),

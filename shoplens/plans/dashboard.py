@@ -101,8 +101,8 @@ SELECT q.cs AS current_start, q.ce AS current_end, q.ps AS previous_start, q.pe
        CAST(cur.rev AS DECIMAL(22,2)) AS revenue,
        CASE WHEN prev.rev = 0 THEN 0.0 ELSE ROUND((cur.rev - prev.rev) * 100.0 / prev.rev, 2) END AS total_revenue_change,
        COALESCE(CAST(cur.aov AS DOUBLE), 0.0) AS avg_order_value,
-       CASE WHEN COALESCE(prev.aov, 0) = 0 OR cur.aov IS NULL THEN 0.0
-            ELSE ROUND((cur.aov - prev.aov) * 100.0 / prev.aov, 2) END AS avg_order_value_change,
+       CASE WHEN COALESCE(prev.aov, 0) = 0 THEN 0.0
+            ELSE ROUND((COALESCE(cur.aov, 0) - prev.aov) * 100.0 / prev.aov, 2) END AS avg_order_value_change,
        cur.n AS total_orders,
        CASE WHEN prev.n = 0 THEN 0.0 ELSE ROUND((cur.n - prev.n) * 100.0 / prev.n, 2) END AS total_orders_change,
        cur.c AS active_customers,

@@ -84,3 +84,19 @@ def test_month_partitions_are_pruned(spark, mid_dir, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(tx_month" in plan
     assert sorted(got.collect()) == sorted(ops.revenue_trend(tx, end, 30, "day").collect())
+
+
+def test_kpi_with_no_current_orders(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from shoplens.operators import dashboard as ops
+
+    # one purchase in the previous period only
+    tx = spark.createDataFrame(
+        [(1, "a", dt.datetime(2024, 2, 27, tzinfo=dt.timezone.utc), Decimal("10.00"))],
+        "transaction_id long, customer_id string, transaction_date timestamp, total_amount decimal(12,2)")
+    row = ops.kpi_summary(tx, dt.date(2024, 3, 5)).first()
+    assert row["total_orders"] == 0 and row["avg_order_value"] == 0.0
+    assert row["avg_order_value_change"] == -100.0 and row["total_revenue_change"] == -100.0
+    assert row["active_customers_change"] == -100.0
