@@ -98,13 +98,32 @@ class PostIngest:
         self.state = state
         self.delay = delay
 
+    def _log_path(self, version: int) -> str:
+        return os.path.join(self.state, "max_event_time", f"v={version % 2}")
+
+    def newest_before(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
+        """Newest created_at over all batches before ``batch_id``.
+
+        The running maximum is kept as one row per batch in two alternating
+        tiny tables (the last two batches), so a replayed batch still finds
+        the value of the batch before it and nothing grows with the number of
+        batches.
+        """
+        for version in (batch_id - 1, batch_id - 2):
+            if version < 0:
+                continue
+            log = _table_or_none(spark, self._log_path(version), EVENT_TIME_LOG)
+            if log is None:
+                continue
+            rows = log.filter(F.col("batch_id") == version).collect()  # at most one row
+            if rows:
+                return rows[0]["max_created_at"]
+        return None
+
     def watermark(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
         """Newest created_at of all earlier batches minus the delay."""
-        log = _table_or_none(spark, os.path.join(self.state, "max_event_time"), EVENT_TIME_LOG)
-        if log is None:
-            return None
-        row = log.filter(F.col("batch_id") < batch_id).agg(F.max("max_created_at")).first()
-        return None if row[0] is None else row[0] - self.delay
+        newest = self.newest_before(spark, batch_id)
+        return None if newest is None else newest - self.delay
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -121,11 +140,12 @@ class PostIngest:
             fresh = fresh.join(known.select(*POST_KEY), POST_KEY, "left_anti")
         out = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("day", day_of("created_at"))
         _replace_partitions(out, self.table, ["batch_id", "day"])
-        # the batch's newest event time (over all its rows, late ones included)
-        newest = batch.agg(F.max("created_at").alias("max_created_at"))
-        (newest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(os.path.join(self.state, "max_event_time")))
+        # running newest event time through this batch (all its rows, late ones included)
+        batch_max = batch.agg(F.max("created_at")).first()[0]
+        prior = self.newest_before(spark, batch_id)
+        running = max([t for t in (batch_max, prior) if t is not None], default=None)
+        spark.createDataFrame([(running, batch_id)], EVENT_TIME_LOG).coalesce(1).write.mode("overwrite").parquet(
+            self._log_path(batch_id))
 
 
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
