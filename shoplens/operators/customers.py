@@ -226,3 +226,27 @@ def rfm_trend_weekly(rfm: DataFrame) -> DataFrame:
         F.col("n.recency_days").alias("recency_days"), F.col("n.frequency").alias("frequency"),
         F.col("n.monetary_total").alias("monetary_total"), "avg_rating",
         F.col("n.model_version").alias("model_version"))
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per first-purchase month (cohort) and months since it: customers of
+    the cohort buying in that month, cohort size and their share (%, two
+    decimals, half-even).
+
+    One ``groupBy(customer_id)`` collects each customer's set of purchase
+    months (bounded by the number of months, merged map-side), so the
+    cohort rows never need a join back to purchases.
+    """
+    month = F.trunc(day_of("transaction_date"), "month")
+    per = tx.groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    per = per.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    offsets = per.select("cohort_month",
+                         F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    active = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = active.filter(F.col("months_since") == 0).select("cohort_month",
+                                                              F.col("active_customers").alias("cohort_size"))
+    # one row per cohort month: a small table
+    out = active.join(F.broadcast(sizes), "cohort_month")
+    return out.select("cohort_month", "months_since", F.col("active_customers").cast("long"),
+                      F.col("cohort_size").cast("long"),
+                      share_pct(F.col("active_customers"), F.col("cohort_size"), 2).alias("retention_pct"))

@@ -64,6 +64,12 @@ def churn_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.churn_distribution(tx, latest_date(tx))
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly purchase cohorts and the share of each cohort buying again in
+    every later month."""
+    return ops.cohort_retention(_wh(spark, tables_dir).transactions)
+
+
 def weekly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_risk_summary(_wh(spark, tables_dir).rfm)
 
@@ -189,3 +195,16 @@ SELECT customer_id, bucket, AVG(churn_probability) AS avg_churn_prob, MAX(churn_
        arg_max(model_version, snapshot_date) AS model_version
 FROM b GROUP BY customer_id, bucket
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM shop_transactions),
+c AS (SELECT customer_id, MIN(month) AS cohort_month FROM m GROUP BY customer_id),
+a AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+             COUNT(*) AS active_customers
+      FROM m JOIN c USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort_month, active_customers AS cohort_size FROM a WHERE months_since = 0)
+SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
+       {round_even_sql("a.active_customers * 100", "s.cohort_size", 0, 2)} AS retention_pct
+FROM a JOIN s USING (cohort_month)
+"""

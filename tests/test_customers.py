@@ -18,6 +18,7 @@ CASES = [
     (plans.churn_distribution, plans.CHURN_DISTRIBUTION_SQL, False),
     (plans.weekly_risk_summary, plans.WEEKLY_RISK_SUMMARY_SQL, False),
     (plans.rfm_trend_weekly, plans.RFM_TREND_WEEKLY_SQL, False),
+    (plans.customer_cohort_retention, plans.CUSTOMER_COHORT_RETENTION_SQL, False),
 ]
 
 
