@@ -18,6 +18,7 @@ Design notes for large tables:
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,16 @@ def date_range(tx: DataFrame) -> DataFrame:
 
 def latest_date(tx: DataFrame) -> dt.date | None:
     """The latest purchase date, resolved eagerly (one scalar) so that later
-    range filters become literal predicates the scan can use."""
+    range filters become literal predicates the scan can use.
+
+    On a fact stored partitioned by ``tx_month``, only the newest month's
+    partition is scanned: the month values come from the file listing Spark
+    already holds for the table.
+    """
+    if "tx_month" in tx.columns:
+        months = {m for path in tx.inputFiles() for m in re.findall(r"tx_month=(\d{4}-\d{2})", path)}
+        if months:
+            tx = tx.filter(F.col("tx_month") == max(months))
     return tx.agg(day_of(F.max(TS)).alias("d")).first()["d"]
 
 

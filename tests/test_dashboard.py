@@ -84,6 +84,7 @@ def test_month_partitions_are_pruned(spark, mid_dir, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(tx_month" in plan
     assert sorted(got.collect()) == sorted(ops.revenue_trend(tx, end, 30, "day").collect())
+    assert ops.latest_date(stored) == end
 
 
 def test_kpi_with_no_current_orders(spark):
