@@ -27,13 +27,25 @@ from .customers import NotFound
 POST_KEY = ["tweet_id", "created_at"]
 
 
-def latest_posts(posts: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
+def in_window(posts: DataFrame, where: Column | None, day_from: dt.date | None = None) -> DataFrame:
+    """Rows of ``posts`` in a created_at window.  When the table is stored
+    partitioned by ``day`` (UTC date of created_at), the window's first day is
+    added as a partition filter, so older day partitions are never listed for
+    reading."""
+    rows = posts if where is None else posts.filter(where)
+    if day_from is not None and "day" in posts.columns:
+        rows = rows.filter(F.col("day") >= F.lit(day_from))
+    return rows
+
+
+def latest_posts(posts: DataFrame, columns: list[str], where: Column | None = None,
+                 day_from: dt.date | None = None) -> DataFrame:
     """One row per post (its latest-processed delivery) with ``columns``.
 
     ``where`` may only use key columns (created_at, tweet_id) so that it can
     be applied before de-duplication.
     """
-    rows = posts if where is None else posts.filter(where)
+    rows = in_window(posts, where, day_from)
     payload = [c for c in columns if c not in POST_KEY]
     if not payload:
         return rows.select(*POST_KEY).distinct().select(*columns)
@@ -41,7 +53,8 @@ def latest_posts(posts: DataFrame, columns: list[str], where: Column | None = No
     return rows.groupBy(*POST_KEY).agg(newest).select(*POST_KEY, "_p.*").select(*columns)
 
 
-def latest_matching(posts: DataFrame, columns: list[str], where: Column, match: Column) -> DataFrame:
+def latest_matching(posts: DataFrame, columns: list[str], where: Column, match: Column,
+                    day_from: dt.date | None = None) -> DataFrame:
     """Latest deliveries of the posts in ``where`` whose latest delivery
     satisfies ``match``, with ``columns``.
 
@@ -51,7 +64,7 @@ def latest_matching(posts: DataFrame, columns: list[str], where: Column, match:
     ``match``, joined to the matching keys on (key, latest delivery time).
     ``where`` may only use key columns.
     """
-    scoped = posts.filter(where)
+    scoped = in_window(posts, where, day_from)
     narrow = (scoped.groupBy(*POST_KEY)
               .agg(F.max("processed_at").alias("_latest"), F.max_by(match, F.col("processed_at")).alias("_ok"))
               .filter(F.col("_ok")).select(*POST_KEY, "_latest"))
@@ -65,6 +78,11 @@ def since(as_of: dt.datetime, days: int) -> Column:
     return F.col("created_at") >= ts_lit(as_of - dt.timedelta(days=days))
 
 
+def first_day(as_of: dt.datetime, days: int) -> dt.date:
+    """UTC date of as_of - days (the first day partition a window touches)."""
+    return (as_of - dt.timedelta(days=days)).astimezone(dt.timezone.utc).date()
+
+
 def check_days(days: int) -> int:
     if not 1 <= days <= 30:
         raise ValueError("days must lie in 1..30")
@@ -80,7 +98,7 @@ def sentiment_overview(posts: DataFrame, as_of: dt.datetime, days: int = 14) ->
     closed range [as_of - days, as_of]."""
     check_days(days)
     rng = since(as_of, days) & (F.col("created_at") <= ts_lit(as_of))
-    p = latest_posts(posts, ["sentiment", "sentiment_score"], rng)
+    p = latest_posts(posts, ["sentiment", "sentiment_score"], rng, first_day(as_of, days))
     agg = p.agg(F.count(F.lit(1)).alias("total"), exact_mean(F.col("sentiment_score")).alias("_avg"),
                 *_label_counts())
     return agg.select(
@@ -96,7 +114,7 @@ def sentiment_trend(posts: DataFrame, as_of: dt.datetime, days: int = 14) -> Dat
     """Posts per day and label since as_of - days; a day whose posts carry
     only other labels still appears with zeros."""
     check_days(days)
-    p = latest_posts(posts, ["created_at", "sentiment"], since(as_of, days))
+    p = latest_posts(posts, ["created_at", "sentiment"], since(as_of, days), first_day(as_of, days))
     return (p.groupBy(date_text(day_of("created_at")).alias("date"))
             .agg(*[F.count_if(F.col("sentiment") == lab).cast("long").alias(lab) for lab in LABELS])
             .select("date", *LABELS).orderBy("date"))
@@ -120,7 +138,8 @@ def keyword_stats(posts: DataFrame, as_of: dt.datetime, days: int = 14, limit: i
     check_days(days)
     if not 1 <= limit <= 100:
         raise ValueError("limit must lie in 1..100")
-    p = latest_posts(posts, ["keywords", "sentiment", "sentiment_score"], since(as_of, days))
+    p = latest_posts(posts, ["keywords", "sentiment", "sentiment_score"], since(as_of, days),
+                     first_day(as_of, days))
     p = p.filter(F.size("keywords") > 0)
     occ = keyword_occurrences(p)
     stats = occ.groupBy("keyword").agg(
@@ -140,8 +159,8 @@ def keyword_posts(posts: DataFrame, keyword: str, as_of: dt.datetime, days: int,
     ``keyword`` exactly."""
     check_days(days)
     cols = list(dict.fromkeys([*columns, "keywords"]))
-    return latest_matching(posts, cols, since(as_of, days), F.coalesce(F.array_contains("keywords", keyword),
-                                                                       F.lit(False)))
+    return latest_matching(posts, cols, since(as_of, days),
+                           F.coalesce(F.array_contains("keywords", keyword), F.lit(False)), first_day(as_of, days))
 
 
 def keyword_detail_summary(posts: DataFrame, keyword: str, as_of: dt.datetime, days: int = 14) -> DataFrame:
@@ -234,7 +253,8 @@ def today_start(now: dt.datetime) -> dt.datetime:
 
 
 def today_posts(posts: DataFrame, now: dt.datetime, columns: list[str]) -> DataFrame:
-    return latest_posts(posts, columns, F.col("created_at") >= ts_lit(today_start(now)))
+    start = today_start(now)
+    return latest_posts(posts, columns, F.col("created_at") >= ts_lit(start), start.date())
 
 
 def today_overview(posts: DataFrame, now: dt.datetime) -> DataFrame:
@@ -298,7 +318,8 @@ def feed(posts: DataFrame, now: dt.datetime, limit: int = 20, sentiment: str | N
         match = match & F.coalesce(F.col("sentiment") == sentiment, F.lit(False))
     if keyword is not None:
         match = match & F.coalesce(F.array_contains("keywords", keyword), F.lit(False))
-    p = latest_matching(posts, FEED_COLUMNS, F.col("created_at") >= ts_lit(today_start(now)), match)
+    start = today_start(now)
+    p = latest_matching(posts, FEED_COLUMNS, F.col("created_at") >= ts_lit(start), match, start.date())
     return top_n(p, [F.col("created_at").desc(), F.col("tweet_id").desc()], limit).orderBy("position")
 
 
@@ -347,7 +368,8 @@ def keyword_spikes(posts: DataFrame, as_of: dt.datetime, window_minutes: int = 6
     width = dt.timedelta(minutes=window_minutes)
     t1, t2 = as_of - 2 * width, as_of - width
     rng = (F.col("created_at") >= ts_lit(t1)) & (F.col("created_at") < ts_lit(as_of))
-    p = latest_posts(posts, ["created_at", "keywords", "sentiment", "sentiment_score"], rng)
+    p = latest_posts(posts, ["created_at", "keywords", "sentiment", "sentiment_score"], rng,
+                     t1.astimezone(dt.timezone.utc).date())
     p = p.filter(F.size("keywords") > 0)
     occ = keyword_occurrences(p, keep_null=True).withColumn("_after", F.col("created_at") >= ts_lit(t2))
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import posts as ops
 from shoplens.plans import posts as plans
@@ -98,3 +99,18 @@ def test_any_keyword_filter(spark):
             ("3", t, t, None, "neutral", 0.0), ("4", t, t, [], "neutral", 0.0)]
     df = spark.createDataFrame(rows, SCHEMA)
     assert [r.tweet_id for r in ops.with_any_keyword(df, ["b", "z"]).collect()] == ["1"]
+
+
+def test_day_partitions_are_pruned(spark, mid_dir, tmp_path):
+    from shoplens.sources.tables import Warehouse
+
+    posts = Warehouse(spark, mid_dir).posts
+    path = str(tmp_path / "posts")
+    posts.withColumn("day", F.to_date("created_at")).write.partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    got = ops.keyword_stats(stored, plans.AS_OF, 14)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert sorted(got.collect()) == sorted(ops.keyword_stats(posts, plans.AS_OF, 14).collect())
+    assert sorted(ops.feed(stored, plans.NOW, 20, "negative", plans.KEYWORD).collect()) == \
+        sorted(ops.feed(posts, plans.NOW, 20, "negative", plans.KEYWORD).collect())
