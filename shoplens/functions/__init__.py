@@ -1,0 +1 @@
+"""Column expressions and helpers shared by the jobs (all built-in Spark functions)."""

@@ -1,0 +1 @@
+"""Structured Streaming: exactly-once ingest and windowed live statistics."""
