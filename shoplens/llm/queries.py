@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, packing
+from shoplens.llm import decontamination, jaccard, packing, secrets, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
+#: Rules on host and path: French .com pages and .org pages are wanted, their
+#: Spanish, German and some English parts are not.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +45,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.tokenized_pieces(_table(spark, tables_dir, "documents"), vocabulary, SEQUENCE_TOKENS)
     return packing.pack_sequences(pieces, SEQUENCE_TOKENS).withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where it holds credentials: assigned secrets, access key
+    ids, long hexadecimal strings, private keys and web tokens."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    base = ("assign", "access", "hex")
+    counts = [F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts,
+                        F.sha2(_span_list(f"filter(spans, s -> s.kind in {base})"), 256).alias("base_sha256"),
+                        _span_list("spans").alias("spans"))
+
+
+def _span_list(spans: str) -> Column:
+    """Spans as text: kind:first:last, comma-joined."""
+    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.first, s.last)), ',')")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may enter the corpus, by the rules of :data:`URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
