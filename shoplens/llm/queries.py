@@ -8,10 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, packing, secrets, url_rules
+from shoplens.llm import decontamination, jaccard, packing, secrets, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
+#: Score from which a text counts as toxic.
+TOXIC_SCORE = 0.3
 #: Rules on host and path: French .com pages and .org pages are wanted, their
 #: Spanish, German and some English parts are not.
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -67,3 +69,22 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may enter the corpus, by the rules of :data:`URL_RULES`."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the quarter of ids whose labels are never learned from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def toxicity_grammar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Grammar:
+    """The grammar learned from the labels that are not held out."""
+    return toxicity.train(docs, _table(spark, tables_dir, "labels").filter(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how toxic its clauses are."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity_grammar(spark, docs, tables_dir),
+                                  score_col="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
