@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, packing, secrets, toxicity, url_rules
+from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, secrets, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -88,3 +88,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   score_col="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where it holds e-mail and IP addresses, card numbers and
+    phone numbers."""
+    field = pii.learn_field(pii_examples.labelled_examples(spark))
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"), field)
+    counts = [F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list("spans"), 256).alias("base_sha256"),
+                        _span_list("array_sort(concat(spans, found))").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), count=5)
