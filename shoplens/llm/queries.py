@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, secrets, toxicity, url_rules
+from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -104,3 +104,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), count=5)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 or more words that stand in several documents."""
+    return repeats.repeated_passages(_table(spark, tables_dir, "documents"))
