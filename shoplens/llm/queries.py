@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, toxicity, url_rules
+from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -109,3 +109,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 or more words that stand in several documents."""
     return repeats.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much more it reads like the documents that were
+    labelled good than like the whole corpus; a quarter of the labels is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    good = _table(spark, tables_dir, "labels").filter(~held_out()).filter("quality = 1")
+    return selection.score_texts(docs, selection.train(docs, good))
