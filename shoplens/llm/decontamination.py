@@ -134,6 +134,8 @@ def _spans(bases: np.ndarray, item, start, size, exact) -> tuple[np.ndarray, ...
     text, item, start, size, exact = (x[order] for x in (text, item, start, size, exact))
     end = start + size
     new = np.ones(len(start), bool)
+    if not len(start):
+        return text, item, start, end, exact
     new[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (exact[1:] != exact[:-1]) | (start[1:] > end[:-1]))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
