@@ -11,6 +11,7 @@ import base64
 import json
 import os
 import re
+from array import array
 
 import tiktoken
 
@@ -35,6 +36,17 @@ def _symbol_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Kept(dict):
+    """Packed ids by piece; a missing piece is encoded and kept."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self._encode = encoding.encode_ordinary
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("I", self._encode(piece)).tobytes()
+        return ids
+
+
 class PieceTokenizer:
     """Encode texts as packed little-endian unsigned 32-bit ids.
 
@@ -56,22 +68,11 @@ class PieceTokenizer:
                 ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
-        self._kept: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        self._kept = _Kept(self._encoding)
 
     def encode(self, text: str) -> bytes:
         if _OTHER.search(text):
-            return self._encode(text)
-        kept = self._kept
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        pieces = _LATIN.findall(text)
-        try:
-            return b"".join([kept[piece] for piece in pieces])
-        except KeyError:
-            for piece in pieces:
-                if piece not in kept:
-                    kept[piece] = self._encode(piece)
-            return b"".join([kept[piece] for piece in pieces])
+            return array("I", self._encoding.encode_ordinary(text)).tobytes()
+        if len(self._kept) > KEPT_PIECES:
+            self._kept.clear()
+        return b"".join(map(self._kept.__getitem__, _LATIN.findall(text)))
