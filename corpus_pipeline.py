@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, jaccard, packing, queries, secrets, toxicity
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import sent_if_small, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,8 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep the one with the
     smallest id.  Texts without words stay, and so do rows without an id."""
-    copies = jaccard.near_duplicates(docs, words=5, percent=80).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    groups = jaccard.near_duplicates(docs, words=5, percent=80)
+    copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     row = F.xxhash64("doc_id", "text")
     index = decontamination.build_index(docs.select(row.alias("row"), "text"), id_col="row")
     hits = decontamination.search(index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="row")
-    bad = hits.filter(F.size("spans") > 0).select("row").distinct()
-    return docs.join(bad, row == F.col("row"), "left_anti").select(*docs.columns)
+    bad = stored(hits.filter(F.size("spans") > 0).select("row").distinct(), "contaminated")
+    return docs.join(sent_if_small(bad), row == F.col("row"), "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

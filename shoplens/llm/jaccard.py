@@ -5,7 +5,7 @@ the join.  All shingles are put in one global order, rare ones first; two
 sets that are similar enough must then share one of their first few shingles
 (their prefixes).  Classes with equal prefixes and sizes are collapsed into
 one group, groups that share a prefix shingle are paired and filtered by size
-and position, and the members of surviving pairs are verified on their whole
+and by how much of their prefixes they share, and the members of surviving pairs are verified on their whole
 sets.
 
 Chains and large families of copies would make the number of pairs grow with
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import sent_if_small, stored
 from shoplens.llm.words import NOT_BLANK, hash_runs, hash_words, mix, text_slices
 
 #: Cells of the table that estimates how common a shingle is (4 MB in all).
@@ -89,11 +89,12 @@ def _prefixes(texts: DataFrame, words: int, percent: int, levels) -> DataFrame:
                     prefixes.append(keys[:size - -(-percent * size // 100) + 1].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(sizes, pa.int64()), _signed(signs),
+                    [part.column("id"), part.column("row"), pa.array(sizes, pa.int64()), _signed(signs),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))],
-                    ["row", "size", "sign", "prefix"])
+                    ["id", "row", "size", "sign", "prefix"])
 
-    return texts.mapInArrow(sign, "row long, size long, sign long, prefix array<long>")
+    kind = dict(texts.dtypes)["id"]
+    return texts.mapInArrow(sign, f"id {kind}, row long, size long, sign long, prefix array<long>")
 
 
 def _sets(texts: DataFrame, words: int, levels) -> DataFrame:
@@ -124,8 +125,8 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
 
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("sign")).distinct()
-    rows = classes.join(wanted, "sign").select("sign", "row")
-    sets = stored(_sets(texts.join(rows, "row").dropDuplicates(["sign"]), words, levels), "sets")
+    rows = stored(classes.select("sign", "row").join(wanted, "sign"), "wanted")
+    sets = stored(_sets(texts.join(sent_if_small(rows), "row").dropDuplicates(["sign"]), words, levels), "sets")
     joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
               .select("a", "b", "left", "right"))
     return joined.mapInArrow(verify, "a long, b long")
@@ -150,36 +151,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(id_col, text_col).alias("row"))
     levels = spark.sparkContext.broadcast(_shingle_counts(texts, words))
-    signed = stored(_prefixes(texts.select("row", "text"), words, percent, levels), "prefixes")
-    classes = stored(signed.filter("size > 0").groupBy("sign", "size").agg(F.min("row").alias("row")), "classes")
-
-    leaders = classes.join(signed.select("row", "sign", "prefix"), ["row", "sign"]).dropDuplicates(["row", "sign"])
-    groups = stored(leaders.withColumn("family", F.xxhash64("size", "prefix")), "families")
-    families = groups.groupBy("family", "size").agg(F.min("sign").alias("sign"), F.count("*").alias("members"))
-    heads = groups.join(families.select("family", "sign"), ["family", "sign"])
+    signed = stored(_prefixes(texts, words, percent, levels), "prefixes")
+    # equal sets have equal prefixes, so any row can stand for its class
+    classes = stored(signed.filter("size > 0").drop("id").dropDuplicates(["sign", "size"])
+                     .withColumn("family", F.xxhash64("size", "prefix")), "classes")
+    groups = classes.select("family", "size", "sign")
+    families = stored(groups.groupBy("family").agg(F.min("sign").alias("sign"), F.count("*").alias("members")), "families")
+    others = stored(groups.join(families.filter("members > 1").select("family", F.col("sign").alias("head")), "family")
+                    .filter("sign <> head").select("sign", "head"), "members")
+    heads = classes.join(sent_if_small(others.select("sign")), "sign", "left_anti")
     postings = heads.select("family", "size", F.posexplode("prefix").alias("at", "key"))
     # a text with few rare shingles of its own before a shared one is the likely source of the others
     in_order = Window.partitionBy("key").orderBy("at", "size", "family")
-    entry = F.struct("family", "size")
-    near = "least(size, {0}.size) * 100 >= %d * greatest(size, {0}.size)" % percent
+    entry = F.struct("family", "size", "at")
+    near = (f"{100 + percent} * least(size - at, {{0}}.size - {{0}}.at) >= {percent} * (size + {{0}}.size)")
+    # how many shingles the prefixes of two similar sets share at least
+    common = (f"ceil({percent} * ({{0}} + {{1}}) / {100 + percent}) - ceil({percent} * greatest({{0}}, {{1}}) / 100) + 1")
     shared = stored(
         postings.withColumn("source", F.first(entry).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("before", F.lag(entry).over(in_order))
         .withColumn("after", F.lead("family").over(in_order))
         .filter("before is not null or after is not null")
         .withColumn("previous", F.when(F.col("before").isNull(), None)
-                    .when(F.expr(near.format("source")), F.col("source.family"))
-                    .when(F.expr(near.format("before")), F.col("before.family")))
+                    .when(F.expr(near.format("source")), F.col("source"))
+                    .when(F.expr(near.format("before")), F.col("before")))
         .select("key", "family", "size", "at", "previous"), "postings")
 
     # first run: the partner that shares most of the prefix, and the group's first member
-    partner = (shared.filter("previous is not null").groupBy("family", "previous").count()
+    partner = (shared.filter("previous is not null")
+               .groupBy("family", "size", F.col("previous.family").alias("previous"), F.col("previous.size").alias("other"))
+               .count().filter("4 * count >= " + common.format("size", "other"))
                .groupBy("family").agg(F.max_by("previous", F.struct("count", "previous")).alias("previous")))
     head = families.select("family", F.col("sign").alias("head"))
     across = (partner.join(head, "family").select("previous", F.col("head").alias("a"))
               .join(head.withColumnRenamed("family", "previous"), "previous").select("a", F.col("head").alias("b")))
-    within = (groups.join(families.filter("members > 1").select("family", F.col("sign").alias("head")), "family")
-              .filter("sign <> head").select(F.col("sign").alias("a"), F.col("head").alias("b")))
+    within = others.toDF("a", "b")
     first = stored(_similar(across.union(within), classes, texts, words, percent, levels), "links")
     found = connected_components(first)
 
@@ -187,15 +193,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(groups.select("family", "size", "sign").join(found.withColumnRenamed("node", "sign"), "sign", "left")
                      .withColumn("component", F.coalesce("component", "sign")), "members")
     spread = members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = shared.select("key", "family", "size", "at").join(spread, "family")
+    placed = shared.select("key", "family", "size").join(spread, "family")
     mixed = placed.groupBy("key").agg(F.min("low").alias("first"), F.max("high").alias("last")).filter("first <> last")
     placed = stored(placed.join(mixed.select("key"), "key"), "postings")
     a, b = placed.alias("a"), placed.alias("b")
     fits = f"""(a.size, a.family) < (b.size, b.family) and not (a.low = b.high and a.high = b.low)
-        and a.size * 100 >= {percent} * b.size
-        and {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""
+        and a.size * 100 >= {percent} * b.size"""
     pairs = (a.join(b, F.col("a.key") == F.col("b.key")).filter(fits)
-             .select(F.col("a.family").alias("family"), F.col("b.family").alias("other")).distinct())
+             .groupBy(F.col("a.family").alias("family"), F.col("b.family").alias("other"), "a.size", "b.size").count()
+             .filter("count >= " + common.format("a.size", "b.size")).select("family", "other"))
     own = spread.filter("low <> high").select("family", F.col("family").alias("other"))
     left = members.select("family", F.col("sign").alias("a"), F.col("component").alias("from"))
     right = members.select(F.col("family").alias("other"), F.col("sign").alias("b"), F.col("component").alias("to"))
@@ -204,10 +210,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     second = _similar(across, classes, texts, words, percent, levels)
     found = connected_components(first.union(second))
 
-    ids = texts.select("id", "row").join(signed.select("row", "size", "sign").distinct(), "row")
-    ids = stored(ids.join(found.withColumnRenamed("node", "sign"), "sign", "left")
+    ids = stored(signed.select("id", "size", "sign").join(found.withColumnRenamed("node", "sign"), "sign", "left")
                  .withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "sign")))
-                 .select("id", "row", "size", "component"), "labelled")
+                 .select("id", "size", "component"), "labelled")
     smallest = ids.filter("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return ids.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),

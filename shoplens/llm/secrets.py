@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import sent_if_small, stored
 
 #: Texts in one block of the index, which bounds the length of a list.
 BLOCK_TEXTS = 100_000
@@ -134,7 +134,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col:
     if indexed:
         trigrams = sorted({t for rule in indexed for one in trigram_query(rule.pattern) for t in one})
         rows = candidates(build_trigram_index(texts.select("row", "text"), trigrams), indexed)
-        verified = (texts.select("row", "text").join(rows, "row", "left_semi").select("row", every(indexed).alias("more"))
+        verified = (texts.select("row", "text").join(sent_if_small(stored(rows, "candidates")), "row", "left_semi").select("row", every(indexed).alias("more"))
                     .filter(F.size("more") > 0).dropDuplicates(["row"]))
         result = result.join(verified, "row", "left").withColumn(
             "spans", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")))
@@ -157,7 +157,7 @@ def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col: str =
                 seen["text"], F.substring(text, seen["upto"] + 1, span["first"] - seen["upto"]), F.lit(mark)).alias("text")))
         .otherwise(F.struct(F.greatest(seen["upto"], span["last"]).alias("upto"), seen["text"].alias("text"))),
         lambda seen: F.concat(seen["text"], F.substring(text, seen["upto"] + 1, F.length(text))))
-    spans = (found.filter(F.size("spans") > 0).dropDuplicates(["id"])
-             .select(F.col("id").alias("found_row"), F.col("spans").alias("found_spans")))
-    joined = docs.join(spans, row == F.col("found_row"), "left")
+    spans = stored(found.filter(F.size("spans") > 0).dropDuplicates(["id"])
+                   .select(F.col("id").alias("found_row"), F.col("spans").alias("found_spans")), "secret-spans")
+    joined = docs.join(sent_if_small(spans), row == F.col("found_row"), "left")
     return joined.withColumn(text_col, F.when(F.col("found_spans").isNull(), text).otherwise(kept)).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import fresh_dir
 
@@ -14,3 +15,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Most rows of a few numbers each that are sent to every executor (some 50 MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored ``rows`` for a broadcast join if they are few enough, so
+    that the texts on the other side stay where they are; otherwise Spark joins
+    them by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
