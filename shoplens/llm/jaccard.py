@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import sent_if_small, stored
+from shoplens.llm.storage import in_small_batches, sent_if_small, stored
 from shoplens.llm.words import NOT_BLANK, hash_runs, hash_words, mix, text_slices
 
 #: Cells of the table that estimates how common a shingle is (4 MB in all).
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     # ids may repeat or be null, so a row is known by its content
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(id_col, text_col).alias("row"))
     levels = spark.sparkContext.broadcast(_shingle_counts(texts, words))
     signed = stored(_prefixes(texts, words, percent, levels), "prefixes")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import in_small_batches, stored
 from shoplens.llm.tokens import PieceTokenizer
 
 #: Underfull sequences that one task of a later round packs.
@@ -62,7 +62,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end
                 ["id", "piece", "start", "length", "ids_crc32"])
 
     kind = dict(docs.dtypes)[id_col]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 #: Tags of the random field; 0 is outside.
 TAGS = ("none", *KINDS)
@@ -224,7 +226,7 @@ def find_personal_data(docs: DataFrame, field: ChainField, id_col: str = "doc_id
 
     kind = dict(docs.dtypes)[id_col]
     span = "array<struct<first:int,order:int,last:int,kind:string>>"
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(find, f"id {kind}, spans {span}, found {span}").withColumnRenamed("id", id_col)
 
 

@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import in_small_batches, stored
 from shoplens.llm.words import ALPHANUMERIC, Words, hash_runs, hash_words, text_slices
 
 #: Least words of a passage, and of the run by which suffixes are first matched.
@@ -135,7 +135,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, gram: int = GRA
     joined.  Null, empty and short texts have none.  Equal rows (the same id
     and text) count as one text.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     same = Window.partitionBy("key").orderBy("row", "at")
     shared = (_anchors(texts, gram, least).withColumn("before", F.lag("row").over(same))
               .withColumn("after", F.lead("row").over(same)).filter("before is not null or after is not null"))

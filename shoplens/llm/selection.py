@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import in_small_batches
 from shoplens.llm.words import ALPHANUMERIC, Words, hash_words, mix, text_slices
 
 #: Target texts that set the vocabulary, and its most entries (words and pairs);
@@ -30,7 +31,8 @@ PAIR_WEIGHT, ADDED = 0.7, 0.5
 
 class Model(NamedTuple):
     """Sorted hashes of words and word pairs, and how often the target and the
-    whole corpus use them; the last count is that of all words."""
+    whole corpus use them; the last two counts are those of the words that are no
+    entry and of all words."""
 
     entries: np.ndarray
     target: np.ndarray
@@ -75,14 +77,14 @@ def _usage(texts: DataFrame, entries) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(entries.value)
-        found = np.zeros(size + 1, np.int64)
+        found = np.zeros(size + 2, np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = hash_words(part.column("text"), ALPHANUMERIC)
-                for hashes in (words.hashes, _pairs(words)):
-                    found[:size] += np.bincount(_places(entries.value, hashes), minlength=size + 1)[:size]
-                found[size] += len(words.hashes)
-        chunks = range(0, size + 1, _CHUNK) if found[size] else []
+                found[:-1] += np.bincount(_places(entries.value, words.hashes), minlength=size + 1)
+                found[:-2] += np.bincount(_places(entries.value, _pairs(words)), minlength=size + 1)[:-1]
+                found[-1] += len(words.hashes)
+        chunks = range(0, size + 2, _CHUNK) if found[-1] else []
         yield pa.RecordBatch.from_pydict({
             "chunk": pa.array([i // _CHUNK for i in chunks], pa.int32()),
             "counts": pa.array([found[i:i + _CHUNK].tobytes() for i in chunks], pa.binary())})
@@ -97,7 +99,7 @@ def _usage(texts: DataFrame, entries) -> np.ndarray:
                                           "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "chunk int, counts binary"
-    usage = np.zeros(len(entries.value) + 1, np.int64)
+    usage = np.zeros(len(entries.value) + 2, np.int64)
     for row in texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
         part = np.frombuffer(row.counts, np.int64)
         usage[row.chunk * _CHUNK:row.chunk * _CHUNK + len(part)] = part
@@ -113,7 +115,7 @@ def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col:
     """
     chosen = (target.select(F.col(id_col).alias("id")).dropna().distinct().orderBy(F.xxhash64("id"), "id")
               .limit(TARGET_TEXTS))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     wanted = texts.join(chosen, "id").select("text").persist()
     entries = docs.sparkSession.sparkContext.broadcast(_vocabulary(wanted))
     usage = [_usage(part, entries) for part in (wanted, texts.select("text"))]
@@ -123,9 +125,8 @@ def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col:
 
 def _losses(usage: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Negative log probability of every word after the one before it."""
-    known, size = np.append(usage[:-1], 0), len(usage)
-    alone = (known[word] + ADDED) / (usage[-1] + ADDED * size)
-    after = known[pair] / np.maximum(known[before], 1)
+    alone = (usage[word] + ADDED) / (usage[-1] + ADDED * len(usage))
+    after = np.where(pair < len(usage) - 2, usage[pair] / np.maximum(usage[before], 1), 0)
     return -np.log(PAIR_WEIGHT * np.minimum(after, 1) + (1 - PAIR_WEIGHT) * alone)
 
 

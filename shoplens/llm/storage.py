@@ -26,3 +26,10 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
     that the texts on the other side stay where they are; otherwise Spark joins
     them by a shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let Spark hand texts to Python in batches of at most 8 MB, however long
+    single texts are, and return ``docs``.  The setting holds for the session."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return docs

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import in_small_batches, stored
 
 #: Most labelled texts that are read to learn from.
 TRAINING_TEXTS = 20_000
@@ -188,7 +188,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     training = stored(texts.join(chosen, "id").select("text", "toxic"), "labelled-texts")
     lexicon = learn_lexicon(training)
     start = {kind: toxic / texts for kind, (toxic, texts) in PRIOR.items()}
