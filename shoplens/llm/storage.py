@@ -29,7 +29,7 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Let Spark hand texts to Python in batches of at most 8 MB, however long
+    """Let Spark hand texts to Python in batches of at most 4 MB, however long
     single texts are, and return ``docs``.  The setting holds for the session."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return docs

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once, which bounds the memory of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
