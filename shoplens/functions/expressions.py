@@ -100,12 +100,21 @@ def score_label(score: str | Column) -> Column:
             .otherwise(F.lit("neutral")))
 
 
+def exact_pct(part: Column, whole: Column) -> Column:
+    """part / whole * 100 of two whole numbers (decimals without a fraction,
+    ``whole`` not 0), rounded half-up to 2 decimals from the exact value."""
+    twice = F.abs(whole).cast("decimal(36,0)") * F.lit(2)
+    raised = F.abs(part).cast("decimal(32,0)") * F.lit(20000) + F.abs(whole)
+    hundredths = ((raised - raised % twice) / twice).cast("decimal(20,0)")
+    value = hundredths.cast("double") / F.lit(100.0)
+    return F.when((part < 0) != (whole < 0), -value).otherwise(value) + F.lit(0.0)
+
+
 def pct_change(cur: Column, prev: Column) -> Column:
     """(cur - prev) / prev * 100, rounded half-up to 2 decimals, as double;
     0.0 when prev is 0 or NULL.  Operands should be exact (decimal/integer)."""
-    ratio = F.try_divide((cur - prev) * F.lit(100), prev)
-    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(
-        F.round(ratio, 2).cast("double"))
+    cents = [(x * F.lit(100)).cast("decimal(30,0)") for x in (cur, prev)]
+    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(exact_pct(cents[0] - cents[1], cents[1]))
 
 
 def share_pct(part: Column, total: Column, digits: int = 1) -> Column:

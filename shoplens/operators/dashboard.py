@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
-    age_band, age_band_rank, date_text, day_of, gender_norm, in_days, monday_of, pct_change,
+    age_band, age_band_rank, date_text, day_of, exact_pct, gender_norm, in_days, monday_of, pct_change,
 )
 from ..functions.ranking import argmax_row
 
@@ -102,15 +102,16 @@ def kpi_summary(tx: DataFrame, end: dt.date, start: dt.date | None = None) -> Da
         F.count_if(~F.col("_cur")).alias("cust_p"),
     )
     n_c = F.col("n_c").cast("decimal(20,0)")
-    n_p = F.col("n_p").cast("decimal(20,0)")
+    cents = lambda name: (F.col(name) * F.lit(100)).cast("decimal(19,0)")
+    whole = lambda name: F.col(name).cast("decimal(12,0)")
     aov_c = F.when(F.col("n_c") > 0, F.col("rev_c") / n_c)
     # exact AOV change: (rc/nc - rp/np) / (rp/np) = (rc*np - rp*nc) / (rp*nc); with no current
     # orders the current average counts as 0, i.e. a change of -100 %
     aov_change = (
         F.when((F.col("n_p") == 0) | (F.col("rev_p") == 0), F.lit(0.0))
         .when(F.col("n_c") == 0, F.lit(-100.0))
-        .otherwise(F.round(F.try_divide((F.col("rev_c") * n_p - F.col("rev_p") * n_c) * F.lit(100),
-                                        F.col("rev_p") * n_c), 2).cast("double")))
+        .otherwise(exact_pct(cents("rev_c") * whole("n_p") - cents("rev_p") * whole("n_c"),
+                             cents("rev_p") * whole("n_c"))))
     return totals.select(
         F.lit(p["current_start"]).alias("current_start"),
         F.lit(p["current_end"]).alias("current_end"),
@@ -130,11 +131,11 @@ def kpi_summary(tx: DataFrame, end: dt.date, start: dt.date | None = None) -> Da
 def revenue_trend(tx: DataFrame, end: dt.date, days: int, granularity: str = "auto") -> DataFrame:
     """Revenue and orders per day (or per Monday week) over the last ``days``
     days ending at ``end``; days without purchases are absent.  ``auto``
-    picks days for ranges up to 30 days, else weeks."""
+    picks days for ranges up to 31 days, else weeks."""
     if days < 1:
         raise ValueError("days must be positive")
     if granularity == "auto":
-        granularity = "day" if days <= 30 else "week"
+        granularity = "day" if days <= 31 else "week"
     start = end - dt.timedelta(days=days - 1)
     rows = purchases_between(tx, start, end)
     bucket = day_of(TS) if granularity == "day" else monday_of(TS)
@@ -145,6 +146,20 @@ def revenue_trend(tx: DataFrame, end: dt.date, days: int, granularity: str = "au
             .orderBy("month"))
 
 
+def revenue_trend_range(tx: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Revenue and orders from ``start`` to ``end`` (both included), per day for
+    up to 31 days and per Monday week for longer ranges.  A missing end is the
+    latest purchase date, a missing start 89 days before that date."""
+    latest = latest_date(tx) if start is None or end is None else end
+    end, start = end or latest, start or latest - dt.timedelta(days=89)
+    if start > end:
+        raise ValueError("start must not be after end")
+    days = (end - start).days + 1
+    return revenue_trend(tx, end, days).select(
+        F.lit(start).alias("start_date"), F.lit(end).alias("end_date"),
+        F.lit("day" if days <= 31 else "week").alias("granularity"), "month", "revenue", "orders")
+
+
 def preset_ranges(end: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
     """The dashboard's preset ranges anchored on ``end`` (inclusive dates)."""
     return {

@@ -323,6 +323,11 @@ def feed(posts: DataFrame, now: dt.datetime, limit: int = 20, sentiment: str | N
     return top_n(p, [F.col("created_at").desc(), F.col("tweet_id").desc()], limit).orderBy("position")
 
 
+def today_any_keyword(posts: DataFrame, now: dt.datetime, keywords: list[str]) -> DataFrame:
+    """Every post since midnight that carries at least one of ``keywords``."""
+    return with_any_keyword(today_posts(posts, now, FEED_COLUMNS), keywords)
+
+
 def window_keyword_stats(occ: DataFrame, window_col: str) -> DataFrame:
     """Per window and keyword: occurrences, score sum and negative
     occurrences (inputs of the spike rule)."""

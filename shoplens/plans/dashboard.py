@@ -8,6 +8,8 @@ runs them on an embedded engine and compares.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboard as ops
@@ -36,6 +38,14 @@ def revenue_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.revenue_trend(tx, ops.latest_date(tx), 30, "day")
 
 
+def revenue_trend_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders of two chosen ranges: one of 31 days, shown by day,
+    and one of 32 days, shown by week."""
+    tx, end = _wh(spark, tables_dir).transactions, dt.date(2024, 12, 22)
+    return ops.revenue_trend_range(tx, dt.date(2024, 11, 22), end).union(
+        ops.revenue_trend_range(tx, dt.date(2024, 11, 21), end))
+
+
 def revenue_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and orders per Monday week over the last 90 days of data."""
     tx = _wh(spark, tables_dir).transactions

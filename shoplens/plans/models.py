@@ -30,14 +30,6 @@ def model_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return shared_dir(spark, f"models/{name}-{key}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(f"{path}/metadata").first()
-        return True
-    except Exception:
-        return False
-
-
 def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return features.customer_behavior(wh.transactions, wh.customers)
@@ -77,6 +69,13 @@ def pca_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.pca_report(spark, segments.fit_components(scaled))
 
 
+def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the three components used for segmentation is made of."""
+    wh = _wh(spark, tables_dir)
+    scaled = segments.segment_matrix(wh.transactions, wh.customers).scaled
+    return segments.pca_loadings(spark, segments.fit_components(scaled))
+
+
 def pca_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     shared_dir(spark, "checkpoints")
@@ -98,16 +97,15 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _segmentation(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict, DataFrame]:
-    """The saved segmentation model (fitted and saved on first use), its
+    """The segmentation model, fitted on the given tables and saved, its
     metadata and the customers' raw feature rows it applies to."""
     wh = _wh(spark, tables_dir)
     path = model_dir(spark, "segmentation", tables_dir)
-    if not _exists(spark, path):
-        seg = segments.fit_segmentation(wh.transactions, wh.customers)
-        seg.model.write().overwrite().save(f"{path}/model")
-        meta = {"names": {str(k): v for k, v in seg.names.items()}, "features": segments.SEGMENT_FEATURES,
-                "components": 3, "k": 3}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/metadata")
+    seg = segments.fit_segmentation(wh.transactions, wh.customers)
+    seg.model.write().overwrite().save(f"{path}/model")
+    meta = {"names": {str(k): v for k, v in seg.names.items()}, "features": segments.SEGMENT_FEATURES,
+            "components": 3, "k": 3}
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/metadata")
     model = PipelineModel.load(f"{path}/model")
     meta = json.loads(spark.read.json(f"{path}/metadata").first()["meta"])
     feats = features.derived_features(features.customer_behavior(wh.transactions, wh.customers))
@@ -167,15 +165,14 @@ def clv_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clv_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score customers with the saved customer-value model (trained first if
-    none is saved yet) and write the predictions table."""
+    """Train and save the customer-value model, score all customers with the
+    saved model and write the predictions table."""
     wh = _wh(spark, tables_dir)
     cutoff = latest_date(wh.transactions)
     path = model_dir(spark, "clv", tables_dir)
     feats = features.clv_features(wh.transactions, wh.customers, cutoff)
-    if not _exists(spark, path):
-        training = features.clv_training_set(wh.transactions, wh.customers, cutoff)
-        clv.train_clv(feats, training, cutoff, path)
+    training = features.clv_training_set(wh.transactions, wh.customers, cutoff)
+    clv.train_clv(feats, training, cutoff, path)
     out = f"{path}/batch_scores"
     clv.score_clv(spark, path, feats).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -85,6 +85,13 @@ def posts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.feed(_posts(spark, tables_dir), NOW, limit=20, sentiment="negative", keyword=KEYWORD)
 
 
+def posts_any_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's posts about late deliveries, refunds or customer service."""
+    found = ops.today_any_keyword(_posts(spark, tables_dir), NOW, ["late_delivery", "refund", "customer_service"])
+    return found.select("tweet_id", "created_at", "text", "username", "name", "sentiment", "sentiment_score", "keywords",
+                        "like_count", "retweet_count")
+
+
 def keyword_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.keyword_spikes(_posts(spark, tables_dir), AS_OF, 60, 0.30)
 

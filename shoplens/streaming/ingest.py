@@ -61,17 +61,10 @@ def _replace_partitions(df: DataFrame, target: str, partitions: list[str]) -> No
 def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path`` (with a known schema when given, which spares
     the footer reads of schema inference), or None before its first write."""
-    try:
-        reader = spark.read.option("basePath", path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        if schema is not None and not _has_files(spark, path):
-            return None
-        df.schema
-        return df
-    except Exception:
+    if not _has_files(spark, path):
         return None
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
