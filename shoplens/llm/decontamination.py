@@ -26,7 +26,7 @@ from shoplens.llm.words import ALPHANUMERIC, hash_words, text_slices
 GAP = 64
 #: Characters of benchmark text that are searched for at once.
 BLOCK_CHARS = 8 << 20
-_CANDIDATES = 1 << 21
+_CANDIDATES = 1 << 18
 _PLACE = np.int64(32)
 
 

@@ -24,7 +24,7 @@ _LATIN = re.compile(rf"""'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+
                     r"|\s+(?!\S)|\s+")
 _OTHER = re.compile("[^\t\n\r\\x20-\\x7e¡-ɏ‐-‧‰-⁞]")
 #: Pieces whose ids are kept in one worker; the store starts anew beyond it.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 250_000
 
 
 def _symbol_bytes() -> dict[str, int]:
