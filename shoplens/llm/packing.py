@@ -60,6 +60,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
                 ["id", "piece", "start", "length", "ids_crc32"])
+        tokenizer.forget()
 
     kind = dict(docs.dtypes)[id_col]
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

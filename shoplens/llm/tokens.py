@@ -76,3 +76,7 @@ class PieceTokenizer:
         if len(self._kept) > KEPT_PIECES:
             self._kept.clear()
         return b"".join(map(self._kept.__getitem__, _LATIN.findall(text)))
+
+    def forget(self) -> None:
+        """Free the kept pieces, for a worker that goes on to other tasks."""
+        self._kept.clear()

@@ -143,9 +143,10 @@ def learn_lexicon(training: DataFrame) -> list[str]:
 
     def toxic_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {pair for text in batch.column("text").to_pylist() for pair in _surroundings(text)}
-            yield pa.RecordBatch.from_pydict({"entry": pa.array([e for e, _ in found], pa.string()),
-                                              "place": pa.array([p for _, p in found], pa.int64())})
+            for text in batch.column("text").to_pylist():
+                found = set(_surroundings(text))
+                yield pa.RecordBatch.from_pydict({"entry": pa.array([e for e, _ in found], pa.string()),
+                                                  "place": pa.array([p for _, p in found], pa.int64())})
 
     toxic = training.filter("toxic = 1").select("text")
     common = (toxic.mapInArrow(toxic_places, "entry string, place long").distinct().groupBy("entry").count()
