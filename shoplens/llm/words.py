@@ -53,7 +53,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; a
-    longer text is a run of its own."""
+    longer text is a run of its own.
+
+    Workers live on between tasks, and Arrow keeps what it has freed, so that
+    memory goes back to the system after each batch."""
     sizes = np.diff(_bytes_and_offsets(batch.column(column))[1])
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
@@ -62,6 +65,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
