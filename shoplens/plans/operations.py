@@ -1,19 +1,59 @@
-"""Operational reports: the batch job audit log.  ``(spark, tables_dir) -> DataFrame``."""
+"""Operational reports and upkeep: the batch job audit log and the stored
+summary views.  ``(spark, tables_dir) -> DataFrame``."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import customers, posts
+from ..operators.incremental import VIEW_POLICIES, refresh_view
 from ..operators.incremental import job_run_summary as summarize_runs
-from ..session import use_utc
+from ..session import fresh_dir, use_utc
 from ..sources.tables import Warehouse
 
+UTC = dt.timezone.utc
+#: Per summary view: how it is built, its bucket column, and the columns that
+#: the common report shows as item, source_rows and avg_value.
+SUMMARY_VIEWS = {
+    "daily_sentiment_stats": (posts.daily_sentiment_stats, "day", "sentiment", "tweet_count", "avg_score"),
+    "daily_keyword_stats": (posts.daily_keyword_stats, "day", "keyword", "freq", "avg_score"),
+    "rfm_trend_weekly": (customers.rfm_trend_weekly, "bucket", "customer_id", None, "avg_churn_prob"),
+    "weekly_risk_summary": (customers.weekly_risk_summary, "bucket", "risk_segment", "total_customers",
+                            "avg_churn_prob"),
+}
+
 
 def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, outcomes, failure rate, duration percentiles and volume per job."""
     return summarize_runs(Warehouse(use_utc(spark), tables_dir).job_runs)
 
 
+def refresh_summary_views(spark: SparkSession, tables_dir: str,
+                          filled: dt.datetime = dt.datetime(2024, 12, 30, tzinfo=UTC),
+                          as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Fill the four stored summary views with what had arrived before
+    ``filled``, then refresh them at ``as_of``: only whole buckets inside each
+    view's refresh window are computed again.  Returns all views in one report."""
+    wh = Warehouse(use_utc(spark), tables_dir)
+    root, reports = fresh_dir(spark, "summary-views"), []
+    for name, (build, bucket, item, count, mean) in SUMMARY_VIEWS.items():
+        source, time, arrival = ((wh.posts, "created_at", "processed_at") if bucket == "day"
+                                 else (wh.rfm, "snapshot_date", "computed_at"))
+        view, path = build(source.filter(F.col(arrival).isNull() | (F.col(arrival) < F.lit(filled)))), os.path.join(root, name)
+        view.write.partitionBy(bucket).parquet(path)
+        unit, start, end = VIEW_POLICIES[name]
+        refresh_view(source, build, time, bucket, path, as_of, start, end, unit)
+        reports.append(spark.read.schema(view.schema).parquet(path).select(
+            F.lit(name).alias("view"), F.col(bucket).alias("bucket"), F.col(item).alias("item"),
+            (F.col(count) if count else F.lit(None)).cast("long").alias("source_rows"), F.col(mean).alias("avg_value")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 JOB_RUN_SUMMARY_SQL = """
 SELECT dag_id, COUNT(*) AS runs,
        COUNT(*) FILTER (WHERE lower(status) = 'success') AS succeeded,

@@ -5,7 +5,7 @@ stream).  Each statistic is a windowed aggregation on created_at with a
 3-day watermark, run in update mode: every trigger emits the current value
 of each changed group, and an upsert sink replaces those groups in a state
 table partitioned by day.  Replacing (not adding) makes every sink write
-idempotent, so a re-executed micro-batch cannot double count, and the
+repeatable, so a re-executed micro-batch cannot double count, and the
 aggregation state itself lives in the query checkpoint.
 
 Posts older than the watermark when they arrive are dropped by Spark; all
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import LABELS, score_label
 from ..functions.numeric import SCORE_DECIMAL, exact_mean_of
 from ..operators.posts import live_average, spike_rule
-from .ingest import _stage_and_replace, _table_or_none
+from .ingest import replace_days, table_or_none
 
 DELAY = "3 days"
 
@@ -108,15 +108,17 @@ class UpsertSink:
         spark = batch.sparkSession
         updates = batch.persist()
         days = [r["day"] for r in updates.select("day").distinct().collect()]  # touched days only
+
+        def merged() -> DataFrame:
+            current = table_or_none(spark, self.table, updates.schema)
+            if current is None:
+                return updates
+            kept = current.filter(F.col("day").isin(days))
+            cond = reduce(lambda a, b: a & b, [kept[k].eqNullSafe(updates[k]) for k in self.keys])
+            return updates.unionByName(kept.join(updates, cond, "left_anti").select(*updates.columns))
+
         if days:
-            merged = updates
-            current = _table_or_none(spark, self.table, updates.schema)
-            if current is not None:
-                kept = current.filter(F.col("day").isin(days))
-                cond = reduce(lambda a, b: a & b, [kept[k].eqNullSafe(updates[k]) for k in self.keys])
-                kept = kept.join(updates, cond, "left_anti")
-                merged = updates.unionByName(kept.select(*updates.columns))
-            _stage_and_replace(merged, os.path.join(self.staging, f"batch={batch_id}"), self.table, ["day"])
+            replace_days(spark, merged, batch_id, self.table, self.staging)
         if self.after is not None:
             self.after(spark, batch_id, updates)
         updates.unpersist()
@@ -158,7 +160,7 @@ class SnapshotPublisher:
         self.day_of_snapshot = day_of_snapshot or (lambda: dt.datetime.now(dt.timezone.utc).date())
 
     def __call__(self, spark: SparkSession, batch_id: int, updates: DataFrame | None = None) -> None:
-        if _table_or_none(spark, self.counters) is None:
+        if table_or_none(spark, self.counters) is None:
             return
         snap = trending_snapshot(spark, self.counters, self.day_of_snapshot())
         snap.write.mode("overwrite").parquet(self.snapshot)
@@ -176,12 +178,16 @@ def run_trending(posts: DataFrame, counters_table: str, snapshot_table: str, che
 class SpikeDetector:
     """After each micro-batch, compares every touched keyword window (and the
     window following it) with its predecessor and replaces the spikes of
-    those windows in a day-partitioned spike table."""
+    those windows in a day-partitioned spike table.  A window that still
+    receives posts is judged by what has arrived, and again when more does.
+    Each day holds a row without a window, so that a day whose last spike
+    is gone is replaced too."""
 
-    def __init__(self, windows_table: str, spikes_table: str, minutes: int = 60, threshold: float = 0.30,
+    def __init__(self, windows_table: str, spikes_table: str, staging: str, minutes: int = 60, threshold: float = 0.30,
                  min_after: int = 5, min_before: int = 3):
         self.windows = windows_table
         self.spikes = spikes_table
+        self.staging = staging
         self.width = dt.timedelta(minutes=minutes)
         self.rule = dict(threshold=threshold, min_after=min_after, min_before=min_before)
 
@@ -201,18 +207,23 @@ class SpikeDetector:
         pairs = after.join(before, (after["window_start"] == before["next_start"])
                            & after["keyword"].eqNullSafe(before["kw_b"]))
         fresh = spike_rule(pairs, keep=["window_start", "day"], **self.rule)
-        days = sorted({s.date() for s in starts})
-        current = _table_or_none(spark, self.spikes)
-        merged = fresh
-        if current is not None:
+        days = sorted({s.astimezone(dt.timezone.utc).date() for s in starts})
+        marks = spark.createDataFrame([(day,) for day in days], "day date")
+
+        def merged() -> DataFrame:
+            found = fresh.unionByName(marks, allowMissingColumns=True)
+            current = table_or_none(spark, self.spikes)
+            if current is None:
+                return found
             kept = current.filter(F.col("day").isin(days) & ~F.col("window_start").isin(starts))
-            merged = fresh.unionByName(kept.select(*fresh.columns))
-        _stage_and_replace(merged, os.path.join(self.spikes + "_staging", f"batch={batch_id}"), self.spikes, ["day"])
+            return found.unionByName(kept)
+
+        replace_days(spark, merged, batch_id, self.spikes, self.staging)
 
 
 def run_spikes(posts: DataFrame, windows_table: str, spikes_table: str, checkpoint: str, minutes: int = 60,
                threshold: float = 0.30, trigger: dict | None = None):
-    detector = SpikeDetector(windows_table, spikes_table, minutes, threshold)
+    detector = SpikeDetector(windows_table, spikes_table, os.path.join(checkpoint, "spike_staging"), minutes, threshold)
     return run_upsert(hourly_keyword_windows(posts, minutes), windows_table, ["window_start", "keyword"],
                       checkpoint, trigger, after=detector)
 
@@ -222,8 +233,8 @@ SPIKES_SCHEMA = ("window_start timestamp, keyword string, spike_type string, neg
 
 
 def read_spikes(spark: SparkSession, path: str) -> DataFrame:
-    """The spike table; empty (with its schema) while no spike was found."""
-    found = _table_or_none(spark, path)
+    """All spikes found; empty (with its schema) before the first window."""
+    found = table_or_none(spark, path)
     if found is None:
         return spark.createDataFrame([], SPIKES_SCHEMA)
-    return found.select(*[c.split()[0] for c in SPIKES_SCHEMA.split(", ")])
+    return found.filter("window_start is not null").select(*[c.split()[0] for c in SPIKES_SCHEMA.split(", ")])

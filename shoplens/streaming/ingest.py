@@ -1,11 +1,11 @@
 """Exactly-once ingest jobs built on ``foreachBatch``.
 
-Each micro-batch is processed with ordinary DataFrame operations and written
-into partitions tagged with its batch id (reading only the partitions of
-earlier batches, replacing only its own).  A batch re-executed after a
-failure (Spark replays the same offsets under the same batch id) rewrites
-exactly its own partitions, and the source offsets live in the query's
-checkpoint, so stopping and restarting never loses or repeats a row.
+Each micro-batch is processed with ordinary DataFrame operations, written to a
+hidden folder and then moved to its place ``batch_id=N`` in the table in one
+step.  A batch repeated after a failure finds that folder and writes nothing,
+so that readers of the table, streams included, see each batch once.  The
+source offsets live in the query's checkpoint, so stopping and restarting
+never loses or repeats a row.
 
 Posts: within a batch, a post's earliest-processed row wins; across batches,
 a post already stored is dropped; rows whose created_at is more than the
@@ -15,64 +15,101 @@ only advances between micro-batches).
 
 Feed: lines are parsed and validated, invalid ones quarantined with their
 reason, and purchases are inserted unless their natural key is already in
-the fact (a key with a NULL part never matches).
+the fact (a key with a NULL part never matches).  Among new lines with equal
+keys the first to arrive wins; that is the smallest order id, as in the batch
+load, when the export arrives in the order of its ids.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.expressions import day_of
 from ..operators import warehouse as wh_ops
+from ..sources import folders
 from ..sources.order_feed import parse_feed
-from ..sources.tables import SOCIAL_POSTS
-from pyspark.sql import types as T
+from ..sources.tables import SHOP_TRANSACTIONS, SOCIAL_POSTS
+from .sources import POSTS_TABLE
 
 POST_KEY = ["tweet_id", "created_at"]
 POST_COLUMNS = [f.name for f in SOCIAL_POSTS.fields]
-POSTS_TABLE = T.StructType(SOCIAL_POSTS.fields + [T.StructField("batch_id", T.LongType()),
-                                                  T.StructField("day", T.DateType())])
-EVENT_TIME_LOG = T.StructType([T.StructField("max_created_at", T.TimestampType()),
-                               T.StructField("batch_id", T.LongType())])
-
+FACT_TABLE = T.StructType(SHOP_TRANSACTIONS.fields + [T.StructField("batch_id", T.LongType()),
+                                                      T.StructField("tx_month", T.StringType())])
 
-def _stage_and_replace(df: DataFrame, staging: str, target: str, partitions: list[str]) -> None:
-    """Write ``df`` once to a staging folder, then replace exactly its
-    partitions in ``target`` (the target is never read by the plan that
-    overwrites it)."""
-    df.write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(target))
 
+def replace_days(spark: SparkSession, build: Callable[[], DataFrame], batch_id: int, target: str, staging: str) -> None:
+    """Replace whole ``day`` partitions of ``target`` by the rows that
+    ``build`` returns, which may come from ``target`` itself.
 
-def _replace_partitions(df: DataFrame, target: str, partitions: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
-    Used where the plan reads only other partitions of ``target`` (earlier
-    batch ids), so no partition is read and replaced by the same job."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(target))
+    The rows are staged first.  If the job dies while it replaces partitions,
+    the repeated batch uses its staged rows, as the table may have lost days
+    by then.  Two staging folders are used in turn, so they do not pile up.
+    """
+    slot = os.path.join(staging, str(batch_id % 2))
+    staged = spark.read.parquet(slot) if folders.exists(spark, os.path.join(slot, "_SUCCESS")) else None
+    if staged is None or staged.filter(F.col("staged_by") == batch_id).isEmpty():
+        build().withColumn("staged_by", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(slot)
+        staged = spark.read.parquet(slot)
+    (staged.drop("staged_by").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
 
 
-def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path`` (with a known schema when given, which spares
     the footer reads of schema inference), or None before its first write."""
-    if not _has_files(spark, path):
+    if not folders.exists(spark, path):
         return None
     reader = spark.read.option("basePath", path)
     return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists (Hadoop file system of the session)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+class BatchLog:
+    """A running number as it stood after each batch.
+
+    Only the last two batches are kept, in two small tables used in turn, so a
+    repeated batch still finds the number of the one before it.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def before(self, spark: SparkSession, batch_id: int) -> int | None:
+        slot = table_or_none(spark, os.path.join(self.path, str((batch_id - 1) % 2)), "batch_id long, value long")
+        row = slot.filter(F.col("batch_id") == batch_id - 1).first() if slot is not None else None
+        return row["value"] if row else None
+
+    def keep(self, spark: SparkSession, batch_id: int, value: int | None) -> None:
+        (spark.createDataFrame([(batch_id, value)], "batch_id long, value long").coalesce(1)
+         .write.mode("overwrite").parquet(os.path.join(self.path, str(batch_id % 2))))
+
+
+class BatchTable:
+    """A table that receives one folder per micro-batch."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def _folder(self, batch_id: int) -> str:
+        return os.path.join(self.path, f"batch_id={batch_id}")
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        return folders.exists(spark, self._folder(batch_id))
+
+    def stage(self, rows: DataFrame, partition: str) -> str:
+        """Write a batch where readers do not look yet; returns the folder."""
+        staged = os.path.join(self.path, "_staged", uuid.uuid4().hex)
+        rows.write.partitionBy(partition).parquet(staged)
+        return staged
+
+    def publish(self, spark: SparkSession, staged: str, batch_id: int) -> None:
+        folders.move(spark, staged, self._folder(batch_id))
 
 
 def dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFrame:
@@ -87,58 +124,31 @@ class PostIngest:
     """foreachBatch handler that appends new, de-duplicated posts."""
 
     def __init__(self, table: str, state: str, delay: dt.timedelta = dt.timedelta(days=3)):
-        self.table = table
-        self.state = state
-        self.delay = delay
-
-    def _log_path(self, version: int) -> str:
-        return os.path.join(self.state, "max_event_time", f"v={version % 2}")
-
-    def newest_before(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
-        """Newest created_at over all batches before ``batch_id``.
-
-        The running maximum is kept as one row per batch in two alternating
-        tiny tables (the last two batches), so a replayed batch still finds
-        the value of the batch before it and nothing grows with the number of
-        batches.
-        """
-        for version in (batch_id - 1, batch_id - 2):
-            if version < 0:
-                continue
-            log = _table_or_none(spark, self._log_path(version), EVENT_TIME_LOG)
-            if log is None:
-                continue
-            rows = log.filter(F.col("batch_id") == version).collect()  # at most one row
-            if rows:
-                return rows[0]["max_created_at"]
-        return None
-
-    def watermark(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
-        """Newest created_at of all earlier batches minus the delay."""
-        newest = self.newest_before(spark, batch_id)
-        return None if newest is None else newest - self.delay
+        self.table = BatchTable(table)
+        self.newest = BatchLog(os.path.join(state, "newest_post"))
+        self.delay = delay // dt.timedelta(microseconds=1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.table.has(spark, batch_id):
+            return
+        # newest created_at of all earlier batches, in microseconds
+        before = self.newest.before(spark, batch_id)
+        here = batch.agg(F.unix_micros(F.max("created_at"))).first()[0]
+        self.newest.keep(spark, batch_id, max((t for t in (before, here) if t is not None), default=None))
+
         payload = [c for c in POST_COLUMNS if c not in POST_KEY]
-        first = (batch.groupBy(*POST_KEY).agg(F.min_by(F.struct(*payload), F.col("processed_at")).alias("p"))
+        fresh = (batch.groupBy(*POST_KEY).agg(F.min_by(F.struct(*payload), F.col("processed_at")).alias("p"))
                  .select(*POST_KEY, "p.*").select(*POST_COLUMNS))
-        wm = self.watermark(spark, batch_id)
-        fresh = first if wm is None else first.filter(F.col("created_at") >= F.lit(wm))
-        stored = _table_or_none(spark, self.table, POSTS_TABLE)
-        if stored is not None:
-            known = stored.filter(F.col("batch_id") < batch_id)
-            if wm is not None:
-                known = known.filter(F.col("day") >= F.lit(wm.date()))
+        known = table_or_none(spark, self.table.path, POSTS_TABLE)
+        if before is not None:
+            oldest = F.timestamp_micros(F.lit(before - self.delay))
+            fresh = fresh.filter(F.col("created_at") >= oldest)
+            known = known.filter(F.col("day") >= day_of(oldest)) if known is not None else None
+        if known is not None:
             fresh = fresh.join(known.select(*POST_KEY), POST_KEY, "left_anti")
-        out = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("day", day_of("created_at"))
-        _replace_partitions(out, self.table, ["batch_id", "day"])
-        # running newest event time through this batch (all its rows, late ones included)
-        batch_max = batch.agg(F.max("created_at")).first()[0]
-        prior = self.newest_before(spark, batch_id)
-        running = max([t for t in (batch_max, prior) if t is not None], default=None)
-        spark.createDataFrame([(running, batch_id)], EVENT_TIME_LOG).coalesce(1).write.mode("overwrite").parquet(
-            self._log_path(batch_id))
+        staged = self.table.stage(fresh.withColumn("day", day_of("created_at")), "day")
+        self.table.publish(spark, staged, batch_id)
 
 
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
@@ -150,33 +160,42 @@ def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _next_ids(base: int) -> Column:
+    """Unique ids above ``base`` that stay close to it: neighbours differ in
+    their partition, of which a job has fewer than 2**20."""
+    number = F.monotonically_increasing_id()  # partition << 33 | position
+    position = number.bitwiseAND(F.lit((1 << 33) - 1))
+    return F.lit(base + 1) + F.shiftleft(position, 20) + F.shiftright(number, 33)
+
+
 class FeedIngest:
     """foreachBatch handler that inserts feed purchases into the fact."""
 
     def __init__(self, table: str, state: str, existing_fact: DataFrame, id_base: int):
-        self.table = table
-        self.state = state
+        self.table = BatchTable(table)
+        self.last_id = BatchLog(os.path.join(state, "last_id"))
+        self.quarantine = os.path.join(state, "quarantine")
         self.existing = existing_fact
         self.id_base = id_base
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.table.has(spark, batch_id):
+            return
         valid, quarantine = parse_feed(batch)
         (quarantine.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(os.path.join(self.state, "quarantine")))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine))
         fact = self.existing.select(*wh_ops.NATURAL_KEY)
-        streamed = _table_or_none(spark, self.table)
+        streamed = table_or_none(spark, self.table.path, FACT_TABLE)
         if streamed is not None:
-            fact = fact.unionByName(streamed.filter(F.col("batch_id") < batch_id).select(*wh_ops.NATURAL_KEY))
-        add = wh_ops.fact_rows_to_add(valid, fact)
-        # ids above every existing id and disjoint between batches: a batch owns
-        # 2**44 ids, enough for 2048 partitions of 2**33 rows
-        base = self.id_base + batch_id * (1 << 44)
-        add = wh_ops.new_ids(add, base, "transaction_id").withColumn("loaded_at", F.current_timestamp())
-        out = wh_ops.with_month(add.select(*wh_ops.FACT_COLUMNS), "transaction_date", "tx_month")
-        out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _replace_partitions(out, self.table, ["tx_month", "batch_id"])
+            fact = fact.unionByName(streamed.select(*wh_ops.NATURAL_KEY))
+        base = max(self.id_base, self.last_id.before(spark, batch_id) or 0)
+        add = (wh_ops.fact_rows_to_add(valid, fact).withColumn("transaction_id", _next_ids(base))
+               .withColumn("loaded_at", F.current_timestamp()).select(*wh_ops.FACT_COLUMNS))
+        staged = self.table.stage(wh_ops.with_month(add, "transaction_date", "tx_month"), "tx_month")
+        last = spark.read.schema(FACT_TABLE).parquet(staged).agg(F.max("transaction_id")).first()[0]
+        self.last_id.keep(spark, batch_id, last or base)
+        self.table.publish(spark, staged, batch_id)
 
 
 def ingest_feed(stream: DataFrame, table: str, checkpoint: str, existing_fact: DataFrame, id_base: int,
@@ -188,4 +207,4 @@ def ingest_feed(stream: DataFrame, table: str, checkpoint: str, existing_fact: D
 
 
 def read_fact_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*wh_ops.FACT_COLUMNS)
+    return spark.read.schema(FACT_TABLE).option("basePath", path).parquet(path).select(*wh_ops.FACT_COLUMNS)

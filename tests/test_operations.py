@@ -53,3 +53,19 @@ def test_log_run_appends(spark):
     rows = spark.read.parquet(path).collect()
     assert sorted(r.status for r in rows) == ["running", "success"]
     assert {r.duration_seconds for r in rows} == {5.0, None}
+
+
+def test_refresh_of_stored_views_takes_late_rows_inside_the_window_only(spark, mid_dir):
+    report = operations.refresh_summary_views(spark, mid_dir)
+    posts = Warehouse(spark, mid_dir).posts
+    known = posts.filter("processed_at is null or processed_at < timestamp'2024-12-30 00:00:00'")
+
+    def rows(df, days):
+        return sorted(((str(r.day), r.sentiment, r.tweet_count) for r in df.filter(days).collect()), key=str)
+
+    inside = "day between date'2024-12-29' and date'2024-12-30'"
+    got = (report.filter("view = 'daily_sentiment_stats'")
+           .select(F.col("bucket").alias("day"), F.col("item").alias("sentiment"), F.col("source_rows").alias("tweet_count")))
+    assert rows(got, inside) == rows(post_ops.daily_sentiment_stats(posts), inside)
+    assert rows(got, f"not ({inside})") == rows(post_ops.daily_sentiment_stats(known), f"not ({inside})")
+    assert report.select("view").distinct().count() == 4

@@ -139,3 +139,71 @@ def test_in_query_dedup_drops_repeats(spark, folder):
     q.awaitTermination()
     ids = sorted(r.tweet_id for r in spark.sql("SELECT tweet_id FROM dedup_test").collect())
     assert ids == ["p1", "p2", "p3"]
+
+
+def test_repeated_batch_is_published_once(spark, folder):
+    first, second, _ = [spark.createDataFrame(rows, SOCIAL_POSTS) for rows in batches()]
+    table = os.path.join(folder, "posts")
+    handler = ingest.PostIngest(table, os.path.join(folder, "state"))
+    handler(first, 0)
+    handler(second, 1)
+    files = sorted(spark.read.parquet(table).inputFiles())
+    handler(second, 1)
+    assert sorted(spark.read.parquet(table).inputFiles()) == files
+    # a job that died before it published the batch leaves only hidden files
+    handler.table.stage(first.withColumn("day", F.to_date("created_at")), "day")
+    assert sources.read_posts_table(spark, table).count() == 3
+
+
+def test_interrupted_replacement_is_finished_from_staged_rows(spark, folder):
+    table, staging = os.path.join(folder, "state"), os.path.join(folder, "staging")
+    day = dt.date(2024, 12, 20)
+    rows = spark.createDataFrame([(day, "a", 1), (day, "b", 2)], "day date, keyword string, n int")
+    ingest.replace_days(spark, lambda: rows, 7, table, staging)
+    # the table has lost the day when the batch is repeated, so merging again would lose "a"
+    lost = rows.filter("keyword = 'b'")
+    ingest.replace_days(spark, lambda: lost, 7, table, staging)
+    assert spark.read.parquet(table).count() == 2
+    ingest.replace_days(spark, lambda: lost, 9, table, staging)
+    assert [r.keyword for r in spark.read.parquet(table).collect()] == ["b"]
+
+
+def test_unreadable_table_is_an_error(spark, folder):
+    path = os.path.join(folder, "broken")
+    assert ingest.table_or_none(spark, path) is None
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as file:
+        file.write("deliberately corrupted for the test")
+    with pytest.raises(Exception):
+        ingest.table_or_none(spark, path).count()
+
+
+def test_feed_ids_stay_unique_after_many_batches(spark, folder):
+    # made-up export lines for the test
+    lines = [(f"c{i}", f"ORD-{i}", "20/12/2024", 30, "m", "X", "Books", 5.0, 1, 0.0, 5.0, "Card", "Mobile", 1.0, 2, True,
+              3, 4) for i in range(40)]
+    feed = spark.createDataFrame(lines, ORDER_FEED).repartition(8)
+    none = spark.createDataFrame([], ingest.SHOP_TRANSACTIONS)
+    table = os.path.join(folder, "fact")
+    handler = ingest.FeedIngest(table, os.path.join(folder, "state"), none, 100)
+    handler(feed.filter("Customer_ID < 'c2'"), 600_000)
+    handler(feed, 600_001)
+    rows = ingest.read_fact_stream_table(spark, table)
+    low, high, ids = rows.agg(F.min("transaction_id"), F.max("transaction_id"), F.countDistinct("transaction_id")).first()
+    assert ids == rows.count() == 40 and low > 100 and high < 1 << 40
+
+
+def test_spike_disappears_when_its_window_fills_up(spark, folder):
+    def posts(hour, label, n):
+        start = T0 + dt.timedelta(hours=hour)
+        return [post(f"{hour}{label}{i}", start, start, ["k"], label, 0.0) for i in range(n)]
+
+    src = os.path.join(folder, "posts")
+    spikes = os.path.join(folder, "spikes")
+    counts = []
+    for rows in [posts(0, "positive", 5) + posts(1, "negative", 5), posts(1, "positive", 95)]:
+        spark.createDataFrame(rows, SOCIAL_POSTS).write.mode("append").parquet(src)
+        aggregates.run_spikes(sources.posts_from_files(spark, src, None), os.path.join(folder, "windows"), spikes,
+                              os.path.join(folder, "ckpt")).awaitTermination()
+        counts.append(aggregates.read_spikes(spark, spikes).count())
+    assert counts == [1, 0]

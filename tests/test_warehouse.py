@@ -1,10 +1,13 @@
 import os
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import warehouse as ops
 from shoplens.plans import warehouse as plans
+from shoplens.sources.events import parse_purchase_events
 from shoplens.sources.tables import Warehouse
 from tests.compare import assert_same_rows, sql_frame
 
@@ -140,3 +143,38 @@ def test_csv_export_reads_with_fixed_schema_and_chosen_date_format(spark, tmp_pa
     assert [(r.customer_id, str(r.date)) for r in valid.collect()] == [("C1", "2024-12-31")]
     assert [r.reason for r in quarantine.collect()] == ["unparseable date"]
     assert "customer_id" in valid.columns and "Customer_ID" not in valid.columns
+
+
+def test_payload_values_of_another_type_are_null(spark):
+    # made-up payloads for the test
+    payloads = ['{"customer_id": 123, "unit_price": "12.50", "quantity": 2, "transaction_id": "TX-9"}',
+                '{"customer_id": "123", "unit_price": 12.50, "quantity": null, "transaction_id": 9}', '{"customer_id": "1']
+    events = spark.createDataFrame([(i, "purchase_completed", p) for i, p in enumerate(payloads)],
+                                   "event_id long, event_type string, event_payload string")
+    parsed, broken = parse_purchase_events(events.withColumn("event_timestamp", F.current_timestamp()))
+    rows = [(r.customer_id, r.unit_price, r.quantity, r.transaction_id) for r in parsed.orderBy("event_id").collect()]
+    assert rows == [(None, None, 2, None), ("123", Decimal("12.50"), None, 9)]
+    assert [r.event_id for r in broken.collect()] == [2]
+
+
+def test_every_file_of_a_compacted_month_is_sorted(spark, mid_dir):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # so that months are spread over several files
+    try:
+        table = plans.compact_old_months(spark, mid_dir)
+    finally:
+        spark.conf.set(merging, before)
+    files = [f.removeprefix("file://") for f in table.inputFiles()]
+    old = [f for f in files if "tx_month=2024-10" > f[f.index("tx_month="):]]
+    assert len(old) > len({os.path.dirname(f) for f in old})
+    for file in old:
+        rows = pq.read_table(file, columns=["customer_id", "transaction_date"], partitioning=None).to_pylist()
+        keys = [(r["customer_id"], -r["transaction_date"].timestamp()) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_retention_keeps_the_files_of_later_days(spark, mid_dir):
+    kept = plans.posts_retention(spark, mid_dir)
+    days = {f.split("day=")[1][:10] for f in kept.inputFiles()}
+    assert min(days) == "2024-12-02" and max(days) == "2024-12-31"
