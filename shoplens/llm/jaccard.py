@@ -193,15 +193,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(groups.select("family", "size", "sign").join(found.withColumnRenamed("node", "sign"), "sign", "left")
                      .withColumn("component", F.coalesce("component", "sign")), "members")
     spread = members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = shared.select("key", "family", "size").join(spread, "family")
+    placed = shared.select("key", "family", "size", "at").join(spread, "family")
     mixed = placed.groupBy("key").agg(F.min("low").alias("first"), F.max("high").alias("last")).filter("first <> last")
     placed = stored(placed.join(mixed.select("key"), "key"), "postings")
     a, b = placed.alias("a"), placed.alias("b")
+    # where the first shared shingle stands bounds how much two sets can share, and
+    # since rare shingles come first, texts with many words of their own drop out here
     fits = f"""(a.size, a.family) < (b.size, b.family) and not (a.low = b.high and a.high = b.low)
-        and a.size * 100 >= {percent} * b.size"""
+        and a.size * 100 >= {percent} * b.size
+        and {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""
     pairs = (a.join(b, F.col("a.key") == F.col("b.key")).filter(fits)
-             .groupBy(F.col("a.family").alias("family"), F.col("b.family").alias("other"), "a.size", "b.size").count()
-             .filter("count >= " + common.format("a.size", "b.size")).select("family", "other"))
+             .select(F.col("a.family").alias("family"), F.col("b.family").alias("other")).distinct())
     own = spread.filter("low <> high").select("family", F.col("family").alias("other"))
     left = members.select("family", F.col("sign").alias("a"), F.col("component").alias("from"))
     right = members.select(F.col("family").alias("other"), F.col("sign").alias("b"), F.col("component").alias("to"))
