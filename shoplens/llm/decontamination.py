@@ -163,7 +163,7 @@ def search(index: DataFrame, benchmark: DataFrame, length: int = 10, slop: int =
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     struct = f"struct<item:{key},first:long,last:long,exact:boolean>"
-    item_type = spark.createDataFrame([], f"item {key}").toArrow().schema.field("item").type
+    item_type = items.limit(0).toArrow().schema.field("item").type
 
     def in_block(block) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
