@@ -5,129 +5,95 @@ one vocabulary and one set of word pairs, so that their losses differ only
 where the usage differs.  The score of a text is the mean difference of the
 two losses of its words (Moore and Lewis, 2010): below zero, the text is more
 like the target than like the corpus.
+
+The models are tables, so they may grow with the corpus: every word pair of
+every text is counted, and texts are scored by joining their words with them.
 """
 
 from collections.abc import Iterator
-from typing import Iterator as Batches
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import in_small_batches
+from shoplens.llm.storage import in_small_batches, sent_if_small, stored
 from shoplens.llm.words import ALPHANUMERIC, Words, hash_words, mix, text_slices
 
-#: Target texts that set the vocabulary, and its most entries (words and pairs);
-#: an entry stands in at least two of those texts.
-TARGET_TEXTS = 20_000
-MOST_ENTRIES = 2_000_000
-_CHUNK = 1 << 16
+#: Times that the target uses each word and pair of the shared vocabulary, at least.
+LEAST_USES = 2
 #: Weight of the pair estimate against that of the single word, and what is
 #: added to each word's count.
 PAIR_WEIGHT, ADDED = 0.7, 0.5
+MODELS = ("target", "corpus")
 
 
 class Model(NamedTuple):
-    """Sorted hashes of words and word pairs, and how often the target and the
-    whole corpus use them; the last two counts are those of the words that are no
-    entry and of all words."""
+    """Losses under both models: of each word after a certain other one
+    (``pairs``), of each word after any other (``words``), and of all words
+    outside the vocabulary (target, corpus)."""
 
-    entries: np.ndarray
-    target: np.ndarray
-    corpus: np.ndarray
+    pairs: DataFrame
+    words: DataFrame
+    unknown: tuple[float, float]
 
 
-def _pairs(words: Words) -> np.ndarray:
-    """Hash of each word with the one before it (0 at a text's start)."""
+def _words_before(words: Words) -> np.ndarray:
+    """Hash of the word before each word, 0 at a text's start."""
     before = np.zeros_like(words.hashes)
     before[1:] = words.hashes[:-1]
     starts = words.bounds[:-1]
     before[starts[starts < len(before)]] = 0
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) ^ words.hashes)
-
-
-def _vocabulary(texts: DataFrame) -> np.ndarray:
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                words = hash_words(part.column("text"), ALPHANUMERIC)
-                pairs = _pairs(words)
-                each = [np.unique(np.concatenate([words.hashes[a:b], pairs[a:b]]))
-                        for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-                entries, counts = np.unique(np.concatenate(each), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"entry": pa.array(entries.view(np.int64)), "texts": pa.array(counts)})
-
-    counted = texts.mapInArrow(list_entries, "entry long, texts long").groupBy("entry").agg(F.sum("texts").alias("texts"))
-    often = counted.filter("texts > 1").orderBy(F.desc("texts"), "entry").limit(MOST_ENTRIES).select("entry").toArrow()
-    return np.sort(often.column("entry").to_numpy().view(np.uint64))
+    return before
 
 
-def _places(entries: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Index of each hash among the entries; one past the last if absent."""
-    if not len(entries):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(entries, hashes), len(entries) - 1)
-    return np.where(entries[at] == hashes, at, len(entries))
-
-
-def _usage(texts: DataFrame, entries) -> np.ndarray:
-    """How often all texts use each entry, and their number of words."""
+def _pair_counts(texts: DataFrame, name: str) -> DataFrame:
+    """How often each word follows each other one: (before, word, ``name``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(entries.value)
-        found = np.zeros(size + 2, np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = hash_words(part.column("text"), ALPHANUMERIC)
-                found[:-1] += np.bincount(_places(entries.value, words.hashes), minlength=size + 1)
-                found[:-2] += np.bincount(_places(entries.value, _pairs(words)), minlength=size + 1)[:-1]
-                found[-1] += len(words.hashes)
-        chunks = range(0, size + 2, _CHUNK) if found[-1] else []
-        yield pa.RecordBatch.from_pydict({
-            "chunk": pa.array([i // _CHUNK for i in chunks], pa.int32()),
-            "counts": pa.array([found[i:i + _CHUNK].tobytes() for i in chunks], pa.binary())})
-
-    def add(batches: Batches[pa.RecordBatch]) -> Batches[pa.RecordBatch]:
-        total, chunk = 0, 0
-        for batch in batches:
-            chunk = batch.column("chunk")[0].as_py()
-            for counts in batch.column("counts"):
-                total = total + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()),
-                                          "counts": pa.array([total.tobytes()], pa.binary())})
+                before = _words_before(words)
+                _, first, uses = np.unique(mix(before) ^ words.hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[first].view(np.int64)), pa.array(words.hashes[first].view(np.int64)), pa.array(uses)],
+                    ["before", "word", "uses"])
 
-    schema = "chunk int, counts binary"
-    usage = np.zeros(len(entries.value) + 2, np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
-        part = np.frombuffer(row.counts, np.int64)
-        usage[row.chunk * _CHUNK:row.chunk * _CHUNK + len(part)] = part
-    return usage
+    counts = texts.select("text").mapInArrow(count, "before long, word long, uses long")
+    return stored(counts.groupBy("before", "word").agg(F.sum("uses").alias(name)), f"{name}-pairs")
 
 
 def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Count word usage in the target texts and in the whole corpus.
 
-    ``target`` names the target texts by id.  The model of the target learns
-    from at most ``TARGET_TEXTS`` of them, chosen by a hash of their id; the
-    other one counts every text of ``docs``.  Null ids and texts are left out.
+    ``target`` names the target texts by id; all of them and all of ``docs``
+    are counted.  Null ids and texts are left out.
     """
-    chosen = (target.select(F.col(id_col).alias("id")).dropna().distinct().orderBy(F.xxhash64("id"), "id")
-              .limit(TARGET_TEXTS))
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-    wanted = texts.join(chosen, "id").select("text").persist()
-    entries = docs.sparkSession.sparkContext.broadcast(_vocabulary(wanted))
-    usage = [_usage(part, entries) for part in (wanted, texts.select("text"))]
-    wanted.unpersist()
-    return Model(entries.value, *usage)
-
-
-def _losses(usage: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Negative log probability of every word after the one before it."""
-    alone = (usage[word] + ADDED) / (usage[-1] + ADDED * len(usage))
-    after = np.where(pair < len(usage) - 2, usage[pair] / np.maximum(usage[before], 1), 0)
-    return -np.log(PAIR_WEIGHT * np.minimum(after, 1) + (1 - PAIR_WEIGHT) * alone)
+    wanted = stored(target.select(F.col(id_col).alias("id")).dropna().distinct(), "target-ids")
+    own = _pair_counts(texts.join(sent_if_small(wanted), "id", "left_semi"), "target")
+    pairs = stored(_pair_counts(texts, "corpus").join(own, ["before", "word"], "left").fillna(0, ["target"]), "pairs")
+
+    sums = [F.sum(name).alias(name) for name in MODELS]
+    every = pairs.groupBy("word").agg(*sums)
+    known = stored(every.filter(F.col("target") >= LEAST_USES), "vocabulary")
+    total = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS)).first()
+    inside = known.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in MODELS)).first()
+    alone = {name: (1 - PAIR_WEIGHT) / (total[name] + ADDED * (inside.words + 1)) for name in MODELS}
+
+    def loss(name: str, after: Column | float = 0.0) -> Column:
+        return -F.log(after + (F.col(name) + ADDED) * alone[name])
+
+    words = stored(known.select("word", *(loss(name).alias(name) for name in MODELS)), "word-losses")
+    contexts = pairs.groupBy("before").agg(*(F.sum(name).alias(f"{name}_before") for name in MODELS))
+    often = pairs.filter(F.col("target") >= LEAST_USES).select("before", "word", *(F.col(n).alias(f"{n}_pair") for n in MODELS))
+    after = {name: PAIR_WEIGHT * F.col(f"{name}_pair") / F.col(f"{name}_before") for name in MODELS}
+    losses = often.join(contexts, "before").join(known, "word").select(
+        "before", "word", *(loss(name, after[name]).alias(name) for name in MODELS))
+    unknown = tuple(float(-np.log((total[n] - inside[n] + ADDED) * alone[n])) for n in MODELS)
+    return Model(stored(losses, "pair-losses"), words, unknown)
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,28 +103,28 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``corpus_loss`` (means per word) and ``score``, their difference.  A text
     without words, or a null one, has null losses and a null score.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, *models = held.value
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = hash_words(part.column("text"), ALPHANUMERIC)
-                word, pair = _places(entries, words.hashes), _places(entries, _pairs(words))
-                before = np.full_like(word, len(entries))
-                before[1:] = word[:-1]
                 counts = np.diff(words.bounds)
-                means = []
-                for usage in models:
-                    sums = np.append(0, np.cumsum(_losses(usage, word, pair, before)))
-                    means.append((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(counts, 1))
-                empty = counts == 0
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(counts, pa.int64()),
-                     *(pa.array(x, pa.float64(), mask=empty) for x in (*means, means[0] - means[1]))],
-                    ["id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    kind = dict(docs.dtypes)[id_col]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, n_words long, target_loss double, corpus_loss double, score double"
-    return texts.mapInArrow(score, schema).withColumnRenamed("id", id_col)
+                    [part.column("row").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                     pa.array(np.repeat(counts, counts), pa.int64()),
+                     pa.array(_words_before(words).view(np.int64)), pa.array(words.hashes.view(np.int64))],
+                    ["row", "n_words", "before", "word"])
+
+    # ids may repeat or be null, so a row is known by its content
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                          F.xxhash64(id_col, text_col).alias("row"))
+    renamed = lambda table, end: table.withColumnsRenamed({name: f"{name}_{end}" for name in MODELS})
+    words = (texts.select("row", "text").mapInArrow(list_words, "row long, n_words long, before long, word long")
+             .join(sent_if_small(renamed(model.pairs, "pair")), ["before", "word"], "left")
+             .join(sent_if_small(renamed(model.words, "word")), "word", "left"))
+    means = [F.avg(F.coalesce(f"{name}_pair", f"{name}_word", F.lit(unknown))).alias(f"{name}_loss")
+             for name, unknown in zip(MODELS, model.unknown, strict=True)]
+    scored = words.groupBy("row").agg(F.max("n_words").alias("n_words"), *means)
+    return texts.select("id", "row").join(scored, "row", "left").select(
+        F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), "target_loss", "corpus_loss",
+        (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
