@@ -1,11 +1,13 @@
-"""Find long passages that stand in several texts, with a sparse suffix array.
-
-A suffix array over every word of a large corpus is too big to sort, so only
-some suffixes are kept: those that begin where a run of ``GRAM`` words has the
-smallest hash of its surroundings.  Equal passages choose equal places.
-Suffixes whose first run occurs once are dropped, the others are sorted, and
-each is compared with its neighbours in that order.  A match is extended word
-by word to the right and to the left of where the suffixes begin.
+"""Find long passages that stand in several texts, by the windows they share.
+
+A passage of ``LEAST_WORDS`` words is a window, and two texts share a passage
+exactly where they hold equal windows.  Hashing one window per word of a large
+corpus and bringing equal ones together would move too much data, so each
+window belongs to the run of ``GRAM`` words in it that has the smallest hash.
+Equal windows choose equal runs.  Runs that stand in one text only are dropped
+with all their windows; the other windows are compared run by run.  Windows of
+a run that very many texts hold are counted before they are brought together,
+so that no task has to take them all.
 """
 
 from collections.abc import Iterator
@@ -16,112 +18,143 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import in_small_batches, stored
-from shoplens.llm.words import ALPHANUMERIC, Words, hash_runs, hash_words, text_slices
+from shoplens.llm.storage import in_small_batches, sent_if_small, stored
+from shoplens.llm.words import ALPHANUMERIC, Words, hash_runs, hash_words, mix, text_slices
 
-#: Least words of a passage, and of the run by which suffixes are first matched.
+#: Least words of a passage, and of the run by which windows are first matched.
 LEAST_WORDS = 50
 GRAM = 25
-#: Neighbours on either side that a suffix is compared with.
-NEIGHBOURS = 4
+#: A run with more places than this is common: its windows are counted first.
+COMMON = 1000
+#: Most bits (a power of two) of the table that tells which runs are shared.
+#: Where it is too small, more windows are compared; the result is the same.
+MOST_BITS = 1 << 28
+_CHUNK_BITS = 1 << 15
 
 
-def selected_places(words: Words, gram: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, word in the row, hash) of the runs that are the smallest among
-    those beginning in a window of ``least - gram + 1`` words, so that every
-    passage of ``least`` words holds one.  Rows with fewer words have none."""
+def windows_by_run(words: Words, gram: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``least`` words in text order, and the groups of
+    neighbouring windows whose smallest run of ``gram`` words is the same one.
+
+    Returns (hash) of the windows and (row, first word in the row, hash of the
+    run, first window) of the groups; the last array has one more entry, the
+    number of windows.  Rows with fewer words have none.
+    """
     runs, bounds = hash_runs(words, gram)
     width = least - gram + 1
-    if len(runs) < width:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    counts = np.maximum(np.diff(words.bounds) - least + 1, 0)
+    if not counts.any():
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none, none, none.astype(np.uint64), np.zeros(1, np.int64)
     smallest = sliding_window_view(runs, width).argmin(axis=1) + np.arange(len(runs) - width + 1)
-    counts = np.maximum(np.diff(bounds) - width + 1, 0)
-    windows = np.arange(counts.sum()) + np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
-    places = np.unique(smallest[windows])
-    rows = np.searchsorted(bounds, places, side="right") - 1
-    return rows, places - bounds[rows], runs[places]
-
-
-def _anchors(texts: DataFrame, gram: int, least: int) -> DataFrame:
+    rows = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = bounds[rows] + at
+    hashes = np.zeros(len(rows), np.uint64)
+    for step in (*range(0, least - gram, gram), least - gram):
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) ^ runs[begin + step])
+    places = smallest[begin]
+    first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    return hashes, rows[first], at[first], runs[places[first]], np.append(first, len(rows))
+
+
+def _runs(texts: DataFrame, gram: int, least: int) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows, places, keys = selected_places(hash_words(part.column("text"), ALPHANUMERIC), gram, least)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), part.column("row").take(pa.array(rows)), pa.array(places, pa.int32())],
-                    ["key", "row", "at"])
+                _, rows, _, keys, _ = windows_by_run(hash_words(part.column("text"), ALPHANUMERIC), gram, least)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("row").take(pa.array(rows))],
+                                                 ["key", "row"])
+
+    return texts.select("row", "text").mapInArrow(select, "key long, row long")
 
-    return texts.select("row", "text").mapInArrow(select, "key long, row long, at int")
 
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """A table of bits in which the bit of every key is set."""
+    bits = min(MOST_BITS, max(_CHUNK_BITS, 1 << (16 * keys.count()).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit(bits - 1))
+    chunks = (keys.groupBy(F.shiftright(bit, 15).alias("chunk"))
+              .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(_CHUNK_BITS - 1))).alias("bits")))
+    table = np.zeros((bits // _CHUNK_BITS, _CHUNK_BITS // 8), np.uint8)
+    for chunk in chunks.toLocalIterator():
+        table[chunk.chunk] = np.frombuffer(chunk.bits, np.uint8)
+    return table.reshape(-1)
 
-def _suffixes(texts: DataFrame, gram: int, least: int) -> DataFrame:
-    """Each wanted suffix's first ``least`` words, and the ``least - gram``
-    words before it, as packed 32-bit hashes."""
-    before = least - gram
+
+def _windows(texts: DataFrame, shared, gram: int, least: int) -> DataFrame:
+    """The hashes of the windows of each run that ``shared`` has a bit for, and
+    the word at which the first of them begins."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                hashes, bounds = hash_words(part.column("text"), ALPHANUMERIC)
-                row = part.column("row").to_numpy()
-                chosen = part.column("places")
-                owner = np.repeat(np.arange(len(row)), np.diff(chosen.offsets.to_numpy()))
-                at, key = (chosen.flatten().field(name).to_numpy() for name in ("at", "key"))
-                grid = at[:, None] + np.arange(-before, least)
-                inside = (grid >= 0) & (grid < np.diff(bounds)[owner][:, None])
-                words = hashes[np.clip(grid + bounds[owner][:, None], 0, max(len(hashes) - 1, 0))].astype(np.uint32)
-                # beyond its ends a text is like no other
-                words = np.where(inside, words, row[owner].astype(np.uint32)[:, None])
-                # big-endian, so that equal beginnings sort together
-                packed = words.astype(">u4")
-                left, right = (pa.array([r.tobytes() for r in x], pa.binary())
-                               for x in (packed[:, :before], packed[:, before:]))
+                hashes, rows, at, keys, first = windows_by_run(hash_words(part.column("text"), ALPHANUMERIC), gram, least)
+                bit = keys & np.uint64(8 * len(table) - 1)
+                held = (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                sizes = np.diff(first)
+                ends = np.concatenate([[0], np.cumsum(sizes[held])])
+                windows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[np.repeat(held, sizes)].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(row[owner]), part.column("id").take(pa.array(owner)), pa.array(at), left, right],
-                    ["key", "row", "id", "at", "before", "suffix"])
-
-    kind = dict(texts.dtypes)["id"]
-    return texts.mapInArrow(cut, f"key long, row long, id {kind}, at int, before binary, suffix binary")
-
-
-def _matches(suffixes: DataFrame, gram: int, least: int) -> DataFrame:
-    """Compare sorted suffixes with their neighbours in other texts."""
-    before = least - gram
-    kind = dict(suffixes.dtypes)["id"]
-
-    def leading(equal: np.ndarray) -> np.ndarray:
-        return np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1)) if equal.shape[1] else np.zeros(len(equal), int)
+                    [pa.array(keys[held].view(np.int64)), part.column("row").take(pa.array(rows[held])),
+                     pa.array(at[held], pa.int32()), windows], ["key", "row", "at", "windows"])
+
+    return texts.select("row", "text").mapInArrow(cut, "key long, row long, at int, windows array<long>")
+
+
+def _shared_in_task(windows: DataFrame, least: int) -> DataFrame:
+    """Bring the windows of each run together and keep what stands in several texts."""
+
+    def matches(table: pa.Table) -> pa.RecordBatch:
+        lists = table.column("windows").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        hashes = lists.flatten().to_numpy()
+        unit = np.repeat(np.arange(len(sizes)), sizes)
+        row = table.column("row").to_numpy()[unit]
+        at = table.column("at").to_numpy()[unit] + np.arange(len(unit)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        order = np.lexsort((row, hashes))
+        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+        group = np.empty(len(order), np.int64)
+        group[order] = np.cumsum(new) - 1
+        starts = np.flatnonzero(new)
+        low, high = row[order[starts]][group], row[order[np.append(starts[1:], len(order)) - 1]][group]
+        shared = np.flatnonzero(low != high)
+        # neighbouring windows of one run make one match
+        apart = (np.diff(shared) > 1) | (np.diff(unit[shared]) > 0)
+        first = shared[np.concatenate([[True], apart])] if len(shared) else shared
+        last = shared[np.concatenate([apart, [True]])] if len(shared) else shared
+        return pa.RecordBatch.from_arrays(
+            [pa.array(row[first]), pa.array(at[first], pa.int32()), pa.array(at[last] + least, pa.int32()),
+             pa.array(np.where(row == low, high, low)[first])], ["row", "first", "last", "other"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            old = held.num_rows if held else 0
-            table = (pa.concat_tables([held, table]) if held else table).combine_chunks()
-            key, row, at = (table.column(name).to_numpy() for name in ("key", "row", "at"))
-            words = [np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(len(key), -1)
-                     for name in ("before", "suffix")]
-            ids = table.column("id").combine_chunks()
-            # neighbours by what follows, and within the batch also by what stands before
-            backwards = np.ascontiguousarray(words[0][:, ::-1]).view(f"S{4 * before}")[:, 0]
-            for order in (np.arange(len(key)), np.lexsort((backwards, key))):
-                for step in range(1, NEIGHBOURS + 1):
-                    a, b = order[:-step], order[step:]
-                    near = (key[a] == key[b]) & (row[a] != row[b]) & (np.maximum(a, b) >= old)
-                    a, b = a[near], b[near]
-                    left = leading(words[0][a, ::-1] == words[0][b, ::-1])
-                    right = leading(words[1][a] == words[1][b])
-                    long = left + right >= least
-                    a, b, left, right = a[long], b[long], left[long], right[long]
-                    for one, other in ((a, b), (b, a)):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(row[one]), ids.take(pa.array(one)), ids.take(pa.array(other)),
-                             pa.array(at[one] - left, pa.int32()), pa.array(at[one] + right, pa.int32())],
-                            ["row", "id", "other", "first", "last"])
-            held = table.slice(max(0, table.num_rows - NEIGHBOURS))
-
-    in_order = suffixes.repartition("key").sortWithinPartitions("key", "suffix", "before", "row", "at")
-    return in_order.mapInArrow(compare, f"row long, id {kind}, other {kind}, first int, last int")
+            table = pa.concat_tables([held, table]) if held else table
+            # the last run may go on in the next batch
+            keys = table.column("key").to_numpy()
+            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if whole:
+                yield matches(table.slice(0, whole))
+            held = table.slice(whole)
+        if held:
+            yield matches(held)
+
+    in_order = windows.repartition("key").sortWithinPartitions("key")
+    return in_order.mapInArrow(compare, "row long, first int, last int, other long")
+
+
+def _shared_by_count(windows: DataFrame, least: int) -> DataFrame:
+    """The same for common runs: find the windows of several texts by partial
+    counts, then look up every window among them."""
+    single = windows.select("row", "at", F.posexplode("windows").alias("step", "window"))
+    shared = stored(single.groupBy("window").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+                    .filter("low <> high"), "common-windows")
+    first = F.col("at") + F.col("step")
+    return single.join(sent_if_small(shared), "window").select(
+        "row", first.alias("first"), (first + least).alias("last"),
+        F.when(F.col("row") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, gram: int = GRAM, id_col: str = "doc_id",
@@ -136,18 +169,21 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, gram: int = GRA
     and text) count as one text.
     """
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    same = Window.partitionBy("key").orderBy("row", "at")
-    shared = (_anchors(texts, gram, least).withColumn("before", F.lag("row").over(same))
-              .withColumn("after", F.lead("row").over(same)).filter("before is not null or after is not null"))
-    places = stored(shared.groupBy("row").agg(F.collect_set(F.struct("at", "key")).alias("places")), "shared-places")
-    suffixes = _suffixes(texts.join(places, "row"), gram, least)
-    found = stored(_matches(suffixes, gram, least).groupBy("row", "id", "first", "last").agg(F.min("other").alias("other")),
-                   "matches")
+    runs = stored(_runs(texts, gram, least).groupBy("key")
+                  .agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("*").alias("places"))
+                  .filter("low <> high").select("key", "places"), "shared-runs")
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(runs))
+    windows = stored(_windows(texts, table, gram, least), "windows")
+    common = sent_if_small(runs.filter(F.col("places") > COMMON).select("key"))
+    found = stored(_shared_in_task(windows.join(common, "key", "left_anti"), least)
+                   .union(_shared_by_count(windows.join(common, "key", "left_semi"), least)), "matches")
     inside = Window.partitionBy("row").orderBy("first", "last")
     reach = F.max("last").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     passages = (found.withColumn("new", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int"))
                 .withColumn("passage", F.sum("new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("row", "id", "passage")
-                .agg(F.min("first").alias("first_word"), F.max("last").alias("end_word"), F.min("other").alias("other_id")))
-    return passages.select(F.col("id").alias(id_col), "first_word", "end_word",
-                           (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_id")
+                .groupBy("row", "passage")
+                .agg(F.min("first").alias("first_word"), F.max("last").alias("end_word"), F.min("other").alias("other")))
+    names = sent_if_small(stored(texts.select("row", "id").dropDuplicates(["row"]), "names"))
+    named = passages.join(names, "row").join(names.toDF("other", "other_id"), "other")
+    return named.select(F.col("id").alias(id_col), "first_word", "end_word",
+                        (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_id")
