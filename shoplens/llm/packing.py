@@ -4,7 +4,7 @@ Texts longer than a sequence are cut; all others stay whole.  Each partition
 first packs its own pieces by best fit: the longest piece first, each into
 the fullest sequence that still has room for it.  Nearly full sequences are
 final.  The others become items themselves and are packed again in fewer and
-fewer partitions, until one holds all that is left.
+fewer partitions, until one holds all that is left or nothing more can be merged.
 """
 
 from __future__ import annotations
@@ -122,8 +122,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, spare: int = 0) -> D
     first = stored(_pack_partitions(pieces, capacity, 0), "packed")
     left = stored(first.filter(F.col("filled") < capacity - spare)
                   .select(F.col("sequence_id").alias("item"), F.col("filled").alias("length")).distinct(), "underfull")
-    moves, level, before = None, 0, None
-    while (count := left.count()) > 1 and count != before:
+    moves, level, done = None, 0, False
+    while not done and (count := left.count()) > 1:
         tasks = count // BINS_PER_TASK + 1
         level += 1
         packed = stored(_pack_partitions(left.repartition(tasks), capacity, level), "packed")
@@ -139,7 +139,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, spare: int = 0) -> D
         left = stored(packed.filter(F.col("filled") < capacity - spare)
                       .select(F.col("sequence_id").alias("item"), F.col("filled").alias("length")).distinct(),
                       "underfull")
-        before = None if tasks > 1 else left.count()
+        # sequences that are more than half full cannot be merged with each other
+        done = tasks == 1 or left.count() >= count
     result = first.drop("filled")
     if moves is None:
         return result
