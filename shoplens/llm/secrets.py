@@ -32,12 +32,20 @@ class SecretRule(NamedTuple):
     least: int
 
 
+#: A line break as such or as written in a string literal, and any gap between lines.
+_BREAK, _GAP = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+", r"(?:[\s>]|\\[nrt])++"
+#: A private key up to its END line.  Without one, it ends with its last line of
+#: base64, of which only the last may be short.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++)*+(?:{_GAP}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+               rf"(?:{_BREAK}[A-Za-z0-9+/]++=*+(?![^\s\\\"'<]))?+)")
+
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                2, 12),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18),
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    SecretRule("private_key", PRIVATE_KEY, 0, 1),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 1),
 )
 
