@@ -21,11 +21,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents, keep the one with the
-    smallest id.  Texts without words stay, and so do rows without an id."""
-    groups = jaccard.near_duplicates(docs, words=5, percent=80)
-    copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicate documents, keep one row, with the
+    smallest id; a row without an id is kept only if no other of its group has
+    one.  Texts without words stay."""
+    # ids may repeat, so a row is known by its content
+    row = F.xxhash64("doc_id", "text")
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row")).alias("id"), "text")
+    groups = jaccard.near_duplicates(named, id_col="id", words=5, percent=80).filter("n_shingles > 0")
+    found = stored(groups.groupBy(F.col("id.row").alias("found"), F.col("component_id.row").alias("kept")).count()
+                   .filter("found <> kept or count > 1"), "copies")
+    repeated = sent_if_small(found.filter("found = kept").select("found"))
+    single = docs.join(sent_if_small(found.select("found")), row == F.col("found"), "left_anti")
+    once = docs.join(repeated, row == F.col("found"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
