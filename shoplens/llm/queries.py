@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
+from shoplens.llm import alignment, decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -117,3 +117,10 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     good = _table(spark, tables_dir, "labels").filter(~held_out()).filter("quality = 1")
     return selection.score_texts(docs, selection.train(docs, good))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and of a piece vocabulary
+    line up, and how common its token pairs are in the corpus."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.score_documents(alignment.build_index(_table(spark, tables_dir, "documents"), a, b))
