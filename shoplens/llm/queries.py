@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import alignment, decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
+from shoplens.llm import alignment, cover_tree, decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -124,3 +124,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     line up, and how common its token pairs are in the corpus."""
     a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return alignment.score_documents(alignment.build_index(_table(spark, tables_dir, "documents"), a, b))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, directly or through others."""
+    return cover_tree.near_duplicates(_table(spark, tables_dir, "embeddings"), cosine=0.95)
