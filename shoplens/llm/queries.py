@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import alignment, cover_tree, decontamination, jaccard, nearest, packing, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
+from shoplens.llm import alignment, cover_tree, decontamination, jaccard, nearest, packing, phrases, pii, pii_examples, repeats, secrets, selection, toxicity, url_rules
 
 #: Length of a training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -129,3 +129,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more, directly or through others."""
     return cover_tree.near_duplicates(_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return phrases.best_phrases(_table(spark, tables_dir, "documents"), count=2000)

@@ -79,8 +79,18 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Hash every word of every text; null texts have no words."""
+class Places(NamedTuple):
+    """Where the words of several texts stand: the texts' bytes, lower-cased,
+    each word's first byte and length, and where each row's words begin."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+
+def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Places:
+    """Find every word of every text; null texts have no words."""
     data, offsets = _bytes_and_offsets(texts)
     inside = word_bytes[data]
     first = inside.copy()
@@ -92,10 +102,14 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(first)
-    lengths = np.flatnonzero(last) + 1 - starts
+    return Places(_FOLD[data], starts, np.flatnonzero(last) + 1 - starts, np.searchsorted(starts, offsets))
 
+
+def hash_places(places: Places) -> np.ndarray:
+    """The hash of each word."""
+    data, starts, lengths, _ = places
     padded = np.zeros(len(data) + 8, dtype=np.uint8)
-    padded[:len(data)] = _FOLD[data]
+    padded[:len(data)] = data
     eight = np.ndarray(shape=(len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
     hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     todo, done = np.arange(len(starts)), 0
@@ -105,7 +119,13 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
         hashes[todo] = mix(hashes[todo] ^ chunk) + np.uint64(done + 1)
         done += 8
         todo = todo[lengths[todo] > done]
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return hashes
+
+
+def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+    """Hash every word of every text; null texts have no words."""
+    places = find_words(texts, word_bytes)
+    return Words(hash_places(places), places.bounds)
 
 
 def hash_runs(words: Words, length: int) -> Words:
