@@ -31,6 +31,8 @@ from shoplens.llm.storage import in_small_batches, sent_if_small, stored
 BLOCK_POINTS, BLOCK_BYTES = 8192, 32 << 20
 #: Bytes of the top level's centres, which every task holds.
 CENTRE_BYTES = 16 << 20
+#: Most tasks that the pairs of blocks are dealt to.
+MOST_TASKS = 10_000
 #: Nodes of at most so many points stay whole; so many point pairs are compared at once.
 LEAF_POINTS, DIRECT_PAIRS = 64, 1 << 16
 #: More than the rounding error of a distance between unit vectors.
@@ -126,27 +128,42 @@ class _Walk:
         todo = [(one, other)]
         while todo:
             a, b = todo.pop()
-            size = (self.last[a] - self.first[a]) * (self.last[b] - self.first[b])
             if a == b and 2 * self.radius[a] < self.near - ROUNDING:
                 self._count_nodes(np.array([a]), np.array([a]))
                 self.own[self.first[a]:self.last[a]] -= self.weights[self.first[a]:self.last[a]]
-            elif size <= DIRECT_PAIRS or not (self.forest.children[a] or self.forest.children[b]):
-                self._compare(a, b)
+            elif self._direct(a, b) or not (self.forest.children[a] or self.forest.children[b]):
+                self._compare(*(np.arange(self.first[node], self.last[node]) for node in (a, b)), a == b)
             else:
                 todo += self._open(a, b)
 
-    def _compare(self, a: int, b: int) -> None:
-        for start in range(self.first[a], self.last[a], 512):
-            stop = min(start + 512, self.last[a])
-            near = self.points[start:stop] @ self.points[self.first[b]:self.last[b]].T >= self.cosine
-            rows, columns = np.nonzero(near)
-            rows, columns = rows + start, columns + self.first[b]
-            if a == b:
+    def _direct(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether two nodes are so small that comparing their points is cheapest."""
+        return (self.last[a] - self.first[a]) * (self.last[b] - self.first[b]) <= DIRECT_PAIRS
+
+    def _compare(self, left: np.ndarray, right: np.ndarray, same: bool = False) -> None:
+        for start in range(0, len(left), 512):
+            rows, columns = np.nonzero(self.points[left[start:start + 512]] @ self.points[right].T >= self.cosine)
+            rows, columns = left[rows + start], right[columns]
+            if same:
                 rows, columns = rows[rows < columns], columns[rows < columns]
             np.add.at(self.own, rows, self.weights[columns])
             np.add.at(self.own, columns, self.weights[rows])
             self._join(rows, columns)
 
+    def _compare_small(self, one: np.ndarray, other: np.ndarray) -> None:
+        """Compare each node with all its partners at once, the larger of two first."""
+        swap = self.last[one] - self.first[one] < self.last[other] - self.first[other]
+        one, other = np.where(swap, other, one), np.where(swap, one, other)
+        order = np.argsort(one, kind="stable")
+        nodes, starts = np.unique(one[order], return_index=True)
+        for node, partners in zip(nodes, np.split(other[order], starts[1:]), strict=False):
+            self._compare(np.arange(self.first[node], self.last[node]), self._inside(partners))
+
+    def _inside(self, nodes: np.ndarray) -> np.ndarray:
+        """The points of several nodes, one after the other."""
+        sizes = self.last[nodes] - self.first[nodes]
+        return np.arange(sizes.sum()) + np.repeat(self.first[nodes] - np.cumsum(sizes) + sizes, sizes)
+
     def _open(self, a: int, b: int) -> Iterator[tuple[int, int]]:
         left, right = (np.array(self.forest.children[node] or [node]) for node in (a, b))
         single = self.last - self.first == 1
@@ -164,6 +181,9 @@ class _Walk:
             whole = np.where(points, (cosines >= self.cosine) & (one != other), (away < self.near - ROUNDING) & (one != other))
             self._count_nodes(one[whole], other[whole])
             again = ~whole & ~points
+            small = again & (one != other) & self._direct(one, other)
+            self._compare_small(one[small], other[small])
+            again &= ~small
             yield from zip(one[again].tolist(), other[again].tolist(), strict=True)
 
     def _count_nodes(self, one: np.ndarray, other: np.ndarray) -> None:
@@ -173,9 +193,7 @@ class _Walk:
             np.add.at(self.change, self.last[node], -self.weight[partner])
         self._join(one + len(self.points), other + len(self.points))
         used = np.unique(np.concatenate([one, other]))
-        sizes = self.last[used] - self.first[used]
-        inside = np.arange(sizes.sum()) + np.repeat(self.first[used] - np.cumsum(sizes) + sizes, sizes)
-        self._join(inside, np.repeat(used + len(self.points), sizes))
+        self._join(self._inside(used), np.repeat(used + len(self.points), self.last[used] - self.first[used]))
 
     def _join(self, a: np.ndarray, b: np.ndarray) -> None:
         while len(a):
@@ -292,7 +310,10 @@ def _place(points: DataFrame, block: int, near: float, width: int) -> DataFrame:
                         if len(rows):
                             yield sent(batch, rows, cell, left, here + right, True)
 
-    return settled.mapInArrow(send, "cell long, left long, right long, second boolean, key long, weight long, unit binary")
+    pairs = int((homes * (homes + 1) // 2 + homes * visits).sum())
+    sent_points = settled.mapInArrow(send, "cell long, left long, right long, second boolean, key long, weight long, unit binary")
+    # few bytes, but much work: a task should not get several pairs where others get none
+    return sent_points.repartition(max(1, min(3 * pairs, MOST_TASKS)), "cell", "left", "right")
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
