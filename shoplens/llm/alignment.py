@@ -21,6 +21,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from shoplens.llm.storage import in_small_batches, stored
 from shoplens.llm.tokens import PieceTokenizer
 from shoplens.llm.words import text_slices
 
-#: Segments whose alignment is kept in one worker; the store starts anew beyond it.
-KEPT_SEGMENTS = 200_000
+#: Segments whose alignment a task keeps; once it has so many, it adds no more.
+KEPT_SEGMENTS = 400_000
 #: Longer segments are aligned each time, so that the store stays small.
 _KEPT_CHARS = 64
 #: No token of either vocabulary crosses a blank that follows a visible character.
@@ -48,60 +49,42 @@ class Aligner:
     def __init__(self, a_path: str, b_path: str):
         self._a = PieceTokenizer(a_path)
         self._b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        self._blank = self._b.piece_to_id("▁")
         self._b_bytes = [bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
                          else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())]
-        self._kept: dict[str, tuple | None] = {}
+        self._kept: dict[str, tuple | None] = {" ": self._align(" ", [self._b.piece_to_id("▁")])}
 
-    def forget(self) -> None:
-        """Free the kept segments, for a worker that goes on to other tasks."""
-        self._kept.clear()
-        self._a.forget()
-
-    def _align(self, segment: str) -> tuple | None:
+    def _align(self, segment: str, b: list[int]) -> tuple | None:
         """Numbers of tokens and groups, the groups as text and the packed
-        links of a segment; None if its tokens do not spell it."""
-        a = array("I", self._a.encode(segment)).tolist()
-        # the piece vocabulary puts a blank before every text but an empty one
-        b = self._b.encode(segment[1:], num_threads=1) if len(segment) > 1 else [self._blank]
-        a_bytes = [self._a.token_bytes(token) for token in a]
-        b_bytes = [self._b_bytes[token] for token in b]
-        if b"".join(a_bytes) != b"".join(b_bytes) or b"".join(b_bytes) != segment.encode():
+        links of a segment; None if the pieces ``b`` do not spell it."""
+        if b"".join([self._b_bytes[token] for token in b]) != segment.encode():
             return None
-        groups, links, i, j, a_end, b_end, a_from, b_from = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(a) or j < len(b):
-            if a_end <= b_end:
-                a_end += len(a_bytes[i])
-                i += 1
-            else:
-                b_end += len(b_bytes[j])
-                j += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                links.append(a[i - 1] << 32 | b[j - 1])
-                a_from, b_from = i, j
+        a = self._a.encode_once(segment)
+        a_ends = list(accumulate([len(self._a.token_bytes(token)) for token in a]))
+        b_ends = list(accumulate([len(self._b_bytes[token]) for token in b]))
+        groups, links, i, j = [], [], 0, 0
+        for end in sorted(set(a_ends).intersection(b_ends)):
+            a_from, b_from, i, j = i, j, a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
+            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
+            links.append(a[i - 1] << 32 | b[j - 1])
         return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
 
-    def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
         """Numbers of tokens of both kinds and of groups, the SHA-256 of the
-        groups, and the packed links of a text."""
-        if not text:
-            return 0, 0, 0, "", b""
-        if len(self._kept) > KEPT_SEGMENTS:
-            self._kept.clear()
-        found, kept = [], self._kept
-        for segment in _SEGMENTS.split(" " + text):
-            try:
-                aligned = kept[segment]
-            except KeyError:
-                aligned = self._align(segment)
-                if len(segment) <= _KEPT_CHARS:
-                    kept[segment] = aligned
-            if aligned is None:
-                return 0, 0, 0, "", b""
-            found.append(aligned)
-        n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-        return sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(groups).encode()).hexdigest(), b"".join(links)
+        groups, and the packed links of each text."""
+        kept = self._kept
+        texts = [_SEGMENTS.split(" " + text) if text else [] for text in texts]
+        # the piece vocabulary puts a blank before every text
+        new = list({segment for segments in texts for segment in segments if segment not in kept})
+        kept.update(zip(new, map(self._align, new, self._b.encode([segment[1:] for segment in new], num_threads=1)), strict=True))
+        for segments in texts:
+            aligned = [kept[segment] for segment in segments]
+            if not aligned or None in aligned:
+                yield 0, 0, 0, "", b""
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*aligned, strict=True)
+            yield sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(groups).encode()).hexdigest(), b"".join(links)
+        for segment in new if len(kept) > KEPT_SEGMENTS else [segment for segment in new if len(segment) > _KEPT_CHARS]:
+            del kept[segment]
 
 
 def _planes(rows: np.ndarray, slots: np.ndarray, counts: np.ndarray, shape: tuple[int, int]) -> list[bytes]:
@@ -127,7 +110,7 @@ def build_index(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id
     """Tokenize every text once with both vocabularies and store the inverted
     index of linked pairs, in blocks of documents.
 
-    A null or empty text, and one that either tokenizer does not give back
+    A null or empty text, and one that the piece vocabulary does not give back
     byte for byte, has no tokens.  Ids may be null or repeated; every row
     keeps its place.  Other columns are ignored.
     """
@@ -136,7 +119,7 @@ def build_index(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id
         aligner = Aligner(a_path, b_path)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                n_a, n_b, n_groups, digests, links = zip(*(aligner.align(t.as_py()) for t in part.column("text")), strict=True)
+                n_a, n_b, n_groups, digests, links = zip(*aligner.align(part.column("text").to_pylist()), strict=True)
                 slots = np.repeat(np.arange(part.num_rows), [len(packed) // 8 for packed in links])
                 pairs, rows = np.unique(np.frombuffer(b"".join(links), dtype=np.int64), return_inverse=True)
                 places, counts = np.unique(rows * part.num_rows + slots, return_counts=True)
@@ -147,7 +130,6 @@ def build_index(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id
                         ("ids", pa.list_(part.column("id").type)), ("n_a", pa.list_(pa.int64())), ("n_b", pa.list_(pa.int64())),
                         ("n_groups", pa.list_(pa.int64())), ("digests", pa.list_(pa.string())),
                         ("pairs", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
-        aligner.forget()
 
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]

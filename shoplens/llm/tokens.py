@@ -77,6 +77,10 @@ class PieceTokenizer:
             self._kept.clear()
         return b"".join(map(self._kept.__getitem__, _LATIN.findall(text)))
 
+    def encode_once(self, text: str) -> list[int]:
+        """The ids of a text that is not likely to come again."""
+        return self._encoding.encode_ordinary(text)
+
     def token_bytes(self, token: int) -> bytes:
         """The bytes that a token stands for."""
         return self._encoding.decode_single_token_bytes(token)
