@@ -22,31 +22,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
-def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value double) for every non-NULL value of ``columns``."""
+
+def unpivot_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """(column_name, value double) for every non-NULL value of ``columns``,
+    after the row's columns ``keep``."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
-    return df.select(pairs.alias("_r")).select("_r.*").filter(F.col("value").isNotNull())
+    return df.select(*keep or [], pairs.alias("_r")).select(*keep or [], "_r.*").filter(F.col("value").isNotNull())
+
+
+def running_counts(hist: DataFrame, counts: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add to a histogram (column_name, distinct value, ``counts``) how many
+    values are at most as large, as ``upto_<count>``; also return the totals by
+    column.  The histogram is dealt out by ranges and stored once, so that both
+    results rest on the same ranges."""
+    ranged = cut_lineage(hist.repartitionByRange("column_name", "value").withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    parts = ranged.groupBy("column_name", "_pid").agg(*[F.sum(c).alias(c) for c in counts])
+    prior = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("column_name", "_pid", *[F.coalesce(F.sum(c).over(prior), F.lit(0)).alias(f"_before_{c}") for c in counts])
+    # offsets hold one row per (column, partition): bounded by the partition count
+    joined = ranged.select("*", *[F.sum(c).over(local).alias(f"_local_{c}") for c in counts]).join(
+        F.broadcast(offsets), ["column_name", "_pid"])
+    upto = [(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"upto_{c}") for c in counts]
+    return (joined.select("column_name", "value", *counts, *upto),
+            parts.groupBy("column_name").agg(*[F.sum(c).alias(c) for c in counts]))
 
 
 def ranked_histogram(long: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct values per column with their global rank interval,
     per-column value counts)."""
-    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = hist.repartitionByRange("column_name", "value").withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local", F.sum("cnt").over(local))
-    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("cnt").alias("_part"))
-    prior = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part").over(prior), F.lit(0)))
-    counts = totals.groupBy("column_name").agg(F.sum("_part").alias("n"))
-    # offsets hold one row per (column, partition): bounded by the partition count
-    joined = ranged.join(F.broadcast(offsets.select("column_name", "_pid", "_offset")), ["column_name", "_pid"])
-    upto = F.col("_offset") + F.col("_local")
-    ranks = joined.select("column_name", "value", (upto - F.col("cnt")).alias("before"), upto.alias("upto"))
-    return ranks, counts
+    hist, counts = running_counts(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")), ["cnt"])
+    ranks = hist.select("column_name", "value", (F.col("upto_cnt") - F.col("cnt")).alias("before"), F.col("upto_cnt").alias("upto"))
+    return ranks, counts.withColumnRenamed("cnt", "n")
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:

@@ -19,18 +19,20 @@ plus ``regParam * ||beta||^2 / 2``, and the weights sum to n, so regParam =
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import day_of
+from ..session import cut_lineage
 from .features import fit_iqr_bounds, fit_medians, fit_population_scaling
 from .stages import FeatureScaler, _Stage
+from .store import ModelStore, SavedModel
 
 NUMERIC = ["age", "quantity", "session_duration_minutes", "pages_viewed", "delivery_time_days"]
 OUTLIER = ["unit_price", "discount_amount", "total_amount"]
@@ -60,6 +62,11 @@ class OrdinalCodes(_Stage):
         return df.withColumn(f"{c}_ord", code)
 
 
+PURCHASE_COLUMNS = ["quantity", "session_duration_minutes", "pages_viewed", "delivery_time_days", "unit_price",
+                    "discount_amount", "total_amount", "customer_rating", "product_category", "payment_method",
+                    "device_type"]
+
+
 def churn_rows(tx: DataFrame, customers: DataFrame, cutoff: dt.date, days: int = 90) -> DataFrame:
     """Purchases with the customer's profile and churn label.  Label and
     profile are combined per customer first, so the purchases meet one
@@ -67,10 +74,7 @@ def churn_rows(tx: DataFrame, customers: DataFrame, cutoff: dt.date, days: int =
     labels = tx.groupBy("customer_id").agg(F.max(day_of("transaction_date")).alias("_last"))
     labels = labels.select("customer_id", (F.datediff(F.lit(cutoff), F.col("_last")) > days).cast("int").alias("is_churn"))
     per_customer = labels.join(customers.select("customer_id", "age", "gender", "city"), "customer_id", "left")
-    cols = ["transaction_id", "customer_id", "quantity", "session_duration_minutes", "pages_viewed",
-            "delivery_time_days", "unit_price", "discount_amount", "total_amount", "customer_rating",
-            "product_category", "payment_method", "device_type"]
-    rows = tx.select(*cols).join(per_customer, "customer_id", "left")
+    rows = tx.select("transaction_id", "customer_id", *PURCHASE_COLUMNS).join(per_customer, "customer_id", "left")
     return rows.select("transaction_id", "customer_id", "is_churn",
                        *[F.col(c).cast("double").alias(c) for c in NUMERIC + OUTLIER + ORDINAL], *NOMINAL)
 
@@ -161,10 +165,11 @@ def f1_of(pred: DataFrame, positive: int = 1) -> float:
     return 2 * p * q / (p + q) if p + q else 0.0
 
 
-def train_churn(tx: DataFrame, customers: DataFrame, cutoff: dt.date, model_path: str) -> DataFrame:
+def train_churn(tx: DataFrame, customers: DataFrame, cutoff: dt.date, store: ModelStore, name: str) -> DataFrame:
     """Label, split, fit, report on the test rows, and save the fitted model
     with its metadata.  Returns the test classification report."""
-    rows = churn_rows(tx, customers, cutoff)
+    # every pass of the fit reads the stored rows instead of joining again
+    rows = cut_lineage(churn_rows(tx, customers, cutoff))
     train, test = split(rows, "transaction_id", 75, 0)
     model = fit_churn_model(train)
     pred_train = model.transform(train)
@@ -172,7 +177,22 @@ def train_churn(tx: DataFrame, customers: DataFrame, cutoff: dt.date, model_path
     report = classification_report(pred_test)
     meta = {"cutoff": cutoff.isoformat(), "features": NUMERIC + OUTLIER + ORDINAL + NOMINAL,
             "f1_train": f1_of(pred_train), "f1_test": f1_of(pred_test), "label": "is_churn", "churn_days": 90}
-    model.write().overwrite().save(f"{model_path}/model")
-    tx.sparkSession.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
-        f"{model_path}/metadata")
+    store.save(name, model, meta)
     return report
+
+
+def newest_purchases(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's newest purchase (latest time, then greatest id) with
+    the customer's profile, as the rows that the model is trained on."""
+    newest = F.max_by(F.struct(*PURCHASE_COLUMNS), F.struct("transaction_date", "transaction_id")).alias("p")
+    rows = tx.groupBy("customer_id").agg(newest).select("customer_id", "p.*")
+    rows = rows.join(customers.select("customer_id", "age", "gender", "city"), "customer_id", "left")
+    return rows.select("customer_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC + OUTLIER + ORDINAL], *NOMINAL)
+
+
+def score_churn(saved: SavedModel, rows: DataFrame, snapshot_date: dt.date) -> DataFrame:
+    """The saved model's probability of churn for each customer row.  Missing
+    values and ones that training has not seen are scored like its typical ones."""
+    scored = saved.model.transform(rows).select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
+    return scored.select("customer_id", F.lit(snapshot_date).alias("snapshot_date"), "churn_probability",
+                         (F.col("churn_probability") > 0.5).alias("is_churn_predicted"), F.lit(saved.version).alias("model_version"))

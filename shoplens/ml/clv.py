@@ -15,7 +15,6 @@ std_pop(y)`` reproduces the textbook objective ``||y - Xb||^2 + alpha
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 
 from pyspark.ml import PipelineModel
@@ -25,9 +24,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .churn import split
 from .features import clv_dates, fit_medians, fit_population_scaling
 from .stages import FeatureScaler, _Stage
+from .store import ModelStore
 
 NUMERIC = ["recency", "frequency", "monetary", "avg_order_value", "std_order_value", "avg_discount", "avg_qty",
            "avg_session", "avg_pages", "avg_rating", "avg_delivery", "age", "is_returning", "clv_q2", "clv_q1",
@@ -115,11 +116,13 @@ def regression_metrics(pred: DataFrame, truth: str = "clv_target", estimate: str
     return {"mae": r["mae"], "rmse": math.sqrt(r["mse"]) if r["mse"] is not None else None, "r2": r2}
 
 
-def train_clv(features: DataFrame, training: DataFrame, cutoff: dt.date, model_path: str,
+def train_clv(features: DataFrame, training: DataFrame, cutoff: dt.date, store: ModelStore, name: str,
               export_path: str | None = None, alpha: float = 10.0) -> DataFrame:
     """Evaluate on a hashed 20 % hold-out, refit on all labelled customers,
     score every customer of ``features``, export the ranking as CSV and save
     the model with its metadata.  Returns the predictions."""
+    # every pass of the fits reads the stored rows instead of aggregating again
+    features, training = cut_lineage(features), cut_lineage(training)
     dummies = fit_dummies(features)
     train, test = split(training, "customer_id", 80, 42)
     held = fit_ridge(train, dummies, alpha)
@@ -138,24 +141,15 @@ def train_clv(features: DataFrame, training: DataFrame, cutoff: dt.date, model_p
     meta = {"feature_cols": NUMERIC + dummies.output_cols(), "nominal": NOMINAL, "cutoff": cutoff.isoformat(),
             "train_end": train_end.isoformat(), "mid_point": mid.isoformat(), "alpha": alpha, "metrics": metrics,
             "prediction_min": summary["min"], "prediction_max": summary["max"], "top10": top}
-    model.write().overwrite().save(f"{model_path}/model")
-    features.sparkSession.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
-        f"{model_path}/metadata")
+    store.save(name, model, meta)
     return preds
 
 
-def load_clv(spark, model_path: str) -> tuple[PipelineModel, dict]:
-    """The saved model and its metadata; fails when either is missing."""
-    model = PipelineModel.load(f"{model_path}/model")
-    meta = json.loads(spark.read.json(f"{model_path}/metadata").first()["meta"])
-    return model, meta
-
-
-def score_clv(spark, model_path: str, features: DataFrame) -> DataFrame:
-    """Score feature rows with a saved model; fails when a feature column the
-    model needs is missing."""
-    model, meta = load_clv(spark, model_path)
-    missing = [c for c in NUMERIC + meta["nominal"] if c not in features.columns]
+def score_clv(store: ModelStore, name: str, features: DataFrame) -> DataFrame:
+    """Score feature rows with the newest saved model; fails when there is
+    none or when a feature column it needs is missing."""
+    saved = store.load(name)
+    missing = [c for c in NUMERIC + saved.meta["nominal"] if c not in features.columns]
     if missing:
         raise ValueError(f"feature columns missing: {missing}")
-    return predict_clv(model, features)
+    return predict_clv(saved.model, features)

@@ -150,10 +150,15 @@ def customer_rfm(tx: DataFrame, ref_date: dt.date) -> DataFrame:
         _mode("device_type").alias("preferred_device"),
         _mode("payment_method").alias("preferred_payment"),
     )
+    return _rfm_measures(agg, F.lit(ref_date))
+
+
+def _rfm_measures(agg: DataFrame, snapshot_date: Column) -> DataFrame:
+    """Rounded measures from a customer's sums and counts."""
     return agg.select(
         "customer_id",
-        F.lit(ref_date).alias("snapshot_date"),
-        F.datediff(F.lit(ref_date), F.col("_last")).alias("recency_days"),
+        snapshot_date.alias("snapshot_date"),
+        F.datediff(snapshot_date, F.col("_last")).alias("recency_days"),
         F.col("frequency").cast("long"),
         F.col("_amt_sum").cast("decimal(22,2)").alias("monetary_total"),
         exact_mean_half_up(F.col("_amt_sum"), F.col("_amt_n"), 2, 2, 12).alias("monetary_avg"),
@@ -165,6 +170,55 @@ def customer_rfm(tx: DataFrame, ref_date: dt.date) -> DataFrame:
     )
 
 
+_SUMMED = {"_amt": "total_amount", "_ses": "session_duration_minutes", "_pg": "pages_viewed", "_dl": "delivery_time_days",
+           "_rt": "customer_rating"}
+_PREFERRED = {"preferred_category": "product_category", "preferred_device": "device_type",
+              "preferred_payment": "payment_method"}
+
+
+def rfm_history(tx: DataFrame, customers: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The measures of :func:`customer_rfm` at each of ``dates``, from the
+    purchases made by then, for customers of the dimension.
+
+    A purchase is counted once, in the period that ends with the first date
+    not before it, and only these counts are shuffled.  Running sums then carry
+    them from date to date.  A value's running count never falls, so the most
+    frequent value so far is the one with the highest running count seen.
+    """
+    dates = sorted(dates)
+    day = day_of("transaction_date")
+    if not dates:
+        return _rfm_measures(tx.limit(0).select(
+            "customer_id", day.alias("_last"), F.lit(0).alias("frequency"),
+            *[F.col(c).alias(f"{s}_sum") for s, c in _SUMMED.items()], *[F.lit(0).alias(f"{s}_n") for s in _SUMMED],
+            *[F.col(c).alias(p) for p, c in _PREFERRED.items()]), F.current_date())
+    spans = [(start + dt.timedelta(1 + i), n) for n, (start, end) in enumerate(zip(dates, dates[1:]), start=1)
+             for i in range((end - start).days)]
+    # one row per calendar day between the first and the last date
+    periods = F.broadcast(tx.sparkSession.createDataFrame(spans, "_day date, _period int"))
+    counted = (tx.filter(day <= F.lit(dates[-1])).join(periods, day == F.col("_day"), "left")
+               .groupBy("customer_id", F.coalesce("_period", F.lit(0)).alias("_period"), *_PREFERRED.values())
+               .agg(F.max(day).alias("_last"), F.count(F.lit(1)).alias("frequency"),
+                    *[F.sum(c).alias(f"{s}_sum") for s, c in _SUMMED.items()],
+                    *[F.count(c).alias(f"{s}_n") for s, c in _SUMMED.items()]))
+    # what follows works within a customer, so it needs no other shuffle
+    counted = counted.repartition("customer_id").join(customers.select("customer_id"), "customer_id", "left_semi")
+    sums = ["frequency", *[f"{s}_{part}" for s in _SUMMED for part in ("sum", "n")]]
+    so_far = Window.partitionBy("customer_id").orderBy("_period").rangeBetween(Window.unboundedPreceding, 0)
+    running = counted.select("customer_id", "_period", *_PREFERRED.values(), F.max("_last").over(so_far).alias("_last"),
+                             F.col("frequency").alias("_own"), *[F.sum(c).over(so_far).alias(c) for c in sums])
+    for preferred, c in _PREFERRED.items():
+        of_value = Window.partitionBy("customer_id", c).orderBy("_period").rangeBetween(Window.unboundedPreceding, 0)
+        running = running.withColumn("_count", F.when(F.col(c).isNotNull(), F.struct(
+            (-F.sum("_own").over(of_value)).alias("n"), F.col(c).alias("value"))))
+        running = running.withColumn(preferred, F.min("_count").over(so_far)["value"])
+    steps = running.drop("_count", "_own", *_PREFERRED.values()).dropDuplicates(["customer_id", "_period"])
+    # a period without purchases repeats the measures of the one before
+    following = F.lead("_period", 1, len(dates)).over(Window.partitionBy("customer_id").orderBy("_period"))
+    filled = steps.withColumn("_next", following).withColumn("_at", F.explode(F.sequence("_period", F.col("_next") - 1)))
+    return _rfm_measures(filled, F.array(*[F.lit(d) for d in dates])[F.col("_at")])
+
+
 def churn_label(tx: DataFrame, cutoff: dt.date, days: int = 90) -> DataFrame:
     """Per customer: last purchase date, days since it at ``cutoff``, and
     is_churn = 1 when that exceeds ``days`` (strictly)."""

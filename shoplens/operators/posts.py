@@ -120,6 +120,21 @@ def sentiment_trend(posts: DataFrame, as_of: dt.datetime, days: int = 14) -> Dat
             .select("date", *LABELS).orderBy("date"))
 
 
+def sentiment_by_author(posts: DataFrame, as_of: dt.datetime, days: int = 14, busy_per_day: int = 5) -> DataFrame:
+    """Posts, mean score and negative share per author over the closed range
+    [as_of - days, as_of].  An author with more than ``busy_per_day`` posts a
+    day on average is flagged as bot-like; posts without an author are one row
+    that never is."""
+    check_days(days)
+    rng = since(as_of, days) & (F.col("created_at") <= ts_lit(as_of))
+    p = latest_posts(posts, ["author_id", "sentiment", "sentiment_score"], rng, first_day(as_of, days))
+    total = F.count(F.lit(1))
+    return p.groupBy("author_id").agg(
+        total.alias("posts"), F.avg("sentiment_score").alias("avg_score"),
+        (F.count_if(F.col("sentiment") == "negative") / total).alias("neg_share"),
+        (F.col("author_id").isNotNull() & (total > busy_per_day * days)).alias("bot_like"))
+
+
 def with_any_keyword(posts: DataFrame, keywords: list[str]) -> DataFrame:
     """Posts whose keywords share at least one element with ``keywords``."""
     wanted = F.array(*[F.lit(k) for k in keywords]) if keywords else F.array().cast("array<string>")

@@ -8,10 +8,10 @@ a column's values in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import quantile_columns, unpivot_values
+from ..functions.quantiles import quantile_columns, running_counts, unpivot_values
 
 # Numeric purchase columns that are profiled.
 PURCHASE_NUMERIC = ["quantity", "unit_price", "discount_amount", "total_amount", "session_duration_minutes",
@@ -133,3 +133,28 @@ def approx_distinct_daily(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
     sk = tx.groupBy(F.to_date("transaction_date").alias("day")).agg(
         F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
     return sk.select("day", F.hll_sketch_estimate("sketch").cast("long").alias("customers")).orderBy("day")
+
+
+def distribution_drift(df: DataFrame, columns: list[str], is_baseline: Column) -> DataFrame:
+    """How far each column's values have moved away from those of the baseline
+    rows: counts and means of both sides, and the largest gap between their
+    shares of values up to any value (NULL if a side has none).
+
+    Both sides are counted in one histogram, whose running totals give the
+    shares, so no column is ever sorted in one task.
+    """
+    sides = ["baseline", "current"]
+    long = unpivot_values(df.withColumn("_baseline", F.coalesce(is_baseline, F.lit(False))), columns, keep=["_baseline"])
+    hist = long.groupBy("column_name", "value").agg(
+        F.count_if("_baseline").alias("baseline"), F.count_if(~F.col("_baseline")).alias("current"))
+    running, totals = running_counts(hist, sides)
+    # one row per column
+    joined = running.join(F.broadcast(totals.select("column_name", *[F.col(s).alias(f"all_{s}") for s in sides])), "column_name")
+    share = [F.try_divide(f"upto_{s}", f"all_{s}") for s in sides]
+    found = joined.groupBy("column_name").agg(
+        *[F.max(f"all_{s}").alias(f"{s}_count") for s in sides],
+        *[F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)).alias(f"{s}_mean") for s in sides],
+        F.max(F.abs(share[0] - share[1])).alias("drift"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, [f"{s}_count" for s in sides]).select(
+        "column_name", "baseline_count", "current_count", "baseline_mean", "current_mean", "drift")

@@ -1,33 +1,43 @@
 """Feature tables and model jobs over a warehouse folder:
 ``(spark, tables_dir) -> DataFrame``.
 
-Fitted models are saved under the session's shared job folder, keyed by the
-warehouse folder, so reports that depend on a fitted model (silhouettes,
-segment profiles, batch scoring) load it instead of refitting.
+Fitted models are saved in a store that outlives the session, by name and
+warehouse folder, so that scoring jobs load what a training job has left.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
+import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml import churn, clv, features, segments
+from ..ml.store import ModelStore, SavedModel
+from ..operators import warehouse as loads
 from ..operators.dashboard import latest_date
-from ..session import shared_dir, use_utc
+from ..session import fresh_dir, lasting_dir, shared_dir, use_utc
 from ..sources.tables import Warehouse
+from .warehouse import WarehouseTarget, replace_snapshots
+
+# Features that the segments are compared by.
+HEATMAP_FEATURES = ["total_transactions", "total_spend", "avg_order_value", "avg_item_price", "avg_session_duration",
+                    "avg_pages_viewed", "engagement_score", "avg_customer_rating", "avg_delivery_time",
+                    "is_returning_customer", "discount_rate"]
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(use_utc(spark), tables_dir)
 
 
-def model_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    key = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    return shared_dir(spark, f"models/{name}-{key}")
+def model_store(spark: SparkSession) -> ModelStore:
+    return ModelStore(spark, lasting_dir(spark, "models"))
+
+
+def model_name(kind: str, tables_dir: str) -> str:
+    """A model belongs to the warehouse folder that it is trained on."""
+    return f"{kind}-{hashlib.sha1(os.path.normpath(tables_dir).encode()).hexdigest()[:12]}"
 
 
 def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,85 +106,95 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.kmeans_sweep(points)
 
 
-def _segmentation(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict, DataFrame]:
-    """The segmentation model, fitted on the given tables and saved, its
-    metadata and the customers' raw feature rows it applies to."""
+def _segmentation(spark: SparkSession, tables_dir: str) -> tuple[SavedModel, DataFrame]:
+    """The segmentation model, fitted on the given tables and saved with the
+    profile, sizes and shares of its clusters, and the customers' raw feature
+    rows it applies to."""
     wh = _wh(spark, tables_dir)
-    path = model_dir(spark, "segmentation", tables_dir)
     seg = segments.fit_segmentation(wh.transactions, wh.customers)
-    seg.model.write().overwrite().save(f"{path}/model")
     meta = {"names": {str(k): v for k, v in seg.names.items()}, "features": segments.SEGMENT_FEATURES,
+            "actions": {str(k): v for k, v in segments.segment_actions(seg.clusters, seg.matrix.raw).items()},
             "components": 3, "k": 3}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/metadata")
-    model = PipelineModel.load(f"{path}/model")
-    meta = json.loads(spark.read.json(f"{path}/metadata").first()["meta"])
-    feats = features.derived_features(features.customer_behavior(wh.transactions, wh.customers))
-    raw = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in features.SEGMENT_NUMERIC],
-                       *features.SEGMENT_CATEGORICAL)
-    return model, meta, raw
+    profiles = segments.cluster_profiles(seg.clusters, seg.matrix.clipped, seg.names)
+    store, name = model_store(spark), model_name("segmentation", tables_dir)
+    return store.load(name, store.save(name, seg.model, meta, {"profiles": profiles})), seg.matrix.raw
 
 
 def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster, segment name and actions per customer, from the fitted
     scaler -> projection -> k-means model (saved as one pipeline)."""
-    model, meta, raw = _segmentation(spark, tables_dir)
-    clusters = model.transform(raw).select("customer_id", "cluster")
-    names = {int(k): v for k, v in meta["names"].items()}
-    return segments.label_segments(clusters, names)
+    saved, raw = _segmentation(spark, tables_dir)
+    clusters = saved.model.transform(raw).select("customer_id", "cluster")
+    names, actions = ({int(k): v for k, v in saved.meta[part].items()} for part in ("names", "actions"))
+    return segments.label_segments(clusters, names, actions)
 
 
 def silhouette_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, raw = _segmentation(spark, tables_dir)
-    scored = model.transform(raw).select("customer_id", *segments.PC_COLS, "cluster")
+    saved, raw = _segmentation(spark, tables_dir)
+    scored = saved.model.transform(raw).select("customer_id", *segments.PC_COLS, "cluster")
     return segments.silhouette_samples(scored.select("customer_id", *segments.PC_COLS),
                                        scored.select("customer_id", "cluster"))
 
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, meta, raw = _segmentation(spark, tables_dir)
-    clusters = model.transform(raw).select("customer_id", "cluster")
-    codes, scaler = model.stages[0], model.stages[1]
-    cols = scaler.cols()
-    unscaled = segments.FeatureScaler.fitted(
-        cols, scaler.getOrDefault(scaler.medians), scaler.getOrDefault(scaler.lower),
-        scaler.getOrDefault(scaler.upper), [0.0] * len(cols), [1.0] * len(cols))
-    clipped = unscaled.transform(codes.transform(raw).select("customer_id", *cols))
-    names = {int(k): v for k, v in meta["names"].items()}
-    return segments.cluster_profiles(clusters, clipped, names)
+    """Size, share and mean features of each segment, as saved with the model."""
+    saved, _ = _segmentation(spark, tables_dir)
+    return spark.read.parquet(f"{saved.path}/profiles")
+
+
+def segment_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segments' mean features on a common scale from 0 to 1."""
+    return segments.segment_heatmap(segment_profiles(spark, tables_dir), HEATMAP_FEATURES)
 
 
 def churn_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the churn classifier, save it with metadata and return the
     test-set classification report."""
     wh = _wh(spark, tables_dir)
-    path = model_dir(spark, "churn", tables_dir)
-    return churn.train_churn(wh.transactions, wh.customers, latest_date(wh.transactions), path)
+    return churn.train_churn(wh.transactions, wh.customers, latest_date(wh.transactions), model_store(spark),
+                             model_name("churn", tables_dir))
 
 
-def clv_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, evaluate, refit, export and save the customer-value model;
-    return every customer's predicted 90-day spend."""
+def churn_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every customer's newest purchase with the saved churn model,
+    write the scores into the newest snapshot of the snapshot table, and
+    return them.  Never trains: without a saved model it fails."""
+    saved = model_store(spark).load(model_name("churn", tables_dir))
+    wh = _wh(spark, tables_dir)
+    scores = churn.score_churn(saved, churn.newest_purchases(wh.transactions, wh.customers), latest_date(wh.transactions))
+    folder = fresh_dir(spark, "churn-scoring")
+    scores.write.parquet(f"{folder}/scores")
+    scores = spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    target = WarehouseTarget(spark, f"{folder}/tables")
+    target.append("customer_rfm_daily", wh.rfm)
+    replace_snapshots(target, lambda snapshots: loads.with_churn_scores(snapshots, scores), scores, f"{folder}/staging")
+    return scores
+
+
+def _trained_clv(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Train and save the customer-value model; return the features of all customers."""
     wh = _wh(spark, tables_dir)
     cutoff = latest_date(wh.transactions)
     feats = features.clv_features(wh.transactions, wh.customers, cutoff)
     training = features.clv_training_set(wh.transactions, wh.customers, cutoff)
-    path = model_dir(spark, "clv", tables_dir)
-    clv.train_clv(feats, training, cutoff, path, export_path=f"{path}/predictions_csv")
-    return spark.read.option("header", True).schema("customer_id string, predicted_clv_90d double").csv(
-        f"{path}/predictions_csv")
+    clv.train_clv(feats, training, cutoff, model_store(spark), model_name("clv", tables_dir), export_path)
+    return feats
+
+
+def clv_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, evaluate, refit, export and save the customer-value model;
+    return every customer's predicted 90-day spend."""
+    export = fresh_dir(spark, "clv-predictions")
+    _trained_clv(spark, tables_dir, export)
+    return spark.read.option("header", True).schema("customer_id string, predicted_clv_90d double").csv(export)
 
 
 def clv_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the customer-value model, score all customers with the
     saved model and write the predictions table."""
-    wh = _wh(spark, tables_dir)
-    cutoff = latest_date(wh.transactions)
-    path = model_dir(spark, "clv", tables_dir)
-    feats = features.clv_features(wh.transactions, wh.customers, cutoff)
-    training = features.clv_training_set(wh.transactions, wh.customers, cutoff)
-    clv.train_clv(feats, training, cutoff, path)
-    out = f"{path}/batch_scores"
-    clv.score_clv(spark, path, feats).write.mode("overwrite").parquet(out)
+    feats = _trained_clv(spark, tables_dir)
+    out = fresh_dir(spark, "clv-scores")
+    clv.score_clv(model_store(spark), model_name("clv", tables_dir), feats).write.parquet(out)
     return spark.read.parquet(out)
 
 

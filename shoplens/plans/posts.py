@@ -92,6 +92,11 @@ def posts_any_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "like_count", "retweet_count")
 
 
+def sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is behind the last 14 days' posts: volume, mood and bot-like accounts."""
+    return ops.sentiment_by_author(_posts(spark, tables_dir), AS_OF)
+
+
 def keyword_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.keyword_spikes(_posts(spark, tables_dir), AS_OF, 60, 0.30)
 
@@ -104,6 +109,14 @@ def _dedup(where: str = "TRUE") -> str:
   QUALIFY ROW_NUMBER() OVER (PARTITION BY tweet_id, created_at ORDER BY processed_at DESC) = 1)"""
 
 
+SENTIMENT_BY_AUTHOR_SQL = f"""
+WITH {_dedup("created_at BETWEEN TIMESTAMPTZ '2024-12-18 00:00:00+00' AND TIMESTAMPTZ '2025-01-01 00:00:00+00'")}
+SELECT author_id, COUNT(*) AS posts, AVG(sentiment_score) AS avg_score,
+       COUNT(*) FILTER (WHERE sentiment = 'negative') / COUNT(*) AS neg_share,
+       author_id IS NOT NULL AND COUNT(*) > 70 AS bot_like
+FROM p GROUP BY author_id
+"""
+
 _SINCE = "created_at >= TIMESTAMPTZ '2024-12-18 00:00:00+00'"
 _TODAY = "created_at >= TIMESTAMPTZ '2024-12-31 00:00:00+00'"
 _DAY = "CAST(created_at AT TIME ZONE 'UTC' AS DATE)"

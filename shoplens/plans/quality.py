@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import day_of
+from ..ml.features import clv_dates
 from ..operators import profile, quality
+from ..operators.dashboard import latest_date
 from ..session import fresh_dir, use_utc
 from ..sources.tables import Warehouse
 
@@ -145,6 +147,14 @@ def posts_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.filter(F.col("status") == "clean").select(*posts.columns)
 
 
+def purchase_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each numeric purchase column has moved since the end of the
+    customer-value model's training period."""
+    tx = _wh(spark, tables_dir).transactions
+    train_end, _ = clv_dates(latest_date(tx))
+    return profile.distribution_drift(tx, profile.PURCHASE_NUMERIC, day_of("transaction_date") <= F.lit(train_end))
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _NUM = ["quantity", "unit_price", "discount_amount", "total_amount", "session_duration_minutes",
@@ -273,3 +283,18 @@ SELECT * FROM (SELECT * FROM social_posts
 WHERE sentiment IN ('positive', 'neutral', 'negative') AND sentiment_score BETWEEN -1 AND 1
   AND confidence BETWEEN 0 AND 1
 """
+
+PURCHASE_FEATURE_DRIFT_SQL = f"""
+WITH t AS (SELECT *, CAST(transaction_date AT TIME ZONE 'UTC' AS DATE) AS d FROM shop_transactions),
+e AS (SELECT CAST(MAX(d) - INTERVAL 3 MONTH AS DATE) AS train_end FROM t),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v, d <= train_end AS b FROM t, e"
+                             for c in profile.PURCHASE_NUMERIC)}),
+h AS (SELECT column_name, v, COUNT(*) FILTER (WHERE b) AS b, COUNT(*) FILTER (WHERE NOT b) AS c
+      FROM long WHERE v IS NOT NULL GROUP BY column_name, v),
+s AS (SELECT column_name, SUM(b) OVER w / NULLIF(SUM(b) OVER a, 0) AS fb, SUM(c) OVER w / NULLIF(SUM(c) OVER a, 0) AS fc
+      FROM h WINDOW w AS (PARTITION BY column_name ORDER BY v), a AS (PARTITION BY column_name))
+SELECT column_name, COUNT(v) FILTER (WHERE b) AS baseline_count, COUNT(v) FILTER (WHERE NOT b) AS current_count,
+       AVG(v) FILTER (WHERE b) AS baseline_mean, AVG(v) FILTER (WHERE NOT b) AS current_mean, ANY_VALUE(drift) AS drift
+FROM long LEFT JOIN (SELECT column_name, MAX(ABS(fb - fc)) AS drift FROM s GROUP BY column_name) USING (column_name)
+GROUP BY column_name
+"""

@@ -81,6 +81,19 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, for what jobs leave to each
+    other (models): below ``spark.checkpoint.dir`` itself, where
+    :func:`shared_dir` belongs to one session only.  Local runs without that
+    setting use a fixed temporary folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = os.path.join(tempfile.gettempdir(), "shoplens-lasting")
+    return os.path.join(base, name)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of a job."""
     import uuid
@@ -95,10 +108,8 @@ def cut_lineage(df):
 
     The frame is persisted while the checkpoint is written, otherwise Spark
     computes it twice (once for the action, once for the checkpoint files).
-    Without a configured checkpoint folder the frame is returned unchanged.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
+    shared_dir(df.sparkSession, "")
     df.persist()
     try:
         return df.checkpoint(eager=True)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(target))
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    files, target = _opened(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder its final name in one step, so that readers see all of
     its files or none (on object stores a rename copies file by file)."""

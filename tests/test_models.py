@@ -79,9 +79,29 @@ def test_segmentation_laws_and_exact_silhouette(spark, small_dir):
     assert len(prof) == 60
 
 
-def test_churn_report_is_consistent(spark, small_dir):
-    from pyspark.ml import PipelineModel
+def test_heatmap_puts_features_on_one_scale(spark):
+    from shoplens.ml import segments
+
+    profiles = spark.createDataFrame([(0, "a", "x", 2.0), (1, "a", "y", 4.0), (2, "a", "z", 3.0), (0, "b", "x", 5.0), (1, "b", "y", 5.0),
+                                      (2, "b", "z", 5.0), (0, "c", "x", 1.0)], "cluster int, feature string, segment_name string, mean double")
+    found = segments.segment_heatmap(profiles, ["a", "b"]).collect()
+    assert sorted((r.feature, r.cluster, r.normalized) for r in found) == [
+        ("a", 0, 0.0), ("a", 1, 1.0), ("a", 2, 0.5), ("b", 0, 0.0), ("b", 1, 0.0), ("b", 2, 0.0)]
 
+
+def test_actions_follow_the_segments_figures(spark):
+    from shoplens.ml import segments
+
+    raw = spark.createDataFrame([("a", "Toys", 0.3, 9.0, 3.0), ("b", "Toys", 0.1, 2.0, 5.0), ("c", None, 0.0, 3.0, 1.0)],
+                                "customer_id string, fav_product_category string, discount_rate double, avg_delivery_time double, "
+                                "avg_customer_rating double")
+    clusters = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "customer_id string, cluster int")
+    actions = segments.segment_actions(clusters, raw)
+    assert "Toys" in actions[0][0] and "30.0%" in actions[0][1] and "9.0 days" in actions[0][2]
+    assert "only 10.0%" in actions[1][1] and "5.00" in actions[1][2] and "best-selling" in actions[2][0]
+
+
+def test_churn_report_is_consistent(spark, small_dir):
     from shoplens.ml import churn
     from shoplens.operators.dashboard import latest_date
     from shoplens.sources.tables import Warehouse
@@ -93,8 +113,7 @@ def test_churn_report_is_consistent(spark, small_dir):
     assert abs(support - rows / 4) < 0.05 * rows
     for col in ["precision", "recall", "f1"]:
         assert report[col].between(0, 1).all()
-    path = plans.model_dir(spark, "churn", small_dir)
-    model = PipelineModel.load(f"{path}/model")
+    model = plans.model_store(spark).load(plans.model_name("churn", small_dir)).model
     test = churn.split(churn.churn_rows(wh.transactions, wh.customers, latest_date(wh.transactions)),
                        "transaction_id", 75, 0)[1]
     pred = model.transform(test)

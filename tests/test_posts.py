@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, sql_frame
 
 CASES = [
     (plans.sentiment_overview, plans.SENTIMENT_OVERVIEW_SQL, False),
+    (plans.sentiment_by_author, plans.SENTIMENT_BY_AUTHOR_SQL, False),
     (plans.sentiment_trend, plans.SENTIMENT_TREND_SQL, False),
     (plans.keyword_stats, plans.KEYWORD_STATS_SQL, True),
     (plans.keyword_detail_summary, plans.KEYWORD_DETAIL_SUMMARY_SQL, False),

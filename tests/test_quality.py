@@ -5,6 +5,7 @@ from tests.compare import assert_same_rows, sql_frame
 
 CASES = [
     (plans.describe_columns, plans.DESCRIBE_COLUMNS_SQL),
+    (plans.purchase_feature_drift, plans.PURCHASE_FEATURE_DRIFT_SQL),
     (plans.skew_class, plans.SKEW_CLASS_SQL),
     (plans.outlier_pct, plans.OUTLIER_PCT_SQL),
     (plans.basket_stats, plans.BASKET_STATS_SQL),
@@ -28,6 +29,19 @@ def test_matches_sql(spark, mid_dir, fn, sql):
     assert_same_rows(fn(spark, mid_dir), sql_frame(mid_dir, sql), rel=1e-9, abs_=1e-9)
 
 
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.profile import distribution_drift
+
+    rows = [(1, 1.0, None, True), (2, 1.0, None, True), (3, 1.0, 5.0, True), (3, 2.0, None, False), (4, 2.0, None, False), (None, 1.0, None, None)]
+    df = spark.createDataFrame(rows, "a int, b double, c double, old boolean")
+    found = {r.column_name: tuple(r)[1:] for r in distribution_drift(df, ["a", "b", "c"], F.col("old")).collect()}
+    assert found["a"][:4] == (3, 2, 2.0, 3.5) and abs(found["a"][4] - 2 / 3) < 1e-12
+    assert found["b"][:3] == (3, 3, 1.0) and abs(found["b"][4] - 2 / 3) < 1e-12
+    assert found["c"] == (1, 0, 5.0, None, None)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_quantiles_rank_within_bound(spark, folder):
     import os

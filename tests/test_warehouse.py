@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -15,6 +16,8 @@ CASES = [
     (plans.order_feed_parse, plans.ORDER_FEED_PARSE_SQL),
     (plans.load_dim_values, plans.LOAD_DIM_VALUES_SQL),
     (plans.raw_event_payload_parse, plans.RAW_EVENT_PAYLOAD_PARSE_SQL),
+    (plans.purchase_event_reconciliation, plans.PURCHASE_EVENT_RECONCILIATION_SQL),
+    (plans.rfm_history_backfill, plans.RFM_HISTORY_BACKFILL_SQL),
     (plans.compact_old_months, plans.COMPACT_OLD_MONTHS_SQL),
     (plans.posts_retention, plans.POSTS_RETENTION_SQL),
 ]
@@ -25,6 +28,42 @@ def test_matches_sql(spark, mid_dir, fn, sql):
     assert_same_rows(fn(spark, mid_dir), sql_frame(mid_dir, sql))
 
 
+def test_every_kind_of_disagreement_with_the_event_log(spark):
+    from shoplens.operators.quality import reconcile_purchases
+
+    day, price = dt.datetime(2024, 5, 1, 23, tzinfo=dt.timezone.utc), Decimal("1.50")
+    own = ("c", "Toys", None, "Mobile", 1, price, price)
+    values = "customer_id string, product_category string, payment_method string, device_type string, quantity int, " \
+             "unit_price decimal(12,2), total_amount decimal(12,2)"
+    tx = spark.createDataFrame([(i, *own, day) for i in range(1, 6)], f"transaction_id long, {values}, transaction_date timestamp")
+    # made-up events: 1 agrees, 2 has none, 3 comes twice and differs once, 4 has a value for a NULL, 5 another day
+    events = [(1, *own, day.date()), (3, *own, day.date()), (3, *own[:4], 2, price, price, day.date()),
+              (4, *own[:2], "Cash", *own[3:], day.date()), (5, *own, dt.date(2024, 5, 2)), (9, *own, day.date()),
+              (9, *own, day.date()), (None, *own, day.date())]
+    events = spark.createDataFrame(events, f"transaction_id long, {values}, transaction_date date")
+    assert sorted(map(tuple, reconcile_purchases(tx, events).collect())) == [
+        (2, "missing_event", 0), (3, "repeated_event", 2), (3, "value_mismatch", 2), (4, "value_mismatch", 1), (5, "value_mismatch", 1),
+        (9, "repeated_event", 2), (9, "unknown_purchase", 2)]
+
+
+def test_history_ends_with_the_newest_snapshot_and_keeps_churn_columns(spark, small_dir):
+    from shoplens.operators import customers, warehouse as loads
+    from shoplens.operators.dashboard import latest_date
+    from shoplens.sources.tables import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    last = latest_date(wh.transactions)
+    history = customers.rfm_history(wh.transactions, wh.customers, [last - dt.timedelta(days=40), last, last - dt.timedelta(days=7)])
+    newest = history.filter(F.col("snapshot_date") == F.lit(last))
+    known = customers.customer_rfm(wh.transactions, last).join(wh.customers, "customer_id", "left_semi")
+    rows = lambda df, columns: sorted(map(str, df.select(*columns).distinct().collect()))
+    assert rows(newest, newest.columns) == rows(known, newest.columns)
+    assert customers.rfm_history(wh.transactions, wh.customers, []).count() == 0
+    merged = loads.upsert_snapshot_partition(loads.measures_for_snapshots(history), wh.rfm)
+    churn = ["customer_id", "snapshot_date", *loads.CHURN_COLUMNS]
+    assert set(rows(wh.rfm, churn)) <= set(rows(merged, churn))
+
+
 def test_feed_dates_are_day_first_and_strict(spark):
     from shoplens.sources.order_feed import parse_date
 
