@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.bits import bit_table
 from shoplens.llm.storage import in_small_batches, sent_if_small, stored
 from shoplens.llm.words import Places, byte_class, find_words, hash_places, mix, text_slices
 
@@ -33,9 +34,6 @@ LONGEST = 4
 FULL_SCORE = 1_000_000
 #: Share of a phrase's occurrences, in percent, from which a longer phrase replaces it.
 REPLACED = 80
-#: Bits of a table for each phrase in it, and at most (128 MB); fuller tables let more rows pass.
-ENTRY_BITS, MOST_BITS = 16, 1 << 30
-_CHUNK_BITS = 1 << 20
 
 _BREAK = byte_class([(ord(c), ord(c)) for c in ".,;:!?"] + [(0x0A, 0x0D)])
 _WORD = ~(_BREAK | byte_class([(0x20, 0x20), (0x09, 0x09)]))
@@ -133,33 +131,6 @@ def _hashed(phrases: DataFrame, size: int) -> DataFrame:
     return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(hashed, "key long")
 
 
-def _bit_table(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for membership in ``keys`` that may also let others pass."""
-    keys = stored(keys, "phrase-hashes")
-    bits = 1 << int(np.clip(np.ceil(np.log2(ENTRY_BITS * max(1, keys.count()))), 16, np.log2(MOST_BITS)))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        places = rows.column("place").to_numpy()
-        chunk = np.zeros(min(bits, _CHUNK_BITS), dtype=np.uint8)
-        chunk[places % _CHUNK_BITS] = 1
-        return pa.table({"chunk": pa.array([int(places[0]) // _CHUNK_BITS]), "bits": pa.array([np.packbits(chunk).tobytes()])})
-
-    place = F.col("key").bitwiseAND(bits - 1)
-    packed = (keys.select(place.alias("place")).distinct().groupBy(F.shiftright("place", 20))
-              .applyInArrow(pack, "chunk long, bits binary").collect())
-    table = np.zeros(bits // 8, dtype=np.uint8)
-    for row in packed:
-        start = row.chunk * _CHUNK_BITS // 8
-        table[start:start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
-    sent = keys.sparkSession.sparkContext.broadcast(table)
-
-    def holds(hashes: np.ndarray) -> np.ndarray:
-        places = hashes & np.uint64(bits - 1)
-        return (sent.value[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-
-    return holds
-
-
 def _score(part: str, rest: str) -> Column:
     # products may pass 64 bits
     return F.expr(f"cast(a as decimal(20, 0)) * {2 * FULL_SCORE} div ({part} + {rest})")
@@ -194,12 +165,12 @@ def _grown(texts: DataFrame, counts: dict[int, DataFrame], pairs: DataFrame, flo
     def above(phrases: DataFrame, value: str) -> DataFrame:
         return phrases.join(floors, "lang").filter(F.col(value) >= F.col("floor")).drop("floor")
 
-    common, scored, known = _bit_table(_hashed(counts[2], 2)), [above(pairs, "cut.score")], counts[1].union(counts[2])
+    common, scored, known = bit_table(_hashed(counts[2], 2)), [above(pairs, "cut.score")], counts[1].union(counts[2])
     last, longer = pairs, []
     for size in range(3, LONGEST + 1):
         # what may still score, and what may replace a phrase that does
-        begins = _bit_table(_hashed(above(last, "bound"), size - 1))
-        ends = _bit_table(_hashed(scored[-1], size - 1))
+        begins = bit_table(_hashed(above(last, "bound"), size - 1))
+        ends = bit_table(_hashed(scored[-1], size - 1))
 
         def wanted(hashes, size=size, begins=begins, ends=ends):
             may = begins(hashes(size - 1, 0)) | ends(hashes(size - 1, 1))
@@ -217,7 +188,7 @@ def _grown(texts: DataFrame, counts: dict[int, DataFrame], pairs: DataFrame, flo
         if not missing.isEmpty():
             for length in range(3, size):
                 parts = missing.filter(F.size(F.split("phrase", " ")) == length)
-                holds = _bit_table(_hashed(parts, length))
+                holds = bit_table(_hashed(parts, length))
                 extra = _count(texts, length, lambda hashes, length=length, holds=holds: holds(hashes(length, 0)))
                 known = known.union(stored(extra.join(parts, ["lang", "phrase"], "left_semi"), "phrases"))
             last = stored(_cuts(found, known), "cuts")
@@ -257,9 +228,9 @@ def best_phrases(docs: DataFrame, count: int = 2000, least: int = 30, text_col:
     texts = in_small_batches(docs).select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     words = stored(_count(texts, 1).filter(f"phrase = '' or a >= {least}"), "words")
     counts = {1: words.filter("phrase <> ''")}
-    frequent = _bit_table(_hashed(counts[1], 1))
+    frequent = bit_table(_hashed(counts[1], 1))
     hashes = _count_hashes(texts, 2, lambda hashes: frequent(hashes(1, 0)) & frequent(hashes(1, 1)))
-    common = _bit_table(hashes.filter(F.col("a") >= least).select("key"))
+    common = bit_table(hashes.filter(F.col("a") >= least).select("key"))
     counts[2] = stored(_count(texts, 2, lambda hashes: common(hashes(2, 0))).filter(F.col("a") >= least), "phrases")
     pairs = stored(_cuts(counts[2], counts[1]), "cuts")
 

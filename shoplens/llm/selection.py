@@ -6,8 +6,11 @@ where the usage differs.  The score of a text is the mean difference of the
 two losses of its words (Moore and Lewis, 2010): below zero, the text is more
 like the target than like the corpus.
 
-The models are tables, so they may grow with the corpus: every word pair of
-every text is counted, and texts are scored by joining their words with them.
+Vocabulary and pairs are what the target uses at least twice.  They are
+counted first, and the corpus-wide count leaves out everything else before it
+is shuffled.  Both models are one table: losses by word, and by pair what it
+changes of them.  A text's losses are sums over that table, so a large table
+is used part by part and no word ever becomes a row.
 """
 
 from collections.abc import Iterator
@@ -18,51 +21,64 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.bits import bit_table
 from shoplens.llm.storage import in_small_batches, sent_if_small, stored
-from shoplens.llm.words import ALPHANUMERIC, Words, hash_words, mix, text_slices
+from shoplens.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
 #: Times that the target uses each word and pair of the shared vocabulary, at least.
 LEAST_USES = 2
 #: Weight of the pair estimate against that of the single word, and what is
 #: added to each word's count.
 PAIR_WEIGHT, ADDED = 0.7, 0.5
+#: Entries of the models that tasks hold at once (some 100 MB).
+PART_ENTRIES = 4_000_000
 MODELS = ("target", "corpus")
 
 
 class Model(NamedTuple):
-    """Losses under both models: of each word after a certain other one
-    (``pairs``), of each word after any other (``words``), and of all words
-    outside the vocabulary (target, corpus)."""
+    """Losses under both models: ``unknown`` of any word outside the vocabulary
+    (target, corpus), and in the table ``changes`` (key, target, corpus) what a
+    known word, and a known pair on top of it, add to that."""
 
-    pairs: DataFrame
-    words: DataFrame
+    changes: DataFrame
     unknown: tuple[float, float]
 
 
-def _words_before(words: Words) -> np.ndarray:
-    """Hash of the word before each word, 0 at a text's start."""
-    before = np.zeros_like(words.hashes)
-    before[1:] = words.hashes[:-1]
-    starts = words.bounds[:-1]
+def _usage(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of every text its own key, the key of its place after
+    the word before it (0 at a text's start), the key of both together, and
+    where each text's words begin."""
+    words, bounds = hash_words(part.column("text"), ALPHANUMERIC)
+    before = np.zeros_like(words)
+    before[1:] = words[:-1]
+    starts = bounds[:-1]
     before[starts[starts < len(before)]] = 0
-    return before
+    after = mix(before ^ np.uint64(0x9E3779B97F4A7C15))
+    return words, after, mix(after ^ words), bounds
 
 
-def _pair_counts(texts: DataFrame, name: str) -> DataFrame:
-    """How often each word follows each other one: (before, word, ``name``)."""
+def _usage_counts(texts: DataFrame, name: str, known=None) -> DataFrame:
+    """Uses of every word, place and pair (key, ``name``), of ``known`` ones only
+    if given; key 0 counts all words.  Pairs come with their word and place."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = hash_words(part.column("text"), ALPHANUMERIC)
-                before = _words_before(words)
-                _, first, uses = np.unique(mix(before) ^ words.hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[first].view(np.int64)), pa.array(words.hashes[first].view(np.int64)), pa.array(uses)],
-                    ["before", "word", "uses"])
+                words, after, pairs, _ = _usage(part)
+                none = np.zeros(1, dtype=np.uint64)
+                yield _rows(none, none, none, np.array([len(words)]))
+                for keys in (words, after, pairs):
+                    unique, first, uses = np.unique(keys, return_index=True, return_counts=True)
+                    held = known(unique) if known else np.ones(len(unique), dtype=bool)
+                    unique, first, uses = unique[held], first[held], uses[held]
+                    pair = keys is pairs
+                    yield _rows(unique, words[first] if pair else np.zeros_like(unique), after[first] if pair else np.zeros_like(unique), uses)
 
-    counts = texts.select("text").mapInArrow(count, "before long, word long, uses long")
-    return stored(counts.groupBy("before", "word").agg(F.sum("uses").alias(name)), f"{name}-pairs")
+    def _rows(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "word", "place", "uses"])
+
+    counts = texts.select("text").mapInArrow(count, "key long, word long, place long, uses long")
+    return stored(counts.groupBy("key", "word", "place").agg(F.sum("uses").alias(name)), f"{name}-usage")
 
 
 def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -73,27 +89,32 @@ def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     wanted = stored(target.select(F.col(id_col).alias("id")).dropna().distinct(), "target-ids")
-    own = _pair_counts(texts.join(sent_if_small(wanted), "id", "left_semi"), "target")
-    pairs = stored(_pair_counts(texts, "corpus").join(own, ["before", "word"], "left").fillna(0, ["target"]), "pairs")
-
-    sums = [F.sum(name).alias(name) for name in MODELS]
-    every = pairs.groupBy("word").agg(*sums)
-    known = stored(every.filter(F.col("target") >= LEAST_USES), "vocabulary")
-    total = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS)).first()
-    inside = known.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in MODELS)).first()
+    own = _usage_counts(texts.join(sent_if_small(wanted), "id", "left_semi"), "target")
+    often = own.filter(F.col("target") >= LEAST_USES)
+    every = _usage_counts(texts, "corpus", bit_table(often.select("key")))
+    usage = stored(often.join(every, ["key", "word", "place"]), "usage")
+
+    # a pair names its word and its place, so what no pair names is a word or a place
+    pairs = usage.filter("place <> 0")
+    single = usage.filter("place = 0 and key <> 0").select("key", *MODELS)
+    places = stored(own.filter("place <> 0").select(F.col("place").alias("key")).distinct(), "places")
+    known = stored(single.join(places, "key", "left_anti"), "vocabulary")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS]
+    inside = known.agg(F.count("*").alias("words"), *sums).first()
+    total = {"target": own.filter("key = 0").agg(sums[0]).first()[0], "corpus": every.filter("key = 0").agg(sums[1]).first()[0]}
     alone = {name: (1 - PAIR_WEIGHT) / (total[name] + ADDED * (inside.words + 1)) for name in MODELS}
 
     def loss(name: str, after: Column | float = 0.0) -> Column:
         return -F.log(after + (F.col(name) + ADDED) * alone[name])
 
-    words = stored(known.select("word", *(loss(name).alias(name) for name in MODELS)), "word-losses")
-    contexts = pairs.groupBy("before").agg(*(F.sum(name).alias(f"{name}_before") for name in MODELS))
-    often = pairs.filter(F.col("target") >= LEAST_USES).select("before", "word", *(F.col(n).alias(f"{n}_pair") for n in MODELS))
-    after = {name: PAIR_WEIGHT * F.col(f"{name}_pair") / F.col(f"{name}_before") for name in MODELS}
-    losses = often.join(contexts, "before").join(known, "word").select(
-        "before", "word", *(loss(name, after[name]).alias(name) for name in MODELS))
-    unknown = tuple(float(-np.log((total[n] - inside[n] + ADDED) * alone[n])) for n in MODELS)
-    return Model(stored(losses, "pair-losses"), words, unknown)
+    unknown = {n: float(-np.log((total[n] - inside[n] + ADDED) * alone[n])) for n in MODELS}
+    words = known.select("key", *((loss(n) - unknown[n]).alias(n) for n in MODELS))
+    contexts = single.select(F.col("key").alias("place"), *(F.col(n).alias(f"{n}_place") for n in MODELS))
+    after = {n: PAIR_WEIGHT * F.col(f"{n}_pair") / F.col(f"{n}_place") for n in MODELS}
+    joined = (pairs.select("key", "word", "place", *(F.col(n).alias(f"{n}_pair") for n in MODELS)).join(contexts, "place")
+              .join(known.withColumnRenamed("key", "word"), "word"))
+    changes = joined.select("key", *((loss(n, after[n]) - loss(n)).alias(n) for n in MODELS))
+    return Model(stored(words.union(changes), "losses"), tuple(unknown.values()))
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,28 +124,38 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``corpus_loss`` (means per word) and ``score``, their difference.  A text
     without words, or a null one, has null losses and a null score.
     """
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                words = hash_words(part.column("text"), ALPHANUMERIC)
-                counts = np.diff(words.bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
-                     pa.array(np.repeat(counts, counts), pa.int64()),
-                     pa.array(_words_before(words).view(np.int64)), pa.array(words.hashes.view(np.int64))],
-                    ["row", "n_words", "before", "word"])
-
     # ids may repeat or be null, so a row is known by its content
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                           F.xxhash64(id_col, text_col).alias("row"))
-    renamed = lambda table, end: table.withColumnsRenamed({name: f"{name}_{end}" for name in MODELS})
-    words = (texts.select("row", "text").mapInArrow(list_words, "row long, n_words long, before long, word long")
-             .join(sent_if_small(renamed(model.pairs, "pair")), ["before", "word"], "left")
-             .join(sent_if_small(renamed(model.words, "word")), "word", "left"))
-    means = [F.avg(F.coalesce(f"{name}_pair", f"{name}_word", F.lit(unknown))).alias(f"{name}_loss")
-             for name, unknown in zip(MODELS, model.unknown, strict=True)]
-    scored = words.groupBy("row").agg(F.max("n_words").alias("n_words"), *means)
+    parts = -(-model.changes.count() // PART_ENTRIES) or 1
+    sums = None
+    for number in range(parts):
+        part = model.changes.filter(F.pmod("key", F.lit(parts)) == number).toArrow()
+        order = np.argsort(part.column("key").to_numpy())
+        table = docs.sparkSession.sparkContext.broadcast([part.column(c).to_numpy()[order] for c in ("key", *MODELS)])
+
+        def add_up(batches: Iterator[pa.RecordBatch], table=table) -> Iterator[pa.RecordBatch]:
+            known, *changes = table.value
+            for batch in batches:
+                for texts in text_slices(batch, "text"):
+                    words, _, pairs, bounds = _usage(texts)
+                    sizes = np.diff(bounds)
+                    rows, found = np.repeat(np.arange(len(sizes)), sizes), np.zeros((2, len(sizes)))
+                    for keys in (words.view(np.int64), pairs.view(np.int64)) if len(known) else ():
+                        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                        held = known[at] == keys
+                        for total, change in zip(found, changes, strict=True):
+                            total += np.bincount(rows[held], change[at[held]], len(sizes))
+                    yield pa.RecordBatch.from_arrays([texts.column("row"), *map(pa.array, (sizes, *found))],
+                                                     ["row", "n_words", *MODELS])
+
+        added = stored(texts.select("row", "text").mapInArrow(add_up, "row long, n_words long, target double, corpus double"),
+                       "text-losses").dropDuplicates(["row"])
+        table.destroy()
+        sums = added if sums is None else sums.union(added)
+    losses = [(F.sum(name) / F.max("n_words") + unknown).alias(f"{name}_loss")
+              for name, unknown in zip(MODELS, model.unknown, strict=True)]
+    scored = sums.filter("n_words > 0").groupBy("row").agg(F.max("n_words").alias("n_words"), *losses)
     return texts.select("id", "row").join(scored, "row", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), "target_loss", "corpus_loss",
         (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
