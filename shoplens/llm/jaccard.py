@@ -25,38 +25,44 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.storage import in_small_batches, sent_if_small, stored
 from shoplens.llm.words import NOT_BLANK, hash_runs, hash_words, mix, text_slices
 
-#: Cells of the table that estimates how common a shingle is (4 MB in all).
-#: The estimate only sets the order of shingles; any order gives the same links.
-CELLS = 1 << 20
+#: The table that estimates how common a shingle is has one cell for so many
+#: bytes of text, so that it tells shingles apart as well in a large corpus, and
+#: at least and at most so many cells (32 MB when sent).  The estimate only sets
+#: the order of shingles; any order gives the same links.
+CELL_BYTES, LEAST_CELLS, MOST_CELLS = 256, 1 << 20, 1 << 25
 _CHUNK = 1 << 14
 
 
 def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     """Approximate frequency class (0 to 31, a logarithm) by hash cell."""
+    wanted = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CELL_BYTES
+    size = min(max(1 << int(wanted).bit_length(), LEAST_CELLS), MOST_CELLS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, dtype=np.int64)
+        cells = np.zeros(size, dtype="<u4")
         for batch in batches:
             for part in text_slices(batch, "text"):
                 shingles = hash_runs(hash_words(part.column("text"), NOT_BLANK), words).hashes
-                cells += np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        chunks = [cells[i:i + _CHUNK].astype("<i8").tobytes() for i in range(0, CELLS, _CHUNK)] if cells.any() else []
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(len(chunks)), pa.int32()),
-                                          "cells": pa.array(chunks, pa.binary())})
+                places, uses = np.unique(shingles & np.uint64(size - 1), return_counts=True)
+                cells[places] += uses.astype("<u4")
+        chunks = [i for i in range(0, size, _CHUNK) if cells[i:i + _CHUNK].any()]
+        yield pa.RecordBatch.from_pydict({
+            "chunk": pa.array([i // _CHUNK for i in chunks], pa.int32()),
+            "cells": pa.array([pa.compress(cells[i:i + _CHUNK], codec="zstd", asbytes=True) for i in chunks], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, chunk = np.zeros(_CHUNK, dtype=np.int64), 0
         for batch in batches:
             chunk = batch.column("chunk")[0].as_py()
             for cells in batch.column("cells"):
-                total += np.frombuffer(cells.as_buffer(), dtype="<i8")
+                total += np.frombuffer(pa.decompress(cells.as_buffer(), 4 * _CHUNK, codec="zstd"), dtype="<u4")
         level = np.minimum(np.log2(total + 1), 31).astype(np.uint8)
         yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()),
                                           "cells": pa.array([level.tobytes()], pa.binary())})
 
     schema = "chunk int, cells binary"
     sums = texts.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema)
-    levels = np.zeros(CELLS, dtype=np.uint8)
+    levels = np.zeros(size, dtype=np.uint8)
     for row in sums.collect():
         levels[row.chunk * _CHUNK:(row.chunk + 1) * _CHUNK] = np.frombuffer(row.cells, dtype=np.uint8)
     return levels
@@ -65,7 +71,7 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 def _ordered_sets(part: pa.RecordBatch, words: int, levels: np.ndarray) -> Iterator[np.ndarray]:
     """Each row's distinct shingles in the global order, rare ones first."""
     shingles, bounds = hash_runs(hash_words(part.column("text"), NOT_BLANK), words)
-    level = levels[(shingles % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64)
+    level = levels[shingles & np.uint64(len(levels) - 1)].astype(np.uint64)
     keys = (level << np.uint64(58)) | (mix(shingles) >> np.uint64(6))
     for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
         yield np.unique(keys[start:stop])
