@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.storage import in_small_batches, stored
 from shoplens.llm.tokens import PieceTokenizer
@@ -28,7 +29,7 @@ _worker: dict[str, PieceTokenizer] = {}
 
 def _tokenizer(path: str) -> PieceTokenizer:
     if path not in _worker:
-        _worker[path] = PieceTokenizer(path)
+        _worker[path] = PieceTokenizer(path, special=True)
     return _worker[path]
 
 
@@ -107,19 +108,21 @@ def _pack_partitions(items: DataFrame, capacity: int, level: int) -> DataFrame:
                 table = table.append_column(name, pa.array(values, pa.int64()))
             yield from table.combine_chunks().to_batches()
 
-    columns = ", ".join(f"{name} {kind}" for name, kind in items.dtypes)
-    return items.mapInArrow(pack, f"{columns}, sequence_id long, offset long, filled long")
+    added = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset", "filled")]
+    return items.mapInArrow(pack, T.StructType([*items.schema, *added]))
 
 
 def pack_sequences(pieces: DataFrame, capacity: int = 2048, spare: int = 0) -> DataFrame:
     """Give every piece a sequence and a place in it.
 
     ``pieces`` needs a column ``length`` (1 to ``capacity``); all other columns
-    are kept.  Adds ``sequence_id`` (any numbers) and ``offset``; the pieces of
+    are kept, whatever their names, but for ``sequence_id`` (any numbers) and
+    ``offset``, which are added; the pieces of
     a sequence follow each other without a gap.  A sequence with at most
     ``spare`` free places is final at once.  An empty table stays empty.
     """
-    first = stored(_pack_partitions(pieces, capacity, 0), "packed")
+    # the pieces' own columns stand apart, as they may have any names
+    first = stored(_pack_partitions(pieces.select("length", F.struct("*").alias("piece")), capacity, 0), "packed")
     left = stored(first.filter(F.col("filled") < capacity - spare)
                   .select(F.col("sequence_id").alias("item"), F.col("filled").alias("length")).distinct(), "underfull")
     moves, level, done = None, 0, False
@@ -141,11 +144,10 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, spare: int = 0) -> D
                       "underfull")
         # sequences that are more than half full cannot be merged with each other
         done = tasks == 1 or left.count() >= count
-    result = first.drop("filled")
     if moves is None:
-        return result
+        return first.select("piece.*", "sequence_id", "offset")
     moves = moves.select(F.col("item").alias("sequence_id"), F.col("sequence_id").alias("next"),
                          F.col("offset").alias("shift"))
-    return result.join(moves, "sequence_id", "left").select(
-        *pieces.columns, F.coalesce("next", "sequence_id").alias("sequence_id"),
+    return first.join(moves, "sequence_id", "left").select(
+        "piece.*", F.coalesce("next", "sequence_id").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))

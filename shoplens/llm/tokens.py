@@ -52,25 +52,34 @@ class PieceTokenizer:
 
     ``path`` names a vocabulary file: ``.json`` as the ``tokenizers`` library
     writes it, or ``.tiktoken`` ranks.  Strings of special tokens in a text
-    are ordinary text.
+    are ordinary text, or with ``special`` the vocabulary's ids for them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
+        self._special: dict[str, bytes] = {}
         if path.endswith(".json"):
             with open(path, encoding="utf-8") as file:
                 model = json.load(file)
-            special = {t["content"] for t in model.get("added_tokens", [])}
+            added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+            if special:
+                self._special = {text: array("I", [number]).tobytes() for text, number in added.items()}
             symbols = _symbol_bytes()
             ranks = {bytes(symbols[c] for c in token): number for token, number in model["model"]["vocab"].items()
-                     if token not in special}
+                     if token not in added}
         else:
             with open(path, "rb") as file:
                 ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
         self._kept = _Kept(self._encoding)
+        self._marks = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
 
     def encode(self, text: str) -> bytes:
+        if self._special and self._marks.search(text):
+            return b"".join(self._special.get(part) or self._encode(part) for part in self._marks.split(text))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if _OTHER.search(text):
             return array("I", self._encoding.encode_ordinary(text)).tobytes()
         if len(self._kept) > KEPT_PIECES:
