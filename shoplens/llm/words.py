@@ -9,6 +9,7 @@ to 64-bit hashes; two different words share a hash with odds of about
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 #: Text bytes handled at once, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 
+_C_LIBRARY = ctypes.CDLL(None)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -55,8 +57,8 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; a
     longer text is a run of its own.
 
-    Workers live on between tasks, and Arrow keeps what it has freed, so that
-    memory goes back to the system after each batch."""
+    Workers live on between tasks, and Arrow and the C library keep what was
+    freed, so that memory goes back to the system after each batch."""
     sizes = np.diff(_bytes_and_offsets(batch.column(column))[1])
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
@@ -66,6 +68,8 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
         start = stop
     pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
 
 
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
