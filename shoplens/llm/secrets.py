@@ -156,7 +156,9 @@ def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col: str =
     # ids may repeat, so a row is known by its content
     row = F.xxhash64(id_col, text_col)
     found = find_secrets(docs.select(row.alias("id"), F.col(text_col).alias("text")), rules, "id", "text")
-    text = F.col(text_col)
+    # the documents' own columns stand apart, as they may have any names
+    apart = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    text = F.col("doc").getField(text_col)
     kept = F.aggregate(
         F.col("found_spans"), F.struct(F.lit(0).alias("upto"), F.lit("").alias("text")),
         lambda seen, span: F.when(
@@ -167,5 +169,6 @@ def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col: str =
         lambda seen: F.concat(seen["text"], F.substring(text, seen["upto"] + 1, F.length(text))))
     spans = stored(found.filter(F.size("spans") > 0).dropDuplicates(["id"])
                    .select(F.col("id").alias("found_row"), F.col("spans").alias("found_spans")), "secret-spans")
-    joined = docs.join(sent_if_small(spans), row == F.col("found_row"), "left")
-    return joined.withColumn(text_col, F.when(F.col("found_spans").isNull(), text).otherwise(kept)).select(*docs.columns)
+    joined = apart.join(sent_if_small(spans), F.col("row") == F.col("found_row"), "left")
+    clean = F.when(F.col("found_spans").isNull(), text).otherwise(kept).alias(text_col)
+    return joined.select(*(clean if name == text_col else F.col("doc").getField(name).alias(name) for name in docs.columns))
