@@ -14,6 +14,12 @@ from shoplens.llm import decontamination, jaccard, packing, queries, secrets, to
 from shoplens.llm.storage import sent_if_small, stored
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Documents as one column ``doc``, whatever their columns' names, beside
+    the hash ``row`` that they are known by, as ids may repeat."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop toxic documents; null and empty texts stay."""
     scored = toxicity.score_texts(docs, queries.toxicity_grammar(spark, docs, tables_dir), score_col="toxicity_score")
@@ -31,19 +37,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     found = stored(groups.groupBy(F.col("id.row").alias("found"), F.col("component_id.row").alias("kept")).count()
                    .filter("found <> kept or count > 1"), "copies")
     repeated = sent_if_small(found.filter("found = kept").select("found"))
-    single = docs.join(sent_if_small(found.select("found")), row == F.col("found"), "left_anti")
-    once = docs.join(repeated, row == F.col("found"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(once).select(*docs.columns)
+    single = _named(docs).join(sent_if_small(found.select("found")), F.col("row") == F.col("found"), "left_anti")
+    once = _named(docs).join(repeated, F.col("row") == F.col("found"), "left_semi").dropDuplicates(["row"])
+    return single.union(once).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark
     item, or a whole shorter item."""
-    row = F.xxhash64("doc_id", "text")
-    index = decontamination.build_index(docs.select(row.alias("row"), "text"), id_col="row")
+    index = decontamination.build_index(_named(docs).select("row", "doc.text"), id_col="row")
     hits = decontamination.search(index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="row")
     bad = stored(hits.filter(F.size("spans") > 0).select("row").distinct(), "contaminated")
-    return docs.join(sent_if_small(bad), row == F.col("row"), "left_anti").select(*docs.columns)
+    return _named(docs).join(sent_if_small(bad), "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
