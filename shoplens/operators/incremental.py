@@ -11,6 +11,7 @@ still incomplete bucket is left for a later refresh.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Callable
 
@@ -31,19 +32,31 @@ def bucket_start(t: dt.datetime, unit: str) -> dt.datetime:
     raise ValueError("unit must be 'day' or 'week'")
 
 
-def refresh_window(as_of: dt.datetime, start_offset: dt.timedelta, end_offset: dt.timedelta,
+class Months(int):
+    """A number of calendar months, as an offset."""
+
+    def before(self, t: dt.datetime) -> dt.datetime:
+        """The same day and time so many months earlier; a day that the month
+        lacks becomes its last one."""
+        month = t.year * 12 + t.month - 1 - self
+        year, month = month // 12, month % 12 + 1
+        return t.replace(year=year, month=month, day=min(t.day, calendar.monthrange(year, month)[1]))
+
+
+def refresh_window(as_of: dt.datetime, start_offset: dt.timedelta | Months, end_offset: dt.timedelta,
                    unit: str) -> tuple[dt.datetime, dt.datetime]:
     """[first bucket start, end) of the whole buckets inside the window."""
     width = dt.timedelta(days=1 if unit == "day" else 7)
-    lo = bucket_start(as_of - start_offset, unit)
-    if lo < as_of - start_offset:
+    start = start_offset.before(as_of) if isinstance(start_offset, Months) else as_of - start_offset
+    lo = bucket_start(start, unit)
+    if lo < start:
         lo += width
     hi = bucket_start(as_of - end_offset, unit)
     return lo, max(lo, hi)
 
 
 def refresh_view(source: DataFrame, build: Callable[[DataFrame], DataFrame], ts_col: str, bucket_col: str,
-                 target: str, as_of: dt.datetime, start_offset: dt.timedelta, end_offset: dt.timedelta,
+                 target: str, as_of: dt.datetime, start_offset: dt.timedelta | Months, end_offset: dt.timedelta,
                  unit: str) -> tuple[dt.datetime, dt.datetime]:
     """Recompute the view's buckets inside the refresh window and replace
     those partitions of ``target`` (dynamic partition overwrite).  ``build``
@@ -66,7 +79,7 @@ VIEW_POLICIES = {
     "daily_sentiment_stats": ("day", dt.timedelta(days=3), dt.timedelta(hours=1)),
     "daily_keyword_stats": ("day", dt.timedelta(days=3), dt.timedelta(hours=1)),
     "rfm_trend_weekly": ("week", dt.timedelta(weeks=5), dt.timedelta(hours=1)),
-    "weekly_risk_summary": ("week", dt.timedelta(days=90), dt.timedelta(hours=1)),
+    "weekly_risk_summary": ("week", Months(3), dt.timedelta(hours=1)),
 }
 
 JOB_RUN = T.StructType([

@@ -17,6 +17,13 @@ def test_job_run_summary_matches_sql(spark, mid_dir):
     assert_same_rows(operations.job_run_summary(spark, mid_dir), sql_frame(mid_dir, operations.JOB_RUN_SUMMARY_SQL))
 
 
+def test_refresh_window_counts_calendar_months():
+    as_of = dt.datetime(2024, 5, 31, 12, tzinfo=dt.timezone.utc)
+    assert inc.Months(3).before(as_of) == dt.datetime(2024, 2, 29, 12, tzinfo=dt.timezone.utc)
+    lo, hi = inc.refresh_window(as_of, inc.Months(3), dt.timedelta(hours=1), "week")
+    assert (lo.date(), hi.date()) == (dt.date(2024, 3, 4), dt.date(2024, 5, 27))
+
+
 def test_refresh_window_takes_whole_buckets():
     as_of = dt.datetime(2025, 1, 1, 0, 30, tzinfo=UTC)
     lo, hi = inc.refresh_window(as_of, dt.timedelta(days=3), dt.timedelta(hours=1), "day")
