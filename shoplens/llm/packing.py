@@ -21,16 +21,10 @@ from pyspark.sql import types as T
 
 from shoplens.llm.storage import in_small_batches, stored
 from shoplens.llm.tokens import PieceTokenizer
+from shoplens.llm.words import release_memory
 
 #: Underfull sequences that one task of a later round packs.
 BINS_PER_TASK = 200_000
-_worker: dict[str, PieceTokenizer] = {}
-
-
-def _tokenizer(path: str) -> PieceTokenizer:
-    if path not in _worker:
-        _worker[path] = PieceTokenizer(path, special=True)
-    return _worker[path]
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
@@ -45,7 +39,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, width = _tokenizer(vocabulary), end_id.to_bytes(4, "little"), 4 * capacity
+        # the vocabulary goes with the task, as its worker lives on
+        tokenizer, end, width = PieceTokenizer(vocabulary, special=True), end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
@@ -61,7 +56,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
                 ["id", "piece", "start", "length", "ids_crc32"])
-        tokenizer.forget()
+        del tokenizer
+        release_memory()
 
     kind = dict(docs.dtypes)[id_col]
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

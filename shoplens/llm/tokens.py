@@ -93,7 +93,3 @@ class PieceTokenizer:
     def token_bytes(self, token: int) -> bytes:
         """The bytes that a token stands for."""
         return self._encoding.decode_single_token_bytes(token)
-
-    def forget(self) -> None:
-        """Free the kept pieces, for a worker that goes on to other tasks."""
-        self._kept.clear()

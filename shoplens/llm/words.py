@@ -53,12 +53,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on between tasks, and
+    Arrow and the C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; a
-    longer text is a run of its own.
-
-    Workers live on between tasks, and Arrow and the C library keep what was
-    freed, so that memory goes back to the system after each batch."""
+    longer text is a run of its own.  Memory is released after each batch."""
     sizes = np.diff(_bytes_and_offsets(batch.column(column))[1])
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
@@ -67,9 +72,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()
-    if hasattr(_C_LIBRARY, "malloc_trim"):
-        _C_LIBRARY.malloc_trim(0)
+    release_memory()
 
 
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
