@@ -64,6 +64,16 @@ def test_history_ends_with_the_newest_snapshot_and_keeps_churn_columns(spark, sm
     assert set(rows(wh.rfm, churn)) <= set(rows(merged, churn))
 
 
+def test_payloads_with_a_repeated_key_are_parsed(spark):
+    # the events are made up for the test
+    payloads = ['{"transaction_id": 5, "quantity": 2, "quantity": 2}', '{"transaction_id": 6, "customer_id": 7}', "[1]"]
+    events = spark.createDataFrame([(i, "purchase_completed", None, p) for i, p in enumerate(payloads)],
+                                   "event_id long, event_type string, event_timestamp timestamp, event_payload string")
+    parsed, quarantine = parse_purchase_events(events)
+    assert sorted((r.transaction_id, r.quantity, r.customer_id) for r in parsed.collect()) == [(5, 2, None), (6, None, None)]
+    assert [r.event_id for r in quarantine.collect()] == [2]
+
+
 def test_feed_dates_are_day_first_and_strict(spark):
     from shoplens.sources.order_feed import parse_date
 
