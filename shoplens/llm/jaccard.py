@@ -11,7 +11,10 @@ sets.
 Chains and large families of copies would make the number of pairs grow with
 the square of the family, so the join runs twice.  The first run verifies
 one promising partner for each class.  The second looks only at pairs that
-are not yet in one component, which loses no link between different ones.
+are not yet in one component, which loses no link between different ones.  A
+large family may also hold many texts that are close to it but not close
+enough; a small bitmap of each set tells how much two sets differ at least, so
+that most such pairs are never formed.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,9 @@ from shoplens.llm.words import NOT_BLANK, hash_runs, hash_words, mix, text_slice
 #: the order of shingles; any order gives the same links.
 CELL_BYTES, LEAST_CELLS, MOST_CELLS = 256, 1 << 20, 1 << 25
 _CHUNK = 1 << 14
+#: Bits that sum up a shingle set: each tells whether an odd number of its
+#: shingles fall on it.  Two sets differ in at least as many shingles as bits.
+PARITY_BITS = 512
 
 
 def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
@@ -77,30 +83,38 @@ def _ordered_sets(part: pa.RecordBatch, words: int, levels: np.ndarray) -> Itera
         yield np.unique(keys[start:stop])
 
 
+def _parities(keys: np.ndarray) -> np.ndarray:
+    odd = np.bincount((keys & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signed(values) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.uint64).view(np.int64))
 
 
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
+
+
 def _prefixes(texts: DataFrame, words: int, percent: int, levels) -> DataFrame:
-    """Per row: size and signature of its shingle set, and its prefix."""
+    """Per row: size, signature and parities of its shingle set, and its prefix."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sizes, signs, prefixes = [], [], []
+                sizes, signs, bits, prefixes = [], [], [], []
                 for keys in _ordered_sets(part, words, levels.value):
                     size = len(keys)
                     sizes.append(size)
                     signs.append(int(mix(keys).sum()) if size else 0)
+                    bits.append(_parities(keys))
                     prefixes.append(keys[:size - -(-percent * size // 100) + 1].view(np.int64))
-                ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("row"), pa.array(sizes, pa.int64()), _signed(signs),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))],
-                    ["id", "row", "size", "sign", "prefix"])
+                     _lists(bits), _lists(prefixes)], ["id", "row", "size", "sign", "bits", "prefix"])
 
     kind = dict(texts.dtypes)["id"]
-    return texts.mapInArrow(sign, f"id {kind}, row long, size long, sign long, prefix array<long>")
+    return texts.mapInArrow(sign, f"id {kind}, row long, size long, sign long, bits array<long>, prefix array<long>")
 
 
 def _sets(texts: DataFrame, words: int, levels) -> DataFrame:
@@ -161,9 +175,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # equal sets have equal prefixes, so any row can stand for its class
     classes = stored(signed.filter("size > 0").drop("id").dropDuplicates(["sign", "size"])
                      .withColumn("family", F.xxhash64("size", "prefix")), "classes")
-    groups = classes.select("family", "size", "sign")
+    groups = classes.select("family", "size", "sign", "bits")
     families = stored(groups.groupBy("family").agg(F.min("sign").alias("sign"), F.count("*").alias("members")), "families")
-    others = stored(groups.join(families.filter("members > 1").select("family", F.col("sign").alias("head")), "family")
+    others = stored(groups.drop("bits").join(families.filter("members > 1").select("family", F.col("sign").alias("head")), "family")
                     .filter("sign <> head").select("sign", "head"), "members")
     heads = classes.join(sent_if_small(others.select("sign")), "sign", "left_anti")
     postings = heads.select("family", "size", F.posexplode("prefix").alias("at", "key"))
@@ -196,18 +210,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(first)
 
     # second run: what shares a prefix shingle across components
-    members = stored(groups.select("family", "size", "sign").join(found.withColumnRenamed("node", "sign"), "sign", "left")
+    members = stored(groups.join(found.withColumnRenamed("node", "sign"), "sign", "left")
                      .withColumn("component", F.coalesce("component", "sign")), "members")
-    spread = members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = shared.select("key", "family", "size", "at").join(spread, "family")
-    mixed = placed.groupBy("key").agg(F.min("low").alias("first"), F.max("high").alias("last")).filter("first <> last")
-    placed = stored(placed.join(mixed.select("key"), "key"), "postings")
+    # the bits of one set say nothing about a family of several
+    spread = stored(members.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                  F.when(F.count("*") == 1, F.first("bits")).alias("bits")), "spread")
+    placed = shared.select("key", "family", "size", "at")
+    mixed = (placed.join(spread.drop("bits"), "family").groupBy("key")
+             .agg(F.min("low").alias("first"), F.max("high").alias("last")).filter("first <> last"))
+    placed = stored(placed.join(mixed.select("key"), "key").join(spread, "family"), "postings")
     a, b = placed.alias("a"), placed.alias("b")
     # where the first shared shingle stands bounds how much two sets can share, and
     # since rare shingles come first, texts with many words of their own drop out here
+    differing = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in range(PARITY_BITS // 64))
     fits = f"""(a.size, a.family) < (b.size, b.family) and not (a.low = b.high and a.high = b.low)
         and a.size * 100 >= {percent} * b.size
-        and {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""
+        and {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)
+        and coalesce({100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size), true)"""
     pairs = (a.join(b, F.col("a.key") == F.col("b.key")).filter(fits)
              .select(F.col("a.family").alias("family"), F.col("b.family").alias("other")).distinct())
     own = spread.filter("low <> high").select("family", F.col("family").alias("other"))
