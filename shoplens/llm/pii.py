@@ -68,7 +68,7 @@ def rule_spans(text: str) -> list[Span]:
 
 def word_shape(word: str) -> str:
     """Digits as their number, letters as ``x``, all else as it is: ``(3)-4``."""
-    word = re.sub(r"[^\W\d_]+", "x", word[:64].strip(_EDGES.replace("(", "").replace(")", "")))
+    word = re.sub(r"[^\W\d_]+", "x", word.strip(_EDGES.replace("(", "").replace(")", "")))
     return re.sub("[0-9]+", lambda run: str(min(len(run[0]), 20)), word)
 
 

@@ -2,7 +2,7 @@
 
 Three small transducers work one after the other.  The first maps words to
 symbols: insult, threat, target, negation, reporting verb or other.  The
-second reads the symbols around an insult or threat within its clause and
+second reads the symbols of the whole clause around an insult or threat and
 names the kind of clause: plain, aimed at somebody, negated or reported.  The
 third gives the kind its weight.  A lone word has no score of its own.
 
@@ -13,6 +13,7 @@ how often each kind of clause marks a toxic text.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from zlib import crc32
@@ -27,11 +28,10 @@ from shoplens.llm.storage import in_small_batches, stored
 
 #: Most labelled texts that are read to learn from.
 TRAINING_TEXTS = 20_000
-#: Different surroundings that a learned word needs, its least share in toxic
-#: texts, and the most learned entries.
+#: Different surroundings that a learned word needs, and its least share in
+#: toxic texts.
 LEAST_PLACES = 8
 LEAST_SHARE = 0.98
-MOST_ENTRIES = 5_000
 #: Lengths of word beginnings that are learned; 0 is the whole word.
 STEMS = (0, 4, 5, 6)
 
@@ -46,14 +46,13 @@ SYMBOLS = {
 }
 #: How many words a negation or a reporting verb reaches forward.
 REACH = 3
-#: Words before and after an insult that are read, as far as its clause goes.
-AROUND = 8
 #: Toxic texts among how many, which each kind of clause is taken to have
 #: marked before any label is read.
 PRIOR = {"threat": (9, 10), "aimed": (9, 10), "plain": (7, 10), "reported": (2, 10), "negated": (1, 10), "none": (1, 50)}
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_ENDS = ".!?;:\n"
+_CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 
 def word_symbols() -> dict[str, str]:
@@ -99,25 +98,35 @@ class Grammar:
             self._finder.add_word(phrase.strip(), (phrase.strip(), "threat", True))
         self._finder.make_automaton()
 
-    def _kind(self, text: str, first: int, last: int, symbol: str) -> str:
-        before = _CLAUSE_END.split(text[max(0, first - 12 * AROUND):first])[-1]
-        after = _CLAUSE_END.split(text[last:last + 12 * AROUND], maxsplit=1)[0]
-        state = "open"
-        for word in _WORD.findall(before)[-AROUND:]:
-            state = self._machine[state, self._symbols.get(word, "other")]
-        state = self._machine[state, symbol]
-        for word in _WORD.findall(after)[:AROUND]:
-            state = self._machine.get((state, self._symbols.get(word, "other")), state)
-        return state
+    def _clause(self, text: str, start: int, stop: int) -> tuple[list[int], list[str], int]:
+        """Where the words of a clause begin, the state before each of them and
+        at the end, and where its last target begins (-1: none)."""
+        places, states, target = [], ["open"], -1
+        for word in _WORD.finditer(text, start, stop):
+            symbol = self._symbols.get(word[0], "other")
+            places.append(word.start())
+            states.append(self._machine[states[-1], symbol])
+            if symbol == "target":
+                target = word.start()
+        return places, states, target
 
     def kinds(self, text: str) -> Counter:
         """How many clauses of each kind a text holds."""
         text, found = text.lower(), Counter()
+        start, stop, clause = 0, -1, None
         for end, (entry, symbol, whole) in self._finder.iter(text):
             first, last = end + 1 - len(entry), end + 1
             if (first and text[first - 1].isalnum()) or (whole and text[last:last + 1].isalnum()):
                 continue
-            found[self._kind(text, first, last, symbol)] += 1
+            if first > stop:
+                # entries come in the order of their ends and never reach over a clause
+                start = max(text.rfind(mark, stop + 1, first) for mark in CLAUSE_ENDS) + 1 or stop + 1
+                following = _CLAUSE_END.search(text, last)
+                stop = following.start() if following else len(text)
+                clause = self._clause(text, start, stop)
+            places, states, target = clause
+            kind = self._machine[states[bisect_left(places, first)], symbol]
+            found[self._machine.get((kind, "target"), kind) if target >= last else kind] += 1
         return found
 
     def score(self, text: str) -> float:
@@ -151,7 +160,7 @@ def learn_lexicon(training: DataFrame) -> list[str]:
     toxic = training.filter("toxic = 1").select("text")
     common = (toxic.mapInArrow(toxic_places, "entry string, place long").distinct().groupBy("entry").count()
               .filter(F.col("count") >= LEAST_PLACES))
-    counts = {row.entry: row["count"] for row in common.orderBy(F.desc("count"), "entry").limit(20 * MOST_ENTRIES).collect()}
+    counts = {row.entry: row["count"] for row in common.collect()}
     wanted = training.sparkSession.sparkContext.broadcast(frozenset(counts))
 
     def clean_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +175,7 @@ def learn_lexicon(training: DataFrame) -> list[str]:
     clean = training.filter("toxic = 0").select("text").mapInArrow(clean_places, "entry string, texts long")
     against = {row.entry: row.texts for row in clean.groupBy("entry").agg(F.sum("texts").alias("texts")).collect()}
     sure = [e for e, n in counts.items() if n >= LEAST_SHARE * (n + against.get(e, 0))]
-    return sorted(sure, key=lambda e: (-counts[e], e))[:MOST_ENTRIES]
+    return sorted(sure, key=lambda e: (-counts[e], e))
 
 
 def _clause_kinds(texts: DataFrame, grammar) -> DataFrame:
