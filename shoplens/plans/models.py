@@ -106,6 +106,14 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.kmeans_sweep(points)
 
 
+def component_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separation of customers for 3 to 8 principal components and 3 or 4
+    clusters, to choose the settings of the segmentation."""
+    wh = _wh(spark, tables_dir)
+    scaled = segments.segment_matrix(wh.transactions, wh.customers).scaled
+    return segments.component_grid(scaled, segments.fit_components(scaled))
+
+
 def _segmentation(spark: SparkSession, tables_dir: str) -> tuple[SavedModel, DataFrame]:
     """The segmentation model, fitted on the given tables and saved with the
     profile, sizes and shares of its clusters, and the customers' raw feature

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.ml import features, segments
 from shoplens.plans import models as plans
 from tests.compare import assert_same_rows, sql_frame
 
@@ -157,13 +158,51 @@ def test_clv_predictions_and_batch_scoring(spark, small_dir):
     assert (both["predicted_clv_90d"] == both["predicted_clv_90d_batch"]).all()
 
 
-def test_component_grid_covers_every_pair(spark, small_dir):
-    from shoplens.ml import segments
-    from shoplens.sources.tables import Warehouse
+def plain_silhouettes(x, labels):
+    """The definition, one point at a time."""
+    values = []
+    for i, own in enumerate(labels):
+        far = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        others = [far[labels == c].mean() for c in set(labels) - {own}]
+        if (labels == own).sum() == 1 or not others:
+            values.append(0.0)
+            continue
+        a, b = far[labels == own].sum() / ((labels == own).sum() - 1), min(others)
+        values.append((b - a) / max(a, b))
+    return values
+
+
+@pytest.mark.parametrize("block", [250_000, 25])
+def test_silhouettes_of_several_clusterings(spark, monkeypatch, block):
+    monkeypatch.setattr(segments, "BLOCK_POINTS", block)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3)).round(1)  # some points are equal
+    labels = {"halves": (x[:, 0] > 0).astype(int), "gap": np.where(x[:, 1] > 0, 3, 1), "one": np.zeros(300, int)}
+    labels["gap"][7] = 0  # alone in its cluster
+    rows = [(f"c{i}", *map(float, x[i]), *(int(v[i]) for v in labels.values())) for i in range(300)]
+    points = spark.createDataFrame(rows, "customer_id string, x double, y double, z double, halves int, gap int, one int")
+    used = {"halves": 3, "gap": 2, "one": 1}
+    found = segments.silhouettes(points, ["x", "y", "z"], used).toPandas().set_index("customer_id")
+    assert len(found) == 300
+    for name, n in used.items():
+        got = found[f"silhouette_{name}"].loc[[f"c{i}" for i in range(300)]]
+        assert np.allclose(got, plain_silhouettes(x[:, :n], labels[name]), atol=1e-12)
+
+
+def test_component_grid_compares_every_pair(spark):
+    # three groups far apart in the first two features; the others are noise
+    rng = np.random.default_rng(6)
+    x = rng.normal(scale=0.2, size=(240, len(features.SEGMENT_FEATURES)))
+    x[:, :2] += np.array([[0, 0], [9, 0], [0, 9]])[np.arange(240) % 3]
+    scaled = spark.createDataFrame([(f"c{i}", *map(float, row)) for i, row in enumerate(x)],
+                                   ["customer_id", *features.SEGMENT_FEATURES])
+    grid = segments.component_grid(scaled, segments.fit_components(scaled), (3, 5), (3, 4), starts=3).toPandas()
+    assert list(zip(grid["n_pc"], grid["k"])) == [(3, 3), (3, 4), (5, 3), (5, 4)]
+    assert list(grid["best"]) == [True, False, False, False]
+    centred = x - x.mean(axis=0)
+    values, vectors = np.linalg.eigh(np.cov(centred, rowvar=False))
+    for n in (3, 5):
+        row = grid[(grid["n_pc"] == n) & (grid["k"] == 3)].iloc[0]
+        assert row["variance_explained"] == pytest.approx(values[-n:].sum() / values.sum())
+        assert row["silhouette"] == pytest.approx(np.mean(plain_silhouettes(centred @ vectors[:, -n:], np.arange(240) % 3)), abs=6e-5)
 
-    wh = Warehouse(spark, small_dir)
-    scaled = segments.segment_matrix(wh.transactions, wh.customers).scaled
-    comps = segments.fit_components(scaled)
-    grid = segments.component_grid(scaled, comps, [3, 5], [3, 4], starts=1).toPandas()
-    assert sorted(zip(grid["components"], grid["k"])) == [(3, 3), (3, 4), (5, 3), (5, 4)]
-    assert grid["silhouette"].between(-1, 1).all() and (grid["cost"] > 0).all()
