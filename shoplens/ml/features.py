@@ -88,20 +88,25 @@ def clv_dates(cutoff: dt.date) -> tuple[dt.date, dt.date]:
     return train_end, back(train_end, 3)
 
 
+def _spend(when: Column) -> Column:
+    """A customer's spend in the purchases for which ``when`` holds."""
+    return F.coalesce(F.sum(F.when(when, F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)")
+
+
+def _day_after(day: dt.date) -> Column:
+    """The first moment after ``day`` (UTC), which the scan can filter by."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1))
+
+
 def clv_windows(tx: DataFrame, cutoff: dt.date) -> DataFrame:
     """Per customer: spend after train_end (target), in (mid, train_end]
     (q1) and up to mid (q2, all earlier history)."""
     train_end, mid = clv_dates(cutoff)
     d = day_of("transaction_date")
-    zero = F.lit(0).cast("decimal(22,2)")
-
-    def spend(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("total_amount"))), zero).cast("decimal(22,2)")
-
     agg = tx.groupBy("customer_id").agg(
-        spend(d > F.lit(train_end)).alias("clv_target"),
-        spend((d > F.lit(mid)) & (d <= F.lit(train_end))).alias("clv_q1"),
-        spend(d <= F.lit(mid)).alias("clv_q2"),
+        _spend(d > F.lit(train_end)).alias("clv_target"),
+        _spend((d > F.lit(mid)) & (d <= F.lit(train_end))).alias("clv_q1"),
+        _spend(d <= F.lit(mid)).alias("clv_q2"),
         F.count_if(d > F.lit(train_end)).alias("_n_target"))
     return agg.select("customer_id", F.lit(cutoff).alias("cutoff"), F.lit(train_end).alias("train_end"),
                       F.lit(mid).alias("mid_point"), "clv_target", "clv_q1", "clv_q2",
@@ -116,10 +121,9 @@ CLV_FEATURE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "avg_o
 
 def clv_features(tx: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
     """Features of customers with purchases up to train_end, with their
-    earlier-window spend and its growth."""
-    train_end, _ = clv_dates(cutoff)
-    hist = tx.filter(F.col("transaction_date") < F.lit(dt.datetime(
-        train_end.year, train_end.month, train_end.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)))
+    earlier-window spend and its growth, from one aggregate over these purchases."""
+    train_end, mid = clv_dates(cutoff)
+    hist = tx.filter(F.col("transaction_date") < _day_after(train_end))
     agg = hist.groupBy("customer_id").agg(
         F.max(day_of("transaction_date")).alias("_last"),
         # transaction_id is the table's unique key, so counting it counts distinct purchases
@@ -134,12 +138,11 @@ def clv_features(tx: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFr
         F.avg("customer_rating").cast("double").alias("avg_rating"),
         F.avg("delivery_time_days").cast("double").alias("avg_delivery"),
         F.count(F.lit(1)).alias("_n"),
+        _spend(F.col("transaction_date") >= _day_after(mid)).cast("double").alias("clv_q1"),
+        _spend(F.col("transaction_date") < _day_after(mid)).cast("double").alias("clv_q2"),
         _mode("product_category").alias("top_category"), _mode("device_type").alias("top_device"),
         _mode("payment_method").alias("top_payment"))
-    windows = clv_windows(tx, cutoff).select("customer_id", F.col("clv_q2").cast("double"),
-                                             F.col("clv_q1").cast("double"))
-    out = (agg.join(customers.select("customer_id", "age", "gender"), "customer_id", "left")
-           .join(windows, "customer_id", "left"))
+    out = agg.join(customers.select("customer_id", "age", "gender"), "customer_id", "left")
     std = F.col("_std")
     return out.select(
         "customer_id", F.datediff(F.lit(train_end), F.col("_last")).alias("recency"),
@@ -147,16 +150,16 @@ def clv_features(tx: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFr
         F.when(std.isNull() | F.isnan(std), F.lit(0.0)).otherwise(std).alias("std_order_value"),
         "avg_discount", "avg_qty", "avg_session", "avg_pages", "avg_rating", "avg_delivery", "age",
         (F.col("_n") >= 2).cast("int").alias("is_returning"), "top_category", "top_device", "top_payment", "gender",
-        F.coalesce("clv_q2", F.lit(0.0)).alias("clv_q2"), F.coalesce("clv_q1", F.lit(0.0)).alias("clv_q1"),
-        (F.coalesce("clv_q1", F.lit(0.0)) - F.coalesce("clv_q2", F.lit(0.0))).alias("clv_growth"))
+        "clv_q2", "clv_q1", (F.col("clv_q1") - F.col("clv_q2")).alias("clv_growth"))
 
 
 def clv_training_set(tx: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
     """clv_features of customers who also bought in the target window, with
-    their target spend."""
-    windows = clv_windows(tx, cutoff).filter("has_target").select(
-        "customer_id", F.col("clv_target").cast("double"))
-    return clv_features(tx, customers, cutoff).join(windows, "customer_id", "inner")
+    their target spend.  Features and targets read different purchases, so
+    none is read twice."""
+    later = tx.filter(F.col("transaction_date") >= _day_after(clv_dates(cutoff)[0]))
+    targets = later.groupBy("customer_id").agg(_spend(F.lit(True)).cast("double").alias("clv_target"))
+    return clv_features(tx, customers, cutoff).join(targets, "customer_id", "inner")
 
 
 # Segmentation feature matrix: numeric behaviour features, then encoded favourites.

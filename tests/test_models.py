@@ -20,6 +20,12 @@ def test_matches_sql(spark, mid_dir, fn, sql):
     assert_same_rows(fn(spark, mid_dir), sql_frame(mid_dir, sql), rel=1e-9, abs_=1e-9)
 
 
+def test_value_features_read_each_purchase_once(spark, small_dir):
+    for fn, scans in ((plans.clv_features, 1), (plans.clv_training_set, 2)):
+        plan = fn(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("total_amount") and sum("Relation" in line and "total_amount" in line for line in plan.splitlines()) == scans
+
+
 @pytest.fixture(scope="module")
 def matrix(spark, small_dir):
     return plans.segmentation_preprocess(spark, small_dir).toPandas()
