@@ -1,13 +1,14 @@
 """Column profiling of purchases and of the raw order export.
 
-Wide per-column statistics are computed on an unpivoted (column_name, value)
-frame so that one aggregation covers every column, grouped by column name;
-exact quantiles use :mod:`shoplens.functions.quantiles`, which never gathers
+Per-column statistics come from one aggregate over the rows as they are, whose
+single result row is then turned into one row per column; exact quantiles use :mod:`shoplens.functions.quantiles`, which never gathers
 a column's values in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +22,24 @@ PURCHASE_NUMERIC = ["quantity", "unit_price", "discount_amount", "total_amount",
 FEED_CATEGORICAL = ["Gender", "City", "Product_Category", "Payment_Method", "Device_Type"]
 
 
+def _per_column(df: DataFrame, columns: list[str], figures: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per column: its name and ``figures``, aggregates of that column."""
+    wide = df.agg(*[F.struct(*[figure(c).alias(name) for name, figure in figures.items()]).alias(c) for c in columns])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), *[F.col(c)[name].alias(name) for name in figures])
+                               for c in columns]))
+    return wide.select(rows.alias("r")).select("r.*")
+
+
+def _number(column: str) -> Column:
+    return F.col(column).cast("double")
+
+
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std (NULL below 2 values), min, exact quartiles and
     max per column, NULLs ignored."""
-    long = unpivot_values(df, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    moments = _per_column(df, columns, {
+        "count": F.count, "mean": lambda c: F.avg(_number(c)), "std": lambda c: F.stddev_samp(_number(c)),
+        "min": lambda c: F.min(_number(c)), "max": lambda c: F.max(_number(c))}).filter(F.col("count") > 0)
     moments = moments.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
     quarts = quantile_columns(df, columns, [0.25, 0.5, 0.75], prefix="p")
     return moments.join(quarts, "column_name", "left").select(
@@ -37,9 +49,8 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def skew_class(df: DataFrame, columns: list[str]) -> DataFrame:
     """Sample-adjusted skewness G1 = g1 * sqrt(n(n-1)) / (n-2) per column and
     its class: extreme (|G1| > 1), normal (|G1| <= 0.5) or skewed."""
-    long = unpivot_values(df, columns)
-    m = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), F.skewness("value").alias("g1"),
-                                        F.var_pop("value").alias("m2"))
+    m = _per_column(df, columns, {"n": F.count, "g1": lambda c: F.skewness(_number(c)),
+                                  "m2": lambda c: F.var_pop(_number(c))}).filter("n > 0")
     n = F.col("n").cast("double")
     adj = F.when((F.col("n") >= 3) & (F.col("m2") > 0),
                  F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
@@ -63,14 +74,11 @@ def outlier_pct(df: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", "fold",
         (F.col("q25") - F.col("fold") * (F.col("q75") - F.col("q25"))).alias("lower"),
         (F.col("q75") + F.col("fold") * (F.col("q75") - F.col("q25"))).alias("upper"))
-    # every row, NULL values included, so the share is over all rows
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
-    long = df.select(pairs.alias("_r")).select("_r.*")
-    # fences: one row per profiled column, a proven small table
-    flagged = long.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outliers"))
+    # all fences in one row, so that every purchase is read once, as it is
+    bounds = fences.agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("lower", "upper")))).alias("_bounds"))
+    flagged = _per_column(df.select(*columns).crossJoin(F.broadcast(bounds)), columns, {
+        "rows": lambda c: F.count(F.lit(1)),
+        "outliers": lambda c: F.count_if((_number(c) < F.col("_bounds")[c]["lower"]) | (_number(c) > F.col("_bounds")[c]["upper"]))})
     out = fences.join(flagged, "column_name", "left")
     pct = F.bround(F.try_divide(F.coalesce(F.col("outliers"), F.lit(0)).cast("decimal(20,0)") * 100,
                                 F.col("rows").cast("decimal(20,0)")), 2).cast("double")
