@@ -7,6 +7,9 @@ only the buckets lying wholly inside the refresh window
 buckets, and replaces exactly those partitions: older buckets keep their
 values (late rows beyond ``start_offset`` are not picked up) and the newest,
 still incomplete bucket is left for a later refresh.
+
+Late rows of any age are followed up by name instead: the buckets that new
+rows belong to are noted in a log, and exactly those are computed again.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.expressions import day_of, monday_of
+from ..session import cut_lineage
+
 UTC = dt.timezone.utc
 
 
@@ -74,6 +81,47 @@ def refresh_view(source: DataFrame, build: Callable[[DataFrame], DataFrame], ts_
     return lo, hi
 
 
+def log_touched(new_rows: DataFrame, view: str, ts_col: str, unit: str, log: str) -> None:
+    """Note in the table ``log`` which buckets of ``view`` the new source rows belong to."""
+    bucket = day_of(ts_col) if unit == "day" else monday_of(ts_col)
+    (new_rows.select(F.lit(view).alias("view"), bucket.alias("bucket")).distinct()
+     .write.mode("append").partitionBy("view").parquet(log))
+
+
+def touched_buckets(spark: SparkSession, log: str, view: str) -> list[dt.date]:
+    """The buckets noted for ``view``, oldest first (at most one per day)."""
+    noted = spark.read.schema("bucket date, view string").parquet(log).filter(F.col("view") == view)
+    return [r["bucket"] for r in noted.select("bucket").distinct().orderBy("bucket").collect()]
+
+
+def _in_buckets(source: DataFrame, ts_col: str, buckets: list[dt.date], unit: str) -> Column:
+    """Whether a row lies in one of ``buckets``, as time ranges that reach the scan."""
+    width, ranges = dt.timedelta(days=1 if unit == "day" else 7), []
+    for start in buckets:
+        if ranges and ranges[-1][1] == start:
+            ranges[-1][1] = start + width
+        else:
+            ranges.append([start, start + width])
+    is_date = dict(source.dtypes)[ts_col] == "date"
+    edge = F.lit if is_date else lambda d: F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=UTC))
+    return reduce(Column.__or__, [(F.col(ts_col) >= edge(lo)) & (F.col(ts_col) < edge(hi)) for lo, hi in ranges], F.lit(False))
+
+
+def refresh_buckets(source: DataFrame, build: Callable[[DataFrame], DataFrame], ts_col: str, bucket_col: str,
+                    target: str, buckets: list[dt.date], unit: str) -> None:
+    """Recompute the named buckets of a stored view from the source rows of
+    their days, and replace exactly those partitions of ``target``.  A bucket
+    for which the view no longer has rows becomes empty."""
+    if not buckets:
+        return
+    fresh = cut_lineage(build(source.filter(_in_buckets(source, ts_col, buckets, unit))))
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(bucket_col).parquet(target))
+    filled = {r[0] for r in fresh.select(bucket_col).distinct().collect()}
+    for bucket in set(buckets) - filled:
+        fresh.drop(bucket_col).limit(0).write.mode("overwrite").parquet(f"{target}/{bucket_col}={bucket}")
+
+
 # Refresh policies of the summary views: (unit, start_offset, end_offset).
 VIEW_POLICIES = {
     "daily_sentiment_stats": ("day", dt.timedelta(days=3), dt.timedelta(hours=1)),

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.expressions import day_of
 from ..functions.quantiles import quantile_columns, running_counts, unpivot_values
 
 # Numeric purchase columns that are profiled.
@@ -166,3 +167,41 @@ def distribution_drift(df: DataFrame, columns: list[str], is_baseline: Column) -
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(found, "column_name", "left").fillna(0, [f"{s}_count" for s in sides]).select(
         "column_name", "baseline_count", "current_count", "baseline_mean", "current_mean", "drift")
+
+
+#: Size of a stored quantile sketch.  Ranks read from it are off by less than
+#: 0.5 % of the values in 99 of 100 cases, and by 1 % practically never.
+SKETCH_SIZE = 1000
+
+
+def monthly_summaries(df: DataFrame, columns: list[str], ts_col: str = "transaction_date") -> DataFrame:
+    """Per month and column what a profile of any range of months needs:
+    count, exact sum, extremes and a quantile sketch of some 20 kB, NULLs ignored."""
+    figures = {"count": F.count, "total": lambda c: F.sum(F.col(c).cast("decimal(20,4)")),
+               "min": lambda c: F.min(_number(c)), "max": lambda c: F.max(_number(c)),
+               "sketch": lambda c: F.kll_sketch_agg_double(_number(c), SKETCH_SIZE)}
+    wide = df.groupBy(F.trunc(day_of(ts_col), "month").alias("month")).agg(
+        *[F.struct(*[figure(c).alias(name) for name, figure in figures.items()]).alias(c) for c in columns])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("figures")) for c in columns]))
+    return wide.filter("month is not null").select("month", rows.alias("r")).select("month", "r.column_name", "r.figures.*")
+
+
+def profile_month_ranges(summaries: DataFrame) -> DataFrame:
+    """Profile every range of months (first to last, both included) from
+    :func:`monthly_summaries` alone: count, mean, extremes and approximate quartiles.
+
+    Each summary joins the ranges that begin at or before its month; running
+    over a beginning's months then merges every sketch once per range.
+    """
+    earlier = Window.partitionBy("column_name").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    begun = (summaries.withColumn("beginnings", F.collect_list("month").over(earlier))
+             .withColumn("first_month", F.explode("beginnings")))
+    range_ = Window.partitionBy("column_name", "first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    merged = begun.select(
+        "first_month", F.col("month").alias("last_month"), "column_name", F.sum("count").over(range_).alias("count"),
+        F.sum("total").over(range_).alias("total"), F.min("min").over(range_).alias("min"),
+        F.max("max").over(range_).alias("max"), F.kll_merge_agg_double("sketch").over(range_).alias("sketch"))
+    quartiles = [F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(f"p{round(100 * p)}")
+                 for p in (0.25, 0.5, 0.75)]
+    return merged.select("first_month", "last_month", "column_name", "count",
+                         F.try_divide(F.col("total").cast("double"), F.col("count")).alias("mean"), "min", *quartiles, "max")

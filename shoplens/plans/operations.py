@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import customers, posts
-from ..operators.incremental import VIEW_POLICIES, refresh_view
+from ..operators.incremental import VIEW_POLICIES, log_touched, refresh_buckets, refresh_view, touched_buckets
 from ..operators.incremental import job_run_summary as summarize_runs
 from ..session import fresh_dir, use_utc
 from ..sources.tables import Warehouse
@@ -33,6 +33,19 @@ def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_runs(Warehouse(use_utc(spark), tables_dir).job_runs)
 
 
+def _source(wh: Warehouse, bucket: str) -> tuple[DataFrame, str, str]:
+    """What a view is built from, and the columns that date its rows and their arrival."""
+    return (wh.posts, "created_at", "processed_at") if bucket == "day" else (wh.rfm, "snapshot_date", "computed_at")
+
+
+def _report(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of a stored view in the columns that all views share."""
+    _, bucket, item, count, mean = SUMMARY_VIEWS[name]
+    return rows.select(
+        F.lit(name).alias("view"), F.col(bucket).alias("bucket"), F.col(item).alias("item"),
+        (F.col(count) if count else F.lit(None)).cast("long").alias("source_rows"), F.col(mean).alias("avg_value"))
+
+
 def refresh_summary_views(spark: SparkSession, tables_dir: str,
                           filled: dt.datetime = dt.datetime(2024, 12, 30, tzinfo=UTC),
                           as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
@@ -41,19 +54,51 @@ def refresh_summary_views(spark: SparkSession, tables_dir: str,
     view's refresh window are computed again.  Returns all views in one report."""
     wh = Warehouse(use_utc(spark), tables_dir)
     root, reports = fresh_dir(spark, "summary-views"), []
-    for name, (build, bucket, item, count, mean) in SUMMARY_VIEWS.items():
-        source, time, arrival = ((wh.posts, "created_at", "processed_at") if bucket == "day"
-                                 else (wh.rfm, "snapshot_date", "computed_at"))
+    for name, (build, bucket, *_) in SUMMARY_VIEWS.items():
+        source, time, arrival = _source(wh, bucket)
         view, path = build(source.filter(F.col(arrival).isNull() | (F.col(arrival) < F.lit(filled)))), os.path.join(root, name)
         view.write.partitionBy(bucket).parquet(path)
         unit, start, end = VIEW_POLICIES[name]
         refresh_view(source, build, time, bucket, path, as_of, start, end, unit)
-        reports.append(spark.read.schema(view.schema).parquet(path).select(
-            F.lit(name).alias("view"), F.col(bucket).alias("bucket"), F.col(item).alias("item"),
-            (F.col(count) if count else F.lit(None)).cast("long").alias("source_rows"), F.col(mean).alias("avg_value")))
+        reports.append(_report(spark.read.schema(view.schema).parquet(path), name))
     return reduce(DataFrame.unionByName, reports)
 
 
+def late_rows_refresh(spark: SparkSession, tables_dir: str,
+                      filled: dt.datetime = dt.datetime(2024, 12, 30, tzinfo=UTC)) -> DataFrame:
+    """Bring the four stored summary views up to date after late rows of any age.
+
+    The views are filled with what had arrived before ``filled``.  The buckets
+    of the rows that came later are logged, and only these are computed again.
+    Returns every row that such a bucket held before or holds now: whether it
+    is new, gone or kept, with its figures before and after.
+    """
+    wh = Warehouse(use_utc(spark), tables_dir)
+    root = fresh_dir(spark, "late-rows")
+    log, changes = os.path.join(root, "touched-buckets"), []
+    for name, (build, bucket, *_) in SUMMARY_VIEWS.items():
+        source, time, arrival = _source(wh, bucket)
+        late = F.coalesce(F.col(arrival) >= F.lit(filled), F.lit(False))
+        view, path = build(source.filter(~late)), os.path.join(root, name)
+        view.write.partitionBy(bucket).parquet(path)
+        unit = VIEW_POLICIES[name][0]
+        log_touched(source.filter(late), name, time, unit, log)
+        buckets = touched_buckets(spark, log, name)
+
+        def held() -> DataFrame:
+            return _report(spark.read.schema(view.schema).parquet(path).filter(F.col(bucket).isin(buckets)), name)
+
+        held().write.parquet(path + "-before")
+        refresh_buckets(source, build, time, bucket, path, buckets, unit)
+        before = spark.read.schema(held().schema).parquet(path + "-before")
+        changes.append(before.withColumn("after", F.lit(False)).unionByName(held().withColumn("after", F.lit(True))))
+    now = F.col("after")
+    return (reduce(DataFrame.unionByName, changes).groupBy("view", "bucket", "item")
+            .agg(F.when(~F.bool_or(~now), "new").when(~F.bool_or(now), "gone").otherwise("kept").alias("change"),
+                 *[F.max(F.when(now if when == "after" else ~now, F.col(value))).alias(f"{name}_{when}")
+                   for name, value in (("rows", "source_rows"), ("avg", "avg_value")) for when in ("before", "after")]))
+
+
 JOB_RUN_SUMMARY_SQL = """
 SELECT dag_id, COUNT(*) AS runs,
        COUNT(*) FILTER (WHERE lower(status) = 'success') AS succeeded,

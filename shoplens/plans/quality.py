@@ -35,6 +35,15 @@ def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe(_wh(spark, tables_dir).transactions, profile.PURCHASE_NUMERIC)
 
 
+def month_range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the numeric purchase columns for every range of months, read
+    from one stored summary per month."""
+    path = fresh_dir(spark, "monthly-summaries")
+    summaries = profile.monthly_summaries(_wh(spark, tables_dir).transactions, profile.PURCHASE_NUMERIC)
+    summaries.write.partitionBy("month").parquet(path)
+    return profile.profile_month_ranges(spark.read.schema(summaries.schema).parquet(path))
+
+
 def skew_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.skew_class(_wh(spark, tables_dir).transactions, profile.PURCHASE_NUMERIC)
 

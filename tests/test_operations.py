@@ -76,3 +76,42 @@ def test_refresh_of_stored_views_takes_late_rows_inside_the_window_only(spark, m
     assert rows(got, inside) == rows(post_ops.daily_sentiment_stats(posts), inside)
     assert rows(got, f"not ({inside})") == rows(post_ops.daily_sentiment_stats(known), f"not ({inside})")
     assert report.select("view").distinct().count() == 4
+
+
+def test_late_rows_refresh_leaves_views_as_if_built_at_once(spark, mid_dir):
+    posts = Warehouse(spark, mid_dir).posts
+    late = "processed_at >= timestamp'2024-12-30 00:00:00'"
+    report = operations.late_rows_refresh(spark, mid_dir)
+    assert report.select("view", "bucket", "item").distinct().count() == report.count()
+    for name, build, item, count in (("daily_sentiment_stats", post_ops.daily_sentiment_stats, "sentiment", "tweet_count"),
+                                     ("daily_keyword_stats", post_ops.daily_keyword_stats, "keyword", "freq")):
+        days = posts.filter(late).select(F.to_date("created_at").alias("day")).distinct()
+
+        def figures(rows):
+            return {(r["day"], r[item]): r[count] for r in build(rows).join(days, "day", "left_semi").collect()}
+
+        before, after = figures(posts.filter(f"not ({late})")), figures(posts)
+        got = {(r.bucket, r.item): (r.change, r.rows_before, r.rows_after) for r in report.filter(F.col("view") == name).collect()}
+        assert got == {k: ("new" if k not in before else "gone" if k not in after else "kept", before.get(k), after.get(k))
+                       for k in before.keys() | after.keys()}
+        assert len(got) > 0
+
+
+def test_only_named_buckets_are_written_and_emptied_ones_hold_nothing(spark):
+    def build(rows):
+        return rows.filter("ok").groupBy(F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+    def at(day):
+        return dt.datetime(2024, 1, day, 12, tzinfo=UTC)
+
+    root = tempfile.mkdtemp(prefix="shoplens-buckets-")
+    target, log = os.path.join(root, "view"), os.path.join(root, "log")
+    old = spark.createDataFrame([(at(d), True) for d in (1, 2, 3)], "at timestamp, ok boolean")
+    build(old).write.partitionBy("day").parquet(target)
+    inc.log_touched(old.filter("day(at) > 1"), "v", "at", "day", log)
+    buckets = inc.touched_buckets(spark, log, "v")
+    assert buckets == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    new = spark.createDataFrame([(at(1), True), (at(1), True), (at(2), False), (at(3), True), (at(3), True)], "at timestamp, ok boolean")
+    inc.refresh_buckets(new, build, "at", "day", target, buckets, "day")
+    stored = spark.read.schema("n long, day date").parquet(target)
+    assert {(r.day.day, r.n) for r in stored.collect()} == {(1, 1), (3, 2)}

@@ -88,3 +88,33 @@ def test_exact_quantiles_match_numpy(spark):
     clean = np.array([v for v in vals if v is not None])
     for p, v in got.items():
         assert v == pytest.approx(np.quantile(clean, p, method="linear"))
+
+
+def test_month_ranges_are_profiled_from_summaries(spark, mid_dir):
+    import numpy as np
+
+    tx = sql_frame(mid_dir, "SELECT *, date_trunc('month', transaction_date)::DATE AS month FROM shop_transactions")
+    got = plans.month_range_profile(spark, mid_dir).toPandas()
+    months = sorted(tx["month"].unique())
+    assert len(got) == 8 * len(months) * (len(months) + 1) // 2
+    for row in got.sample(200, random_state=1).itertuples():
+        inside = (tx["month"] >= str(row.first_month)) & (tx["month"] <= str(row.last_month))
+        values = tx.loc[inside, row.column_name].dropna().astype(float).to_numpy()
+        n = len(values)
+        assert row.count == n and (row.min, row.max) == (values.min(), values.max())
+        assert abs(row.mean - values.mean()) < 1e-9 * max(1, abs(row.mean))
+        for q, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            assert value in values
+            assert np.sum(values <= value) >= (q - 0.01) * n and np.sum(values >= value) >= (0.99 - q) * n
+
+
+def test_months_without_values_have_an_empty_profile(spark):
+    import datetime as dt
+
+    from shoplens.operators.profile import monthly_summaries, profile_month_ranges
+
+    rows = [(dt.date(2024, 1, 5), None), (dt.date(2024, 3, 1), 2.5), (dt.date(2024, 3, 9), 4.5), (None, 9.0)]
+    df = spark.createDataFrame(rows, "transaction_date date, a double")
+    found = {(r.first_month.month, r.last_month.month): tuple(r)[3:] for r in profile_month_ranges(monthly_summaries(df, ["a"])).collect()}
+    assert found[1, 1] == (0, None, None, None, None, None, None)
+    assert found[1, 3] == found[3, 3] and found[3, 3][:4] == (2, 3.5, 2.5, 2.5)
