@@ -146,14 +146,22 @@ def _shared_in_task(windows: DataFrame, least: int) -> DataFrame:
 
 
 def _shared_by_count(windows: DataFrame, least: int) -> DataFrame:
-    """The same for common runs: find the windows of several texts by partial
-    counts, then look up every window among them."""
-    single = windows.select("row", "at", F.posexplode("windows").alias("step", "window"))
-    shared = stored(single.groupBy("window").agg(F.min("row").alias("low"), F.max("row").alias("high"))
-                    .filter("low <> high"), "common-windows")
-    first = F.col("at") + F.col("step")
-    return single.join(sent_if_small(shared), "window").select(
-        "row", first.alias("first"), (first + least).alias("last"),
+    """The same for common runs, whose places mostly have equal windows: each
+    list of windows is taken once, with the first and last text that hold it,
+    and its shared stretches are handed back to its places."""
+    places = windows.select("row", "at", F.xxhash64("windows").alias("list"), "windows")
+    lists = places.groupBy("list").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.first("windows").alias("windows"))
+    single = stored(lists.select("list", "low", "high", F.posexplode("windows").alias("step", "window")), "common-windows")
+    shared = stored(single.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                    .filter("low <> high"), "shared-windows")
+    # a list has at most as many windows as can share their smallest run
+    steps = single.select("list", "step", "window").join(sent_if_small(shared), "window")
+    in_list = Window.partitionBy("list").orderBy("step")
+    stretches = stored(steps.withColumn("stretch", F.col("step") - F.row_number().over(in_list)).groupBy("list", "stretch")
+                       .agg(F.min("step").alias("from"), F.max("step").alias("to"), F.min_by("low", "step").alias("low"),
+                            F.min_by("high", "step").alias("high")), "shared-stretches")
+    return places.drop("windows").join(sent_if_small(stretches), "list").select(
+        "row", (F.col("at") + F.col("from")).alias("first"), (F.col("at") + F.col("to") + least).alias("last"),
         F.when(F.col("row") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
 
