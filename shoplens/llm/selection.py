@@ -9,29 +9,33 @@ like the target than like the corpus.
 Vocabulary and pairs are what the target uses at least twice.  They are
 counted first, and the corpus-wide count leaves out everything else before it
 is shuffled.  Both models are one table: losses by word, and by pair what it
-changes of them.  A text's losses are sums over that table, so a large table
-is used part by part and no word ever becomes a row.
+changes of them.  A text's losses are sums over that table, so no word ever
+becomes a row: the table lies in the shared folder in parts, and tasks read
+the texts once and hold one part at a time against the words of many texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.bits import bit_table
-from shoplens.llm.storage import in_small_batches, sent_if_small, stored
-from shoplens.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
+from shoplens.llm.storage import in_small_batches, sent_if_small, stored, stored_parts
+from shoplens.llm.words import ALPHANUMERIC, hash_words, mix, release_memory, text_slices
 
 #: Times that the target uses each word and pair of the shared vocabulary, at least.
 LEAST_USES = 2
 #: Weight of the pair estimate against that of the single word, and what is
 #: added to each word's count.
 PAIR_WEIGHT, ADDED = 0.7, 0.5
-#: Entries of the models that tasks hold at once (some 100 MB).
-PART_ENTRIES = 4_000_000
+#: Entries of the models that tasks hold at once (some 100 MB), and words that
+#: are looked up in them together (some 80 MB), but for a longer text.
+PART_ENTRIES, RUN_WORDS = 4_000_000, 4_000_000
 MODELS = ("target", "corpus")
 
 
@@ -57,28 +61,44 @@ def _usage(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return words, after, mix(after ^ words), bounds
 
 
-def _usage_counts(texts: DataFrame, name: str, known=None) -> DataFrame:
-    """Uses of every word, place and pair (key, ``name``), of ``known`` ones only
-    if given; key 0 counts all words.  Pairs come with their word and place."""
+def _rows(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
+
+
+def _target_counts(texts: DataFrame) -> DataFrame:
+    """Uses of every word, place and pair (key, ``target``); key 0 counts all
+    words.  Pairs come with their word and place."""
+    names = ["key", "word", "place", "uses"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words, after, pairs, _ = _usage(part)
                 none = np.zeros(1, dtype=np.uint64)
-                yield _rows(none, none, none, np.array([len(words)]))
-                for keys in (words, after, pairs):
-                    unique, first, uses = np.unique(keys, return_index=True, return_counts=True)
-                    held = known(unique) if known else np.ones(len(unique), dtype=bool)
-                    unique, first, uses = unique[held], first[held], uses[held]
-                    pair = keys is pairs
-                    yield _rows(unique, words[first] if pair else np.zeros_like(unique), after[first] if pair else np.zeros_like(unique), uses)
-
-    def _rows(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "word", "place", "uses"])
+                yield _rows(names, none, none, none, np.array([len(words)]))
+                for keys in (words, after):
+                    unique, uses = np.unique(keys, return_counts=True)
+                    yield _rows(names, unique, np.zeros_like(unique), np.zeros_like(unique), uses)
+                unique, first, uses = np.unique(pairs, return_index=True, return_counts=True)
+                yield _rows(names, unique, words[first], after[first], uses)
 
     counts = texts.select("text").mapInArrow(count, "key long, word long, place long, uses long")
-    return stored(counts.groupBy("key", "word", "place").agg(F.sum("uses").alias(name)), f"{name}-usage")
+    return stored(counts.groupBy("key", "word", "place").agg(F.sum("uses").alias("target")), "target-usage")
+
+
+def _corpus_counts(texts: DataFrame, known: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Uses of every ``known`` word, place and pair (key, ``corpus``); key 0 counts all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                words, after, pairs, _ = _usage(part)
+                yield _rows(["key", "uses"], np.zeros(1, dtype=np.uint64), np.array([len(words)]))
+                for keys in (words, after, pairs):
+                    yield _rows(["key", "uses"], *np.unique(keys[known(keys)], return_counts=True))
+
+    counts = texts.select("text").mapInArrow(count, "key long, uses long")
+    return stored(counts.groupBy("key").agg(F.sum("uses").alias("corpus")), "corpus-usage")
 
 
 def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -89,10 +109,10 @@ def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     wanted = stored(target.select(F.col(id_col).alias("id")).dropna().distinct(), "target-ids")
-    own = _usage_counts(texts.join(sent_if_small(wanted), "id", "left_semi"), "target")
+    own = _target_counts(texts.join(sent_if_small(wanted), "id", "left_semi"))
     often = own.filter(F.col("target") >= LEAST_USES)
-    every = _usage_counts(texts, "corpus", bit_table(often.select("key")))
-    usage = stored(often.join(every, ["key", "word", "place"]), "usage")
+    every = _corpus_counts(texts, bit_table(often.select("key")))
+    usage = stored(often.join(every, "key"), "usage")
 
     # a pair names its word and its place, so what no pair names is a word or a place
     pairs = usage.filter("place <> 0")
@@ -117,6 +137,43 @@ def train(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col:
     return Model(stored(words.union(changes), "losses"), tuple(unknown.values()))
 
 
+class _Changes:
+    """One part of a model's table, sorted by key.  The keys are hashes, so
+    their leading bits tell almost exactly where each of them lies."""
+
+    def __init__(self, folder: str):
+        rows = pq.read_table(folder, columns=["key", *MODELS], partitioning=None)
+        # a last row that no search runs past
+        self.keys = np.append(rows.column("key").to_numpy(), np.iinfo(np.int64).max)
+        self.values = [np.append(rows.column(name).to_numpy(), 0.0) for name in MODELS]
+        bits = max(1, len(self.keys).bit_length())
+        self.shift, self.middle = 64 - bits, 1 << (bits - 1)
+        sizes = np.bincount((self.keys >> self.shift) + self.middle, minlength=1 << bits)
+        self.starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``keys`` the table has, and their rows in it."""
+        rows = self.starts[(keys >> self.shift) + self.middle]
+        before = np.flatnonzero(self.keys[rows] < keys)
+        while len(before):
+            rows[before] += 1
+            before = before[self.keys[rows[before]] < keys[before]]
+        held = np.flatnonzero(self.keys[rows] == keys)
+        return held, rows[held]
+
+
+class _Texts(NamedTuple):
+    """Texts that are looked up together: of each its id and number of words,
+    of each word its text's row, the keys of words and pairs, and what both
+    models' losses come to so far."""
+
+    ids: pa.Array
+    sizes: np.ndarray
+    rows: np.ndarray
+    keys: tuple[np.ndarray, np.ndarray]
+    sums: np.ndarray
+
+
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with both models.
 
@@ -124,38 +181,42 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``corpus_loss`` (means per word) and ``score``, their difference.  A text
     without words, or a null one, has null losses and a null score.
     """
-    # ids may repeat or be null, so a row is known by its content
-    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                          F.xxhash64(id_col, text_col).alias("row"))
     parts = -(-model.changes.count() // PART_ENTRIES) or 1
-    sums = None
-    for number in range(parts):
-        part = model.changes.filter(F.pmod("key", F.lit(parts)) == number).toArrow()
-        order = np.argsort(part.column("key").to_numpy())
-        table = docs.sparkSession.sparkContext.broadcast([part.column(c).to_numpy()[order] for c in ("key", *MODELS)])
-
-        def add_up(batches: Iterator[pa.RecordBatch], table=table) -> Iterator[pa.RecordBatch]:
-            known, *changes = table.value
-            for batch in batches:
-                for texts in text_slices(batch, "text"):
-                    words, _, pairs, bounds = _usage(texts)
-                    sizes = np.diff(bounds)
-                    rows, found = np.repeat(np.arange(len(sizes)), sizes), np.zeros((2, len(sizes)))
-                    for keys in (words.view(np.int64), pairs.view(np.int64)) if len(known) else ():
-                        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                        held = known[at] == keys
-                        for total, change in zip(found, changes, strict=True):
-                            total += np.bincount(rows[held], change[at[held]], len(sizes))
-                    yield pa.RecordBatch.from_arrays([texts.column("row"), *map(pa.array, (sizes, *found))],
-                                                     ["row", "n_words", *MODELS])
-
-        added = stored(texts.select("row", "text").mapInArrow(add_up, "row long, n_words long, target double, corpus double"),
-                       "text-losses").dropDuplicates(["row"])
-        table.destroy()
-        sums = added if sums is None else sums.union(added)
-    losses = [(F.sum(name) / F.max("n_words") + unknown).alias(f"{name}_loss")
+    folders = stored_parts(model.changes, "key", parts, "losses-by-part")
+
+    def add_up(run: list[_Texts], part: Callable[[str], _Changes]) -> Iterator[pa.RecordBatch]:
+        for folder in folders:
+            changes = part(folder)
+            for texts in run:
+                for keys in texts.keys:
+                    held, places = changes.find(keys)
+                    rows = texts.rows[held]
+                    for total, values in zip(texts.sums, changes.values, strict=True):
+                        total += np.bincount(rows, values[places], len(total))
+        for texts in run:
+            yield pa.RecordBatch.from_arrays([texts.ids, *map(pa.array, (texts.sizes, *texts.sums))], ["id", "n_words", *MODELS])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a table of one part is read once
+        part = lru_cache(maxsize=1)(_Changes)
+        run: list[_Texts] = []
+        for batch in batches:
+            for texts in text_slices(batch, "text"):
+                words, _, pairs, bounds = _usage(texts)
+                sizes = np.diff(bounds)
+                rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+                run.append(_Texts(texts.column("id"), sizes, rows, (words.view(np.int64), pairs.view(np.int64)),
+                                  np.zeros((len(MODELS), len(sizes)))))
+                if sum(len(texts.rows) for texts in run) >= RUN_WORDS:
+                    yield from add_up(run, part)
+                    run = []
+        yield from add_up(run, part)
+        del part, run
+        release_memory()
+
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    sums = stored(texts.mapInArrow(score, f"id {kind}, n_words long, target double, corpus double"), "text-losses")
+    losses = [F.when(F.col("n_words") > 0, F.col(name) / F.col("n_words") + unknown).alias(f"{name}_loss")
               for name, unknown in zip(MODELS, model.unknown, strict=True)]
-    scored = sums.filter("n_words > 0").groupBy("row").agg(F.max("n_words").alias("n_words"), *losses)
-    return texts.select("id", "row").join(scored, "row", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), "target_loss", "corpus_loss",
-        (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
+    return sums.select(F.col("id").alias(id_col), "n_words", *losses).withColumn("score", F.col("target_loss") - F.col("corpus_loss"))

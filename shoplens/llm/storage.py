@@ -17,6 +17,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_parts(df: DataFrame, key: str, parts: int, name: str) -> list[str]:
+    """Write ``df`` in the shared folder, dealt by its numbers ``key`` over
+    ``parts`` folders, each sorted by them; return the folders that have rows.
+    Tasks can read these themselves, one at a time."""
+    path = fresh_dir(df.sparkSession, name)
+    dealt = df.withColumn("part", F.pmod(key, F.lit(parts)))
+    dealt.repartition(parts, "part").sortWithinPartitions("part", key).write.partitionBy("part").parquet(path)
+    numbers = dealt.select("part").distinct().collect()
+    return [f"{path}/part={row.part}" for row in numbers]
+
+
 #: Most rows of a few numbers each that are sent to every executor (some 50 MB).
 BROADCAST_ROWS = 1_000_000
 
