@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import warehouse as ops
+from shoplens.operators import customers, warehouse as ops
 from shoplens.plans import warehouse as plans
 from shoplens.sources.events import parse_purchase_events
 from shoplens.sources.tables import Warehouse
@@ -47,7 +47,7 @@ def test_every_kind_of_disagreement_with_the_event_log(spark):
 
 
 def test_history_ends_with_the_newest_snapshot_and_keeps_churn_columns(spark, small_dir):
-    from shoplens.operators import customers, warehouse as loads
+    from shoplens.operators import warehouse as loads
     from shoplens.operators.dashboard import latest_date
     from shoplens.sources.tables import Warehouse
 
@@ -227,3 +227,13 @@ def test_retention_keeps_the_files_of_later_days(spark, mid_dir):
     kept = plans.posts_retention(spark, mid_dir)
     days = {f.split("day=")[1][:10] for f in kept.inputFiles()}
     assert min(days) == "2024-12-02" and max(days) == "2024-12-31"
+
+
+def test_history_spreads_over_more_tasks_as_purchases_grow(spark, small_dir, monkeypatch):
+    wh = Warehouse(spark, small_dir)
+    dates = [dt.date(2024, 10, 1), dt.date(2024, 12, 1)]
+    plain = customers.rfm_history(wh.transactions, wh.customers, dates)
+    monkeypatch.setattr(customers, "PURCHASES_PER_TASK", 40)
+    spread = customers.rfm_history(wh.transactions, wh.customers, dates)
+    assert spread.rdd.getNumPartitions() == wh.transactions.count() // 40 + 1 > plain.rdd.getNumPartitions()
+    assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
