@@ -212,3 +212,20 @@ def test_component_grid_compares_every_pair(spark):
         assert row["variance_explained"] == pytest.approx(values[-n:].sum() / values.sum())
         assert row["silhouette"] == pytest.approx(np.mean(plain_silhouettes(centred @ vectors[:, -n:], np.arange(240) % 3)), abs=6e-5)
 
+
+
+def test_kmeans_runs_share_their_passes(spark):
+    rng = np.random.default_rng(8)
+    middles = np.array([[0, 0, 0], [9, 0, 0], [0, 9, 0], [9, 9, 9]])
+    x = rng.normal(scale=0.3, size=(400, 3)) + middles[np.arange(400) % 4]
+    points = spark.createDataFrame([tuple(map(float, row)) for row in x], "a double, b double, c double")
+    spark.sparkContext.setJobGroup("shared passes", "")
+    found = segments.cheapest_centres(points, ["a", "b", "c"], [(3, 4), (3, 1), (2, 4)], starts=10)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("shared passes")
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(jobs) < 60  # 30 runs
+    for (cost, centres), (n, k) in zip(found, [(3, 4), (3, 1), (2, 4)]):
+        label = np.arange(400) % k
+        means = np.array([x[label == c, :n].mean(axis=0) for c in range(k)])
+        assert np.allclose(sorted(centres), sorted(means.tolist()), atol=1e-9)
+        assert cost == pytest.approx(((x[:, :n] - means[label]) ** 2).sum())
