@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import in_small_batches, stored
+from shoplens.llm.storage import LARGE_ROWS, in_small_batches, stored
 from shoplens.llm.words import ALPHANUMERIC, hash_words, text_slices
 
 #: Places left free between two texts of a shard, so that no window, even with
@@ -59,7 +59,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     kind = dict(docs.dtypes)[id_col]
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"shard long, ids array<{kind}>, counts array<long>, terms binary, firsts binary, places binary"
-    return stored(texts.mapInArrow(index, schema), "word-index")
+    return stored(texts.mapInArrow(index, schema), "word-index", **LARGE_ROWS)
 
 
 def _windows(texts: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from shoplens.session import fresh_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and return it read
-    back, so later steps neither recompute it nor depend on the executors
-    that made it."""
+#: Options for tables whose rows hold about a megabyte of hashes or places each.
+#: Parquet keeps whole pages and row groups in memory and by default looks at
+#: their size only now and then, when hundreds of such rows may have piled up.
+#: These numbers do not get smaller by compression, which would only keep
+#: buffers of a page's size for as long as an executor lives.
+LARGE_ROWS = {"compression": "none", "parquet.block.size": 8 << 20,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder, with the writer's
+    ``options``, and return it read back, so later steps neither recompute it
+    nor depend on the executors that made it."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
