op12_near_duplicate_vectors: rule distant partners out in single precision

Symptom: Comparing 51,282 vectors took 2,073 CPU seconds per GB, 1,650 of them in Python, for a table of 20 MB.
Evidence: A profile of the tree walk showed three causes: whole matrices of distances in double precision while trees are grown and opened, several passes over each matrix, and balls of two or three points so wide that nearly every other ball had to be compared with them.
Fix: A single-precision product, with a margin above its error, now drops rows and columns without a near partner; the rest is decided in double precision as before. Children have at most half the radius of their node, where a rounding to powers of two had let them be wider.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 268 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 12917 -> 4565 s, shuffle 39.79 -> 39.79 GB, spill 37.89 -> 37.89 GB, read 2.75 -> 2.75 GB, longest task 216 -> 166 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 0.6 GB of input CPU 340 -> 260 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -35,6 +35,8 @@ CENTRE_BYTES = 16 << 20
 MOST_TASKS = 10_000
 #: Nodes of at most so many points stay whole; so many point pairs are compared at once.
 LEAF_POINTS, DIRECT_PAIRS = 64, 1 << 16
+#: So many nodes are compared with as many others at once.
+TILE = 512
 #: More than the rounding error of a distance between unit vectors.
 ROUNDING = 1e-7
 
@@ -44,6 +46,8 @@ class Forest:
 
     def __init__(self, points: np.ndarray, weights: np.ndarray):
         self.points, self.weights = points, weights
+        # single precision, at half the cost, rules most partners out; ``slack`` is more than its error
+        self.rough, self.slack = points.astype(np.float32), (points.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self.order = np.arange(len(points))
         self.nodes: list[tuple[int, float, int, int]] = []
         self.children: list[range | None] = []
@@ -52,7 +56,7 @@ class Forest:
         """Grow the tree of the points ``start:stop`` and return its root."""
         root = todo = len(self.nodes)
         far = self._distances(self.points[start:stop], self.points[start:start + 1]).max()
-        self._add(start, far, start, stop)
+        self._add(*map(np.atleast_1d, (start, far, start, stop)))
         while todo < len(self.nodes):
             _, radius, first, last = self.nodes[todo]
             if last - first > LEAF_POINTS and radius > ROUNDING:
@@ -60,17 +64,22 @@ class Forest:
             todo += 1
         return root
 
-    def _add(self, centre: int, radius: float, first: int, last: int) -> None:
-        self.nodes.append((centre, float(radius), first, last))
-        self.children.append(None)
+    def _add(self, *columns: np.ndarray) -> None:
+        """Append nodes, given as their centres, radii, first and last places."""
+        self.nodes += zip(*(column.tolist() for column in columns), strict=True)
+        self.children += [None] * len(columns[0])
 
     @staticmethod
     def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
+    def within(self, some: np.ndarray, others: np.ndarray, reach: float) -> np.ndarray:
+        """Which pairs of points may be at most ``reach`` apart; none that is gets lost."""
+        return self.rough[some] @ self.rough[others].T >= 1 - reach * reach / 2 - self.slack
+
     def _split(self, radius: float, first: int, last: int) -> range:
-        """Cover a node's points by balls of the next smaller level's radius."""
-        reach = 2.0 ** (np.ceil(np.log2(radius)) - 1)
+        """Cover a node's points by balls of half its radius."""
+        reach = radius / 2
         left, before = self.order[first:last].copy(), len(self.nodes)
         while len(left):
             # among the next points, those that no earlier one covers become centres
@@ -81,23 +90,21 @@ class Forest:
                 if open_[i]:
                     chosen.append(i)
                     open_ &= ~near[i]
-            away = self._distances(self.points[left], self.points[some[chosen]])
-            away[chosen, range(len(chosen))] = 0
+            centres = some[chosen]
+            maybe = np.flatnonzero(self.within(left, centres, reach).any(axis=1))
+            away = self._distances(self.points[left[maybe]], self.points[centres])
+            away[np.searchsorted(maybe, chosen), range(len(chosen))] = 0
             nearest = away.argmin(axis=1)
-            away = away[np.arange(len(left)), nearest]
-            covered = away <= reach
-            # a centre comes first among its points
+            away = away[np.arange(len(maybe)), nearest]
+            # a centre comes first among its points, the farthest one last
             sort = np.lexsort((away, nearest))
-            sort = sort[covered[sort]]
-            ends = np.cumsum(np.bincount(nearest[sort], minlength=len(chosen)))
-            self.order[first:first + len(sort)] = left[sort]
-            start = 0
-            for i, end in enumerate(ends):
-                if end > start:
-                    self._add(some[chosen[i]], away[sort[start:end]].max(), first + start, first + int(end))
-                start = int(end)
+            sort = sort[away[sort] <= reach]
+            sizes = np.bincount(nearest[sort], minlength=len(chosen))
+            ends, full = np.cumsum(sizes), sizes > 0
+            self.order[first:first + len(sort)] = left[maybe[sort]]
+            self._add(centres[full], away[sort[ends[full] - 1]], first + (ends - sizes)[full], first + ends[full])
             first += len(sort)
-            left = left[~covered]
+            left = np.delete(left, maybe[sort])
         return range(before, len(self.nodes))
 
     def link(self, one: int, other: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -166,16 +173,13 @@ class _Walk:
 
     def _open(self, a: int, b: int) -> Iterator[tuple[int, int]]:
         left, right = (np.array(self.forest.children[node] or [node]) for node in (a, b))
+        # nodes of like radius stand together, so that few wide ones do not keep many narrow ones
+        left, right = (nodes[np.argsort(self.radius[nodes], kind="stable")] for nodes in (left, right))
         single = self.last - self.first == 1
-        for start in range(0, len(left), 512):
-            rows = left[start:start + 512]
-            cosines = self.forest.points[self.centre[rows]] @ self.forest.points[self.centre[right]].T
-            reach = self.radius[rows][:, None] + self.radius[right] + (self.near + ROUNDING)
-            i, j = np.nonzero(cosines >= 1 - reach * reach / 2)
-            if a == b:
-                keep = rows[i] <= right[j]
-                i, j = i[keep], j[keep]
-            one, other, cosines = rows[i], right[j], cosines[i, j]
+        for start in range(0, len(left), TILE):
+            tiles = [self._meet(left[start:start + TILE], right[other:other + TILE], a == b and start == other)
+                     for other in range(start if a == b else 0, len(right), TILE)]
+            one, other, cosines = map(np.concatenate, zip(*tiles, strict=True))
             points = single[one] & single[other]
             away = np.sqrt(np.maximum(2 - 2 * cosines, 0)) + self.radius[one] + self.radius[other]
             whole = np.where(points, (cosines >= self.cosine) & (one != other), (away < self.near - ROUNDING) & (one != other))
@@ -186,6 +190,20 @@ class _Walk:
             again &= ~small
             yield from zip(one[again].tolist(), other[again].tolist(), strict=True)
 
+    def _meet(self, rows: np.ndarray, columns: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of nodes that may hold near points, and their centres' cosines.
+        Both lists are sorted by radius; of one with itself, each pair comes once."""
+        widest = self.radius[rows[-1]] + self.radius[columns[-1]] + (self.near + ROUNDING)
+        maybe = self.forest.within(self.centre[rows], self.centre[columns], widest)
+        i, j = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+        cosines = self.forest.points[self.centre[rows[i]]] @ self.forest.points[self.centre[columns[j]]].T
+        reach = self.radius[rows[i]][:, None] + self.radius[columns[j]] + (self.near + ROUNDING)
+        near = cosines >= 1 - reach * reach / 2
+        if same:
+            near &= i[:, None] <= j
+        x, y = np.nonzero(near)
+        return rows[i[x]], columns[j[y]], cosines[x, y]
+
     def _count_nodes(self, one: np.ndarray, other: np.ndarray) -> None:
         """Every point of a node in ``one`` is near every point of its partner."""
         for node, partner in ((one, other), (other[one != other], one[one != other])):

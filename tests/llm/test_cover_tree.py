@@ -53,6 +53,34 @@ def test_forest_equals_comparing_all_pairs(monkeypatch, cosine):
     assert (linked[:cut] == near[:cut, :cut] @ weights[:cut] - weights[:cut]).all() and not linked[cut:].any()
 
 
+def test_children_have_at_most_half_the_radius_of_their_node():
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(900, 48)), rng.normal(size=48) + rng.normal(size=(300, 48)) * 0.1])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    forest = cover_tree.Forest(points, np.ones(len(points), dtype=np.int64))
+    forest.plant(0, len(points))
+    split = [(node, children) for node, children in zip(forest.nodes, forest.children, strict=True) if children]
+    assert split and sorted(forest.order) == list(range(len(points)))
+    for (_, radius, first, last), children in split:
+        below = [forest.nodes[child] for child in children]
+        assert max(node[1] for node in below) <= radius / 2
+        assert [node[2] for node in below] + [last] == [first] + [node[3] for node in below]
+
+
+def test_links_are_decided_in_double_precision():
+    """Cosines that differ from the limit by less than single precision can tell."""
+    rng = np.random.default_rng(4)
+    cosines = 0.95 + np.tile([1e-9, -1e-9], 100)
+    one = np.eye(200, 400)
+    other = one * cosines[:, None] + np.eye(200, 400, 200) * np.sqrt(1 - cosines ** 2)[:, None]
+    close = np.eye(1, 400, 399) + rng.normal(size=(100, 400)) * 1e-6
+    points = np.concatenate([one, other, close / np.linalg.norm(close, axis=1)[:, None]])
+    forest = cover_tree.Forest(points, np.ones(len(points), dtype=np.int64))
+    root = forest.plant(0, len(points))
+    linked, _ = forest.link(root, root, 0.95)
+    assert linked.tolist() == [1, 0] * 200 + [99] * 100
+
+
 @pytest.mark.parametrize("block", [8192, 40])
 def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(cover_tree, "BLOCK_POINTS", block)
