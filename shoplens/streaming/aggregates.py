@@ -175,6 +175,10 @@ def run_trending(posts: DataFrame, counters_table: str, snapshot_table: str, che
                       trigger or {"processingTime": "30 seconds"}, after=publisher)
 
 
+def _days(times: list[dt.datetime]) -> list[dt.date]:
+    return sorted({t.astimezone(dt.timezone.utc).date() for t in times})
+
+
 class SpikeDetector:
     """After each micro-batch, compares every touched keyword window (and the
     window following it) with its predecessor and replaces the spikes of
@@ -196,18 +200,23 @@ class SpikeDetector:
         if not touched:
             return
         starts = sorted(set(touched) | {t + self.width for t in touched})  # window starts to re-evaluate
-        state = spark.read.parquet(self.windows)
-        shift = F.expr(f"INTERVAL {int(self.width.total_seconds())} SECONDS")
-        after = state.filter(F.col("window_start").isin(starts)).select(
-            "window_start", "day", "keyword", F.col("count").alias("count_a"), F.col("neg").alias("neg_a"),
-            F.col("score_sum").alias("sum_a"))
-        before = state.filter(F.col("window_start").isin([s - self.width for s in starts])).select(
-            (F.col("window_start") + shift).alias("next_start"), F.col("keyword").alias("kw_b"),
-            F.col("count").alias("count_b"), F.col("neg").alias("neg_b"), F.col("score_sum").alias("sum_b"))
-        pairs = after.join(before, (after["window_start"] == before["next_start"])
-                           & after["keyword"].eqNullSafe(before["kw_b"]))
+        days = _days(starts)
+        needed = sorted(set(starts) | {s - self.width for s in starts})
+        # one pass over the touched days, without windows too small for either side of a comparison
+        state = spark.read.parquet(self.windows).filter(
+            F.col("day").isin(_days(needed)) & F.col("window_start").isin(needed)
+            & (F.col("count") >= min(self.rule["min_after"], self.rule["min_before"])))
+        # every window is the later one of a pair, and the earlier one of the next pair
+        following = F.col("window_start") + F.expr(f"INTERVAL {int(self.width.total_seconds())} SECONDS")
+        roles = F.explode(F.array(*[F.struct(start.alias("start"), F.lit(role).alias("role"))
+                                    for role, start in (("a", F.col("window_start")), ("b", following))]))
+        figures = {"count": "count", "neg": "neg", "sum": "score_sum"}
+        pairs = (state.select("keyword", *figures.values(), roles.alias("r")).filter(F.col("r.start").isin(starts))
+                 .groupBy(F.col("r.start").alias("window_start"), "keyword")
+                 .agg(*[F.max(F.when(F.col("r.role") == role, F.col(c))).alias(f"{name}_{role}")
+                        for role in ("a", "b") for name, c in figures.items()])
+                 .withColumn("day", F.to_date("window_start")))
         fresh = spike_rule(pairs, keep=["window_start", "day"], **self.rule)
-        days = sorted({s.astimezone(dt.timezone.utc).date() for s in starts})
         marks = spark.createDataFrame([(day,) for day in days], "day date")
 
         def merged() -> DataFrame:

@@ -40,6 +40,8 @@ from .sources import POSTS_TABLE
 
 POST_KEY = ["tweet_id", "created_at"]
 POST_COLUMNS = [f.name for f in SOCIAL_POSTS.fields]
+#: Folder of the rows without a day.
+NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
 FACT_TABLE = T.StructType(SHOP_TRANSACTIONS.fields + [T.StructField("batch_id", T.LongType()),
                                                       T.StructField("tx_month", T.StringType())])
 
@@ -134,9 +136,6 @@ class PostIngest:
             return
         # newest created_at of all earlier batches, in microseconds
         before = self.newest.before(spark, batch_id)
-        here = batch.agg(F.unix_micros(F.max("created_at"))).first()[0]
-        self.newest.keep(spark, batch_id, max((t for t in (before, here) if t is not None), default=None))
-
         payload = [c for c in POST_COLUMNS if c not in POST_KEY]
         fresh = (batch.groupBy(*POST_KEY).agg(F.min_by(F.struct(*payload), F.col("processed_at")).alias("p"))
                  .select(*POST_KEY, "p.*").select(*POST_COLUMNS))
@@ -148,8 +147,23 @@ class PostIngest:
         if known is not None:
             fresh = fresh.join(known.select(*POST_KEY), POST_KEY, "left_anti")
         staged = self.table.stage(fresh.withColumn("day", day_of("created_at")), "day")
+        here = self._newest(spark, staged)
+        self.newest.keep(spark, batch_id, max((t for t in (before, here) if t is not None), default=None))
         self.table.publish(spark, staged, batch_id)
 
+    @staticmethod
+    def _newest(spark: SparkSession, staged: str) -> int | None:
+        """Newest created_at of a staged batch, in microseconds, read from its
+        last day only.  Posts that were dropped are never newer than those of
+        earlier batches, so the source need not be read for them again."""
+        days = [name for name in folders.names(spark, staged) if name.startswith("day=") and name != NO_DAY]
+        if not days:
+            return None
+        # years of more than four digits have a sign
+        last = [name for name in days if name.startswith("day=+")] or [max(days)]
+        rows = spark.read.schema(POSTS_TABLE).option("basePath", staged).parquet(*[os.path.join(staged, name) for name in last])
+        return rows.agg(F.unix_micros(F.max("created_at"))).first()[0]
+
 
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                  delay: dt.timedelta = dt.timedelta(days=3)):

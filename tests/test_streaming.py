@@ -193,6 +193,64 @@ def test_feed_ids_stay_unique_after_many_batches(spark, folder):
     assert ids == rows.count() == 40 and low > 100 and high < 1 << 40
 
 
+def test_ingest_reads_its_source_once(spark, folder):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def batch(rows):
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SOCIAL_POSTS)
+
+    d = dt.timedelta(days=1)
+    handler = ingest.PostIngest(os.path.join(folder, "posts"), os.path.join(folder, "state"))
+    newest = []
+    for i, rows in enumerate([[], [post("p0", None, T0, ["a"], "neutral", 0.0)],
+                              [post("p1", T0, T0, ["a"], "neutral", 0.0), post("p2", T0 + 9 * d, T0, None, "neutral", 0.0),
+                               post(None, None, None, ["a"], None, None)],
+                              [post("p3", T0, T0, ["a"], "neutral", 0.0), post("p2", T0 + 9 * d, T0, None, "neutral", 0.0)],
+                              [post("p4", T0, T0, ["a"], "neutral", 0.0), post("p5", T0 + 8 * d, T0, ["a"], "neutral", 0.0)]]):
+        rows = batch(rows)
+        if i == 4:
+            # a year that Python's dates cannot hold
+            far = F.when(F.col("tweet_id") == "p4", F.timestamp_seconds(F.lit(400_000_000_000)))
+            rows = rows.withColumn("created_at", F.coalesce(far, "created_at"))
+        handler(rows, i)
+        newest.append(handler.newest.before(spark, i + 1))
+    last = int((T0 + 9 * d).timestamp()) * 1_000_000
+    assert newest == [None, None, last, last, 400_000_000_000_000_000]
+    assert read.value == 8
+    stored = sources.read_posts_table(spark, os.path.join(folder, "posts"))
+    assert sorted(str(r.tweet_id) for r in stored.select("tweet_id").collect()) == ["None", "p0", "p1", "p2", "p4", "p5"]
+
+
+def test_spikes_come_from_one_pass_over_the_touched_days(spark, folder, monkeypatch):
+    def window(hour, keyword, count, neg):
+        start = T0 + dt.timedelta(hours=hour)
+        return (start, start.date(), keyword, count, neg, None)
+
+    # a gap between windows, a null keyword, midnight, and a day that the batch does not touch
+    rows = [window(0, "gap", 9, 0), window(2, "gap", 9, 9), window(1, None, 9, 0), window(2, None, 9, 9),
+            window(11, "night", 9, 0), window(12, "night", 9, 9), window(-48, "old", 9, 0), window(-47, "old", 9, 9)]
+    schema = "window_start timestamp, day date, keyword string, count long, neg long, score_sum decimal(38,18)"
+    windows, spikes = os.path.join(folder, "windows"), os.path.join(folder, "spikes")
+    state = spark.createDataFrame(rows, schema)
+    state.write.partitionBy("day").parquet(windows)
+    plans, replace = [], aggregates.replace_days
+
+    def noted(spark, build, *args):
+        plans.append(build()._jdf.queryExecution().sparkPlan().toString())
+        replace(spark, build, *args)
+
+    monkeypatch.setattr(aggregates, "replace_days", noted)
+    touched = state.filter(F.col("window_start") >= F.lit(T0 + dt.timedelta(hours=2)))
+    aggregates.SpikeDetector(windows, spikes, os.path.join(folder, "staging"))(spark, 0, touched)
+    found = aggregates.read_spikes(spark, spikes).select("window_start", "keyword", "delta_pct").collect()
+    assert sorted((r.keyword or "", r.delta_pct) for r in found) == [("", 100.0), ("night", 100.0)]
+    assert plans[0].count("FileScan") == 1 and "PartitionFilters: []" not in plans[0]
+
+
 def test_spike_disappears_when_its_window_fills_up(spark, folder):
     def posts(hour, label, n):
         start = T0 + dt.timedelta(hours=hour)
