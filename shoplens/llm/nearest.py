op6_nearest_vectors: skip leaves that hold nothing nearer

Symptom: Finding neighbours among 51,282 vectors took 1,856 CPU seconds per GB, 1,632 of them in Python.
Evidence: A query visits dozens of leaves in every shard. Each visit gathered the leaf's vectors, computed exact cosines and sorted them with the best ones found so far, although nearly all leaves hold nothing nearer.
Fix: The vectors of a leaf stand together, and one product with the query tells whether any may be nearer. Only those are scored and ranked as before; the order of leaves and the rule to stop are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 206 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8020 -> 3394 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 536 -> 231 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 0.6 GB of input CPU 204 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,9 +68,14 @@ class ProjectedIndex:
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
         self._directions = np.random.default_rng(7).standard_normal((vectors.shape[1], DIMENSIONS))
         points = (self.vectors / self.norms[:, None]) @ self._directions
-        self._leaves = kd_leaves(points)
-        self._low = np.array([points[leaf].min(axis=0) for leaf in self._leaves])
-        self._high = np.array([points[leaf].max(axis=0) for leaf in self._leaves])
+        leaves = kd_leaves(points)
+        self._low = np.array([points[leaf].min(axis=0) for leaf in leaves])
+        self._high = np.array([points[leaf].max(axis=0) for leaf in leaves])
+        # the vectors of a leaf stand together
+        order, self._starts = np.concatenate(leaves), np.cumsum([0, *map(len, leaves)]).tolist()
+        self.ids, self.vectors, self.norms = self.ids[order], self.vectors[order], self.norms[order]
+        # more than the rounding error of a cosine
+        self._slack = 4 * vectors.shape[1] * np.finfo(np.float64).eps
 
     def nearest(self, own_id: int, query: np.ndarray, count: int, certainty: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the nearest vectors found, nearest first."""
@@ -84,7 +89,14 @@ class ProjectedIndex:
                 farthest = max(2 - 2 * scores[-1], 1e-12)
                 if chi_square(gaps[leaf] / farthest) >= certainty:
                     break
-            rows = self._leaves[leaf]
+            start, stop = self._starts[leaf], self._starts[leaf + 1]
+            rows = np.arange(start, stop)
+            if len(ids) == count:
+                # most leaves hold nothing nearer than what was found
+                worse = self.vectors[start:stop] @ query < self.norms[start:stop] * ((scores[-1] - self._slack) * norm)
+                if worse.all():
+                    continue
+                rows = rows[~worse]
             rows = rows[self.ids[rows] != own_id]
             new = (self.vectors[rows] * query).sum(axis=1) / (self.norms[rows] * norm)
             ids, scores = np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, new])
